@@ -9,12 +9,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from orderlens.operators import relational as rel
-from orderlens.plans import assemble, reviews as rv, text_reports as tr, transactions as tx
+from orderlens.operators import quality, relational as rel, sampling
+from orderlens.plans import assemble, incremental as inc, reports as rp, reviews as rv, text_reports as tr
+from orderlens.plans import transactions as tx
 from orderlens.session import work_dir
+from orderlens.sources import lake as lake_io
 from orderlens.sources.lake import Lake, write_with_preview
 from orderlens.sources.tables import Tables
 
+# Date stamped into the ids of the demo increment built by ``sample_rekey``.
+DEMO_INCREMENT_DATE = "20231001"
+
 
 # ---------------------------------------------------------------- feature build
 
@@ -137,3 +142,145 @@ def text_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def class_feature_shares(spark: SparkSession, sf_dir: str) -> DataFrame:
     return tr.class_feature_shares(Tables(spark, sf_dir).order_reviews)
+
+
+# ---------------------------------------------------------------- reports and profiling
+
+def late_satisfaction(spark: SparkSession, sf_dir: str) -> DataFrame:
+    t = Tables(spark, sf_dir)
+    return rp.late_satisfaction(t.shop_orders, t.order_reviews)
+
+
+def target_rate(spark: SparkSession, sf_dir: str, group: str = "is_late_delivery") -> DataFrame:
+    return rp.target_rate(rp.assembled_rows(Tables(spark, sf_dir)), group)
+
+
+def value_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return rp.value_counts(Tables(spark, sf_dir))
+
+
+def group_medians(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return rp.group_medians(rp.assembled_rows(Tables(spark, sf_dir)))
+
+
+def group_medians_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return rp.group_medians_approx(rp.assembled_rows(Tables(spark, sf_dir)))
+
+
+def payment_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    t = Tables(spark, sf_dir)
+    return rp.payment_summary(t.order_payments, t.order_reviews)
+
+
+def null_profile(spark: SparkSession, sf_dir: str, table: str = "shop_orders") -> DataFrame:
+    return rp.null_profile(Tables(spark, sf_dir)[table])
+
+
+def describe(spark: SparkSession, sf_dir: str, table: str = "order_items") -> DataFrame:
+    return rp.describe(Tables(spark, sf_dir)[table])
+
+
+def correlation_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    rows, _ = assemble.fill_distance(rp.assembled_rows(Tables(spark, sf_dir)))
+    return rp.correlation_matrix(rows)
+
+
+def histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return rp.histograms(Tables(spark, sf_dir))
+
+
+def box_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return rp.box_stats(rp.assembled_rows(Tables(spark, sf_dir)))
+
+
+def top_k_states(spark: SparkSession, sf_dir: str, k: int = 15) -> DataFrame:
+    return rp.top_k_states(Tables(spark, sf_dir), k)
+
+
+def impute_median_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Approximate fill values; the filled transaction table is written beside them."""
+    t = Tables(spark, sf_dir)
+    lines = tx.order_lines(t).persist()
+    fills, medians = rp.impute_median_approx(lines)
+    exact_state = tx.fit_transactions(lines)
+    state = tx.TransactionState(medians=medians, top_states=exact_state.top_states, levels=exact_state.levels)
+    lake = Lake(work_dir(spark, "impute_median_approx"))
+    tx.transform_transactions(lines, state).write.mode("overwrite").parquet(lake.zone("staging", "transactions_approx"))
+    return fills
+
+
+def sample_n(spark: SparkSession, sf_dir: str, n: int = 400, seed: int = 42) -> DataFrame:
+    return sampling.sample_n(Tables(spark, sf_dir).order_reviews, n, ["review_id", "order_id"], seed)
+
+
+def sample_rekey(spark: SparkSession, sf_dir: str, n: int = 400, seed: int = 42,
+                 date_yyyymmdd: str = DEMO_INCREMENT_DATE) -> DataFrame:
+    rows, _ = assemble.fill_distance(rp.assembled_rows(Tables(spark, sf_dir)))
+    return sampling.sample_rekey(rows, date_yyyymmdd, n, seed)
+
+
+def preview_sink(spark: SparkSession, sf_dir: str, table: str = "order_reviews") -> DataFrame:
+    """Write the 50-row CSV preview of a landed table and return its rows."""
+    lake = Lake(work_dir(spark, "preview_sink"))
+    df = Tables(spark, sf_dir)[table]
+    return lake_io.preview_sink(df, lake.zone("preview", "raw", table), ["order_id", "review_id"])
+
+
+def validate_table(spark: SparkSession, sf_dir: str, table: str = "shop_orders",
+                   required: list[str] | None = None) -> DataFrame:
+    return quality.validate_table(Tables(spark, sf_dir)[table], required or ["order_id"])
+
+
+def validate_ranges(spark: SparkSession, sf_dir: str, source: str = "orders") -> DataFrame:
+    t = Tables(spark, sf_dir)
+    rows = (quality.order_line_days(t.order_items, t.shop_orders) if source == "orders"
+            else quality.increment_days(t.increment_rows))
+    return quality.range_violations(rows)
+
+
+def staging_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    lake = Lake(work_dir(spark, "staging_gate"))
+    txf, _ = build_transaction_features(spark, sf_dir, lake)
+    rvf, _ = build_review_features(spark, sf_dir, lake)
+    return quality.staging_gate(txf, rvf)
+
+
+def raw_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return lake_io.raw_ingest(spark, sf_dir, Lake(work_dir(spark, "raw_ingest")))
+
+
+def file_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return inc.file_manifest(Tables(spark, sf_dir).increment_rows)
+
+
+# ---------------------------------------------------------------- increments and the dataset
+
+def increment_routing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    t = Tables(spark, sf_dir)
+    state = tx.fit_transactions(tx.order_lines(t).persist())
+    return inc.increment_routing(t.increment_rows, state)
+
+
+def load_increments(spark: SparkSession, sf_dir: str, lake: Lake) -> DataFrame:
+    """Initial build (when the lake has none) followed by one incremental load of the inbox."""
+    if not lake_io.dataset_batches(spark, lake.dataset):
+        build_initial_dataset(spark, sf_dir, lake)
+    state = tx.TransactionState.load(spark, lake.zone("state", "transactions"))
+    return inc.incremental_load(spark, Tables(spark, sf_dir).increment_rows, lake, state)
+
+
+def incremental_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return load_increments(spark, sf_dir, Lake(work_dir(spark, "incremental_load")))
+
+
+def key_index(spark: SparkSession, sf_dir: str) -> DataFrame:
+    lake = Lake(work_dir(spark, "key_index"))
+    load_increments(spark, sf_dir, lake)
+    return inc.key_index(spark, lake)
+
+
+def dataset_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    lake = Lake(work_dir(spark, "dataset_scan"))
+    load_increments(spark, sf_dir, lake)
+    scanned = lake_io.dataset_scan(spark, lake.dataset)
+    return scanned.select("batch_id", *assemble.FINAL_COLUMNS, "file_name")

@@ -135,3 +135,27 @@ def staging_gate(transactions: DataFrame, reviews: DataFrame) -> DataFrame:
                                        F.when(F.col(col) > 0, "fail").otherwise("pass").alias("status")))
         parts.append(agg.select(F.inline(F.array(*checks))))
     return parts[0].unionByName(parts[1])
+
+
+def _shop_orders_columns() -> list[str]:
+    from orderlens.schemas import SOURCE_SCHEMAS
+    return [f.name for f in SOURCE_SCHEMAS["shop_orders"].fields]
+
+
+# DuckDB twin of the default validation (shop_orders, order_id required).
+VALIDATE_TABLE_SQL = validate_table_sql("shop_orders", _shop_orders_columns())
+
+VALIDATE_RANGES_SQL = """
+WITH d AS (
+  SELECT i.price, floor(date_diff('microsecond',
+           CASE WHEN regexp_full_match(o.order_purchase_timestamp, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+                THEN try_strptime(o.order_purchase_timestamp, '%Y-%m-%d %H:%M:%S') END,
+           CASE WHEN regexp_full_match(o.order_delivered_customer_date, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+                THEN try_strptime(o.order_delivered_customer_date, '%Y-%m-%d %H:%M:%S') END) / 86400000000.0) AS delivery_days
+  FROM order_items i LEFT JOIN shop_orders o ON o.order_id = i.order_id)
+SELECT 'delivery_days_negative' AS rule, count(*) FILTER (WHERE delivery_days < 0) AS violations,
+       count(*) FILTER (WHERE delivery_days < 0) = 0 AS passed FROM d
+UNION ALL
+SELECT 'price_negative_or_null', count(*) FILTER (WHERE price IS NULL OR price < 0),
+       count(*) FILTER (WHERE price IS NULL OR price < 0) = 0 FROM d
+"""
