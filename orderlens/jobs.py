@@ -13,6 +13,7 @@ from orderlens.operators import quality, relational as rel, sampling
 from orderlens.plans import assemble, incremental as inc, reports as rp, reviews as rv, text_reports as tr
 from orderlens.plans import transactions as tx
 from orderlens.session import work_dir
+from orderlens.streaming import monitoring as mon, requests as rq
 from orderlens.sources import lake as lake_io
 from orderlens.sources.lake import Lake, write_with_preview
 from orderlens.sources.tables import Tables
@@ -284,3 +285,63 @@ def dataset_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     load_increments(spark, sf_dir, lake)
     scanned = lake_io.dataset_scan(spark, lake.dataset)
     return scanned.select("batch_id", *assemble.FINAL_COLUMNS, "file_name")
+
+
+# ---------------------------------------------------------------- scoring stream and monitoring
+
+def decode_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Decode the request topic read as a stream from its first message; error rows also go
+    to the error output."""
+    out = work_dir(spark, "decode_requests")
+    decoded = rq.decode_requests(rq.request_stream(spark, Tables(spark, sf_dir).path("score_requests")))
+    q = (decoded.writeStream.format("parquet").option("path", f"{out}/decoded")
+         .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
+    q.awaitTermination()
+    result = spark.read.parquet(f"{out}/decoded")
+    result.where(F.col("status") == "error").select("msg_offset", "reason").write.mode("overwrite").parquet(
+        f"{out}/errors")
+    return result.select(*rq.DECODED_COLUMNS)
+
+
+def stream_score(spark: SparkSession, sf_dir: str) -> DataFrame:
+    out = work_dir(spark, "stream_score")
+    model = rq.demo_model()
+    model.save(spark, f"{out}/model")
+    paths = rq.run_stream_score(spark, Tables(spark, sf_dir).path("score_requests"), out,
+                                rq.LinearModel.load(spark, f"{out}/model"))
+    return rq.read_responses(spark, paths)
+
+
+def status_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    out = work_dir(spark, "status_counts")
+    decoded = rq.decode_requests(rq.request_stream(spark, Tables(spark, sf_dir).path("score_requests")))
+    return mon.run_status_counts(spark, decoded, out)
+
+
+def scored_rows_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return mon.scored_rows_rate(rq.decode_requests(Tables(spark, sf_dir).score_requests).join(
+        Tables(spark, sf_dir).score_requests.select("msg_offset", "msg_timestamp"), "msg_offset"))
+
+
+def request_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return mon.request_rate(Tables(spark, sf_dir).request_log)
+
+
+def latency_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return mon.latency_histogram(Tables(spark, sf_dir).request_log)
+
+
+def histogram_quantile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return mon.histogram_quantile(mon.latency_histogram(Tables(spark, sf_dir).request_log))
+
+
+def latency_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return mon.latency_summary(Tables(spark, sf_dir).request_log)
+
+
+def latency_running_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return mon.latency_running_totals(Tables(spark, sf_dir).request_log)
+
+
+def latency_percentiles_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return mon.latency_percentiles_approx(Tables(spark, sf_dir).request_log)
