@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from orderlens.ml import metrics
 from orderlens.operators import quality, relational as rel, sampling
 from orderlens.plans import assemble, incremental as inc, reports as rp, reviews as rv, text_reports as tr
 from orderlens.plans import transactions as tx
@@ -345,3 +346,29 @@ def latency_running_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def latency_percentiles_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mon.latency_percentiles_approx(Tables(spark, sf_dir).request_log)
+
+
+# ---------------------------------------------------------------- evaluation on stand-in scores
+
+def _stand_in(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return metrics.stand_in_scores(rp.assembled_rows(Tables(spark, sf_dir)))
+
+
+def binary_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return metrics.binary_metrics(_stand_in(spark, sf_dir))
+
+
+def roc_auc(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return metrics.roc_auc(_stand_in(spark, sf_dir))
+
+
+def roc_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return metrics.roc_curve(_stand_in(spark, sf_dir))
+
+
+def confusion_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return metrics.confusion_matrix(_stand_in(spark, sf_dir))
+
+
+def classification_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return metrics.classification_report(_stand_in(spark, sf_dir))
