@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from orderlens.ml import metrics
+from pyspark.ml import PipelineModel
+
+from orderlens.ml import experiments as ex, metrics, models as md, prepare as pp, smote as sm
 from orderlens.operators import quality, relational as rel, sampling
 from orderlens.plans import assemble, incremental as inc, reports as rp, reviews as rv, text_reports as tr
 from orderlens.plans import transactions as tx
@@ -372,3 +374,168 @@ def confusion_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def classification_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return metrics.classification_report(_stand_in(spark, sf_dir))
+
+
+# ---------------------------------------------------------------- model training and scoring
+
+def _labelled_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    rows, _ = assemble.fill_distance(rp.assembled_rows(Tables(spark, sf_dir)))
+    return rows
+
+
+def _training_set(spark: SparkSession, sf_dir: str) -> ex.TrainingSet:
+    return ex.training_set(_labelled_rows(spark, sf_dir))
+
+
+def feature_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    ts = _training_set(spark, sf_dir)
+    ts.spec.save(spark, f"{work_dir(spark, 'feature_matrix')}/feature_spec")
+    feats = F.array(*[F.col(pp._q(n)) for n in ts.spec.names])
+    return ts.prepared.select("order_id", "review_id", "label", *pp.filled_features(ts.spec, ts.spec.names)).select(
+        "order_id", "review_id", "label", feats.alias("features"))
+
+
+def drop_constant(spark: SparkSession, sf_dir: str) -> DataFrame:
+    ts = _training_set(spark, sf_dir)
+    return spark.createDataFrame(list(ts.spec.constants.items()), "feature string, value double")
+
+
+def stratified_split(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return pp.stratified_split(_labelled_rows(spark, sf_dir)).select("order_id", "review_id", "label", "split")
+
+
+def standard_scale(spark: SparkSession, sf_dir: str) -> DataFrame:
+    ts = _training_set(spark, sf_dir)
+    pp.scaled_rows(ts.prepared, ts.spec).write.mode("overwrite").partitionBy("split").parquet(
+        f"{work_dir(spark, 'standard_scale')}/scaled")
+    return spark.createDataFrame([(n, ts.spec.means[n], ts.spec.stds[n]) for n in ts.spec.kept],
+                                 "feature string, mean double, std double")
+
+
+def anova_select(spark: SparkSession, sf_dir: str, k: int = 30) -> DataFrame:
+    ts = _training_set(spark, sf_dir)
+    f = pp.anova_f(pp.scaled_rows(ts.prepared.where(F.col("split") == "train"), ts.spec), ts.spec.kept)
+    chosen = set(pp.select_top_k(f, ts.spec.kept, k))
+    return spark.createDataFrame([(n, f[n], n in chosen) for n in ts.spec.kept],
+                                 "feature string, f_score double, selected boolean")
+
+
+def balanced_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
+    ts = _training_set(spark, sf_dir)
+    return spark.createDataFrame([(k, v[0], v[1]) for k, v in sorted(ts.weights.items())],
+                                 "label int, rows bigint, weight double")
+
+
+def smote(spark: SparkSession, sf_dir: str) -> DataFrame:
+    ts = _training_set(spark, sf_dir)
+    scaled = pp.scaled_rows(ts.prepared.where(F.col("split") == "train"), ts.spec)
+    return sm.smote(scaled, ts.spec.kept)
+
+
+def _run(spark: SparkSession, sf_dir: str, model_name: str, params: dict | None = None) -> DataFrame:
+    ts = _training_set(spark, sf_dir)
+    return ex.train_and_evaluate(spark, ts, model_name, model_name, dict(params or md.PRESETS[model_name]),
+                                 work_dir(spark, "runs"))
+
+
+def _coefficients(spark: SparkSession, sf_dir: str, model_name: str) -> DataFrame:
+    ts = _training_set(spark, sf_dir)
+    runs_root = work_dir(spark, "runs")
+    ex.train_and_evaluate(spark, ts, model_name, model_name, dict(md.PRESETS[model_name]), runs_root)
+    model = ex.load_run_model(spark, runs_root, model_name)
+    names = [r[0] for r in spark.read.parquet(f"{runs_root}/artifacts/{model_name}/features").collect()]
+    return spark.createDataFrame(md.coefficients(model, names), "feature string, coefficient double")
+
+
+def logistic_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return _coefficients(spark, sf_dir, "logistic")
+
+
+def selected_logistic_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return _coefficients(spark, sf_dir, "selected_logistic")
+
+
+def random_forest_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return _run(spark, sf_dir, "random_forest")
+
+
+def boosted_trees_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return _run(spark, sf_dir, "boosted_trees")
+
+
+def deep_boosted_trees_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return _run(spark, sf_dir, "deep_boosted_trees")
+
+
+def balanced_forest_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return _run(spark, sf_dir, "balanced_forest")
+
+
+def smote_forest_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return _run(spark, sf_dir, "smote_forest")
+
+
+def train_and_evaluate(spark: SparkSession, sf_dir: str, model_name: str = "logistic",
+                       params: dict | None = None) -> DataFrame:
+    return _run(spark, sf_dir, model_name, params)
+
+
+def experiment_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return ex.experiment_grid(spark, _training_set(spark, sf_dir), work_dir(spark, "runs"))
+
+
+def leaderboard(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return ex.leaderboard(experiment_grid(spark, sf_dir))
+
+
+def validation_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return ex.validation_curve(spark, _training_set(spark, sf_dir))
+
+
+def feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return ex.feature_importance(logistic_model(spark, sf_dir))
+
+
+def model_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fit the logistic run, save it, reload it by path and by run id, and score the test
+    split with the in-memory and both reloaded models."""
+    ts = _training_set(spark, sf_dir)
+    runs_root = work_dir(spark, "runs")
+    model, _ = ex.fit_run(ts, "logistic", dict(md.PRESETS["logistic"]))
+    path = f"{runs_root}/artifacts/roundtrip/model"
+    model.write().overwrite().save(path)
+    by_path = PipelineModel.load(path)
+    by_id = ex.load_run_model(spark, runs_root, "roundtrip")
+    test = ts.rows.where(F.col("split") == "test")
+    keys = ["order_id", "review_id", "class_rank"]
+    before = md.score(model, test, keys).select(*keys, F.col("score").alias("p_before"))
+    after = md.score(by_path, test, keys).select(*keys, F.col("score").alias("p_after"))
+    again = md.score(by_id, test, keys).select(*keys, F.col("score").alias("p_by_id"))
+    out = before.join(after, keys).join(again, keys)
+    mismatch = out.where((F.col("p_after") != F.col("p_before")) | (F.col("p_by_id") != F.col("p_before"))).count()
+    if mismatch:
+        raise AssertionError(f"{mismatch} rows score differently after reloading")
+    return out.select("order_id", "review_id", "p_before", "p_after")
+
+
+def batch_score(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every batch of the dataset (initial and increments) with the saved logistic
+    model."""
+    lake = Lake(work_dir(spark, "batch_score"))
+    load_increments(spark, sf_dir, lake)
+    initial = spark.read.parquet(f"{lake.dataset}/batch_id={assemble.INITIAL_BATCH}")
+    ts = ex.training_set(initial)
+    runs_root = lake.zone("runs")
+    ex.train_and_evaluate(spark, ts, "logistic", "logistic", dict(md.PRESETS["logistic"]), runs_root)
+    model = ex.load_run_model(spark, runs_root, "logistic")
+    scored = md.score(model, lake_io.dataset_scan(spark, lake.dataset), ["order_id", "review_id"])
+    return scored.select("order_id", "review_id", F.col("score").cast("float").alias("probability"),
+                         F.col("prediction").cast("int").alias("prediction"))
+
+
+def encode_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish feature-matrix rows as request messages (written to the request sink)."""
+    msgs = rq.encode_requests(feature_matrix(spark, sf_dir))
+    out = work_dir(spark, "encode_requests")
+    msgs.write.mode("overwrite").json(f"{out}/requests")
+    return spark.read.schema("key string, value string").json(f"{out}/requests")

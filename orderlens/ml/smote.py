@@ -1,0 +1,62 @@
+"""SMOTE oversampling of the minority class of the scaled train split.
+
+Neighbour candidates come from a random-projection LSH self-join (Spark ML's
+``BucketedRandomProjectionLSH``): only rows that share a hash bucket in some table are
+compared, never all minority pairs.  Candidates are ranked by their exact Euclidean
+distance and the 5 nearest are kept, so the neighbours are exact among the candidates
+and approximate overall.
+
+Each minority row x (identified by its within-class train rank r) produces
+``need // n_min`` synthetic rows, plus one more for r < ``need % n_min``, so exactly
+``n_maj - n_min`` rows come out.  Row j of x interpolates towards one of its neighbours z,
+x + u·(z − x), with the neighbour and u in [0, 1) drawn from hashes of (seed, r, j):
+reproducible and independent of partitioning.
+"""
+
+from __future__ import annotations
+
+from pyspark.ml.feature import BucketedRandomProjectionLSH
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, Window, functions as F
+
+K_NEIGHBOURS = 5
+SEED = 42
+_U53 = float(2 ** 53)
+
+
+def smote(train_scaled: DataFrame, names: list[str], k: int = K_NEIGHBOURS, seed: int = SEED,
+          bucket_length: float = 2.0, hash_tables: int = 8) -> DataFrame:
+    """Synthetic minority rows (label, features array<double>, source_order_id)."""
+    counts = {r["label"]: r["count"] for r in train_scaled.groupBy("label").count().collect()}
+    if len(counts) < 2:
+        return train_scaled.sparkSession.createDataFrame([], "label int, features array<double>, source_order_id string")
+    minority = min(counts, key=lambda c: (counts[c], c))
+    n_min, n_maj = counts[minority], max(counts.values())
+    need = n_maj - n_min
+    vec = F.array(*[F.col("`" + n + "`").cast("double") for n in names])
+    mino = (train_scaled.where(F.col("label") == minority)
+            .select(F.col("train_rank").alias("r"), F.col("order_id").alias("source_order_id"), vec.alias("x"))
+            .withColumn("v", array_to_vector("x")).persist())
+    lsh = BucketedRandomProjectionLSH(inputCol="v", outputCol="h", bucketLength=bucket_length,
+                                      numHashTables=hash_tables, seed=seed).fit(mino)
+    pairs = (lsh.approxSimilarityJoin(mino, mino, float("inf"), distCol="d")
+             .select(F.col("datasetA.r").alias("r"), F.col("datasetB.r").alias("nr"),
+                     F.col("datasetB.x").alias("z"), "d")
+             .where(F.col("r") != F.col("nr")))
+    w = Window.partitionBy("r").orderBy("d", "nr")
+    nearest = (pairs.withColumn("i", F.row_number().over(w)).where(F.col("i") <= k)
+               .groupBy("r").agg(F.sort_array(F.collect_list(F.struct("i", "z"))).alias("nb")))
+    base, extra = divmod(need, n_min)
+    rows = (mino.join(nearest, "r", "left")
+            .withColumn("g", F.lit(base) + (F.col("r") < extra).cast("int"))
+            .where(F.col("g") > 0)
+            .select("r", "source_order_id", "x", F.coalesce("nb", F.array(F.struct(F.lit(1).alias("i"), F.col("x").alias("z")))).alias("nb"),
+                    F.explode(F.sequence(F.lit(0), F.col("g") - 1)).alias("j")))
+    pick = F.pmod(F.xxhash64(F.lit(seed), F.col("r"), F.col("j")), F.size("nb")).cast("int")
+    u = (F.xxhash64(F.lit(seed), F.col("r"), F.col("j"), F.lit("u")).bitwiseAND(F.lit((1 << 53) - 1))
+         .cast("double") / F.lit(_U53))
+    z = F.element_at("nb", pick + 1)["z"]
+    synth = rows.select(
+        F.lit(minority).cast("int").alias("label"),
+        F.zip_with("x", z, lambda a, b: a + u * (b - a)).alias("features"), "source_order_id")
+    return synth
