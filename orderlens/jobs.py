@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pyspark.ml import PipelineModel
 
-from orderlens.ml import experiments as ex, metrics, models as md, prepare as pp, smote as sm
+from orderlens.ml import experiments as ex, metrics, models as md, onnx_graph, prepare as pp, smote as sm
 from orderlens.operators import quality, relational as rel, sampling
-from orderlens.plans import assemble, incremental as inc, reports as rp, reviews as rv, text_reports as tr
+from orderlens.plans import assemble, daily, incremental as inc, reports as rp, reviews as rv, text_reports as tr
 from orderlens.plans import transactions as tx
-from orderlens.session import work_dir
+from orderlens.session import checkpoint_root, work_dir
 from orderlens.streaming import monitoring as mon, requests as rq
 from orderlens.sources import lake as lake_io
 from orderlens.sources.lake import Lake, write_with_preview
@@ -480,8 +480,14 @@ def train_and_evaluate(spark: SparkSession, sf_dir: str, model_name: str = "logi
     return _run(spark, sf_dir, model_name, params)
 
 
+def _grid_root(spark: SparkSession, sf_dir: str) -> str:
+    """A stable runs folder per input folder: the grid resumes and is shared by reports."""
+    import hashlib
+    return f"{checkpoint_root(spark)}/orderlens/grid-{hashlib.md5(sf_dir.encode()).hexdigest()[:12]}"
+
+
 def experiment_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return ex.experiment_grid(spark, _training_set(spark, sf_dir), work_dir(spark, "runs"))
+    return ex.experiment_grid(spark, None, _grid_root(spark, sf_dir), training=lambda: _training_set(spark, sf_dir))
 
 
 def leaderboard(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -539,3 +545,22 @@ def encode_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     out = work_dir(spark, "encode_requests")
     msgs.write.mode("overwrite").json(f"{out}/requests")
     return spark.read.schema("key string, value string").json(f"{out}/requests")
+
+
+def daily_feature_build(spark: SparkSession, sf_dir: str) -> DataFrame:
+    lake = Lake(work_dir(spark, "daily_feature_build"))
+    return daily.daily_feature_build(spark, sf_dir, lake, Tables(spark, sf_dir).increment_rows)
+
+
+def exported_model_score(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Export the fitted logistic model as an ONNX graph, then score every labelled row's
+    scaled features with that supplied graph on the executors."""
+    ts = _training_set(spark, sf_dir)
+    coef, _, names = ex.logistic_coefficients(spark, ts)
+    values = dict((r["feature"], r["coefficient"]) for r in coef.collect())
+    graph = onnx_graph.linear_classifier_graph([values[n] for n in names], values["(intercept)"])
+    path = f"{work_dir(spark, 'exported_model')}/model.onnx"
+    lake_io.write_bytes(spark, path, graph)
+    scaled = pp.scaled_rows(ts.prepared, ts.spec, names)
+    rows = scaled.select("order_id", "review_id", F.array(*[F.col(pp._q(n)) for n in names]).alias("features"))
+    return onnx_graph.score_with_graph(rows, lake_io.read_bytes(spark, path), keep=["order_id", "review_id"])

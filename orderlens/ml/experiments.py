@@ -125,9 +125,23 @@ def load_run_model(spark: SparkSession, runs_root: str, run_name: str) -> Pipeli
     return PipelineModel.load(f"{runs_root}/artifacts/{run_name}/model")
 
 
-def experiment_grid(spark: SparkSession, ts: TrainingSet, runs_root: str,
-                    grid: list[tuple[str, str, dict]] = GRID) -> DataFrame:
+def recorded_runs(spark: SparkSession, runs_root: str) -> set[str]:
+    from orderlens.sources.lake import path_exists
+    if not path_exists(spark, f"{runs_root}/runs"):
+        return set()
+    return {r[0] for r in spark.read.parquet(f"{runs_root}/runs").select("run_name").collect()}
+
+
+def experiment_grid(spark: SparkSession, ts: TrainingSet | None, runs_root: str,
+                    grid: list[tuple[str, str, dict]] = GRID, training=None) -> DataFrame:
+    """Train every run of the grid that the runs table does not hold yet (so an interrupted
+    grid resumes where it stopped) and return the runs table."""
+    done = recorded_runs(spark, runs_root)
     for run_name, model_name, params in grid:
+        if run_name in done:
+            continue
+        if ts is None:
+            ts = training()
         train_and_evaluate(spark, ts, run_name, model_name, params, runs_root)
     return read_runs(spark, runs_root)
 

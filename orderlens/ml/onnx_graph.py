@@ -1,0 +1,119 @@
+"""Exported model graphs: write a fitted linear classifier as an ONNX graph, and score rows
+with any supplied ONNX classifier graph on the executors.
+
+The writer emits the protobuf wire format of a minimal graph (MatMul, Add, Sigmoid, Sub,
+Concat) so no ONNX package is needed.  Scoring runs ``onnxruntime`` inside
+``mapInPandas``: one inference session per task, Arrow batches in and out.
+"""
+
+from __future__ import annotations
+
+import struct
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, functions as F
+
+# UDF bodies travel to Python workers by value, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+FLOAT = 1  # TensorProto.FLOAT
+INT_ATTR = 2  # AttributeProto.INT
+
+
+def _varint(n: int) -> bytes:
+    out = bytearray()
+    n &= (1 << 64) - 1
+    while True:
+        b = n & 0x7F
+        n >>= 7
+        if n:
+            out.append(b | 0x80)
+        else:
+            out.append(b)
+            return bytes(out)
+
+
+def _key(field: int, wire: int) -> bytes:
+    return _varint((field << 3) | wire)
+
+
+def _int(field: int, v: int) -> bytes:
+    return _key(field, 0) + _varint(v)
+
+
+def _bytes(field: int, b: bytes) -> bytes:
+    return _key(field, 2) + _varint(len(b)) + b
+
+
+def _str(field: int, s: str) -> bytes:
+    return _bytes(field, s.encode())
+
+
+def _tensor(name: str, dims: list[int], values: list[float]) -> bytes:
+    packed = struct.pack(f"<{len(values)}f", *values)
+    return b"".join([*[_int(1, d) for d in dims], _int(2, FLOAT), _bytes(4, packed), _str(8, name)])
+
+
+def _value_info(name: str, dims: list[int | str]) -> bytes:
+    dim_msgs = b"".join(_bytes(1, _int(1, d) if isinstance(d, int) else _str(2, d)) for d in dims)
+    tensor_type = _int(1, FLOAT) + _bytes(2, dim_msgs)
+    return _str(1, name) + _bytes(2, _bytes(1, tensor_type))
+
+
+def _node(op: str, inputs: list[str], outputs: list[str], attrs: bytes = b"") -> bytes:
+    return (b"".join(_str(1, i) for i in inputs) + b"".join(_str(2, o) for o in outputs) + _str(3, op.lower())
+            + _str(4, op) + attrs)
+
+
+def linear_classifier_graph(weights: list[float], intercept: float, opset: int = 13) -> bytes:
+    """ONNX bytes of p = sigmoid(X·w + b) with output ``probabilities`` = [1 - p, p]."""
+    k = len(weights)
+    axis = _bytes(5, _str(1, "axis") + _int(3, 1) + _int(20, INT_ATTR))
+    graph = b"".join([
+        _bytes(1, _node("MatMul", ["X", "W"], ["xw"])),
+        _bytes(1, _node("Add", ["xw", "B"], ["logit"])),
+        _bytes(1, _node("Sigmoid", ["logit"], ["p"])),
+        _bytes(1, _node("Sub", ["one", "p"], ["q"])),
+        _bytes(1, _node("Concat", ["q", "p"], ["probabilities"], axis)),
+        _str(2, "linear_classifier"),
+        _bytes(5, _tensor("W", [k, 1], [float(w) for w in weights])),
+        _bytes(5, _tensor("B", [1], [float(intercept)])),
+        _bytes(5, _tensor("one", [1], [1.0])),
+        _bytes(11, _value_info("X", ["N", k])),
+        _bytes(12, _value_info("probabilities", ["N", 2])),
+    ])
+    return _int(1, 7) + _str(2, "orderlens") + _bytes(7, graph) + _bytes(8, _str(1, "") + _int(2, opset))
+
+
+def _class1(outputs: list[np.ndarray]) -> np.ndarray:
+    """Column 1 of the first 2-D output with at least two columns, else the first output."""
+    for o in outputs:
+        if isinstance(o, np.ndarray) and o.ndim == 2 and o.shape[1] >= 2:
+            return o[:, 1]
+    return np.asarray(outputs[0]).reshape(-1)
+
+
+def score_with_graph(rows: DataFrame, model_bytes: bytes, features: str = "features",
+                     keep: list[str] | None = None) -> DataFrame:
+    """Score an array<double> feature column with a supplied ONNX classifier graph."""
+    keep = keep or [c for c in rows.columns if c != features]
+    schema = ", ".join(f"{c} {t}" for c, t in rows.select(*keep).dtypes) + ", probability float"
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import onnxruntime as ort
+        session = ort.InferenceSession(model_bytes, providers=["CPUExecutionProvider"])
+        name = session.get_inputs()[0].name
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.stack(pdf[features].to_numpy()).astype(np.float32)
+            p = _class1(session.run(None, {name: x}))
+            out = pdf[keep].copy()
+            out["probability"] = p.astype(np.float32)
+            yield out
+
+    return rows.select(*keep, F.col(features)).mapInPandas(run, schema)

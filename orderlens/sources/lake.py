@@ -129,3 +129,18 @@ def raw_ingest(spark: SparkSession, source_root: str, lake: Lake, tables: list[s
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write one small binary file (e.g. an exported model) through the cluster file system."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    out = hpath.getFileSystem(spark._jsc.hadoopConfiguration()).create(hpath, True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read one small binary file through the cluster file system."""
+    return bytes(spark.read.format("binaryFile").load(path).select("content").first()[0])

@@ -28,14 +28,16 @@ def csv_scan(spark: SparkSession, path: str, name: str, columns: list[str] | Non
 
 
 class Tables:
-    """Lazy accessor for the source tables of one export folder (``<root>/<name>.parquet``)."""
+    """Lazy accessor for the source tables of one folder (``<root>/<name><suffix>``, a file or a
+    folder of Parquet files)."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, suffix: str = ".parquet"):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.suffix = suffix
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}.parquet"
+        return f"{self.root}/{name}{self.suffix}"
 
     def __getitem__(self, name: str) -> DataFrame:
         return parquet_scan(self.spark, self.path(name), name)
