@@ -50,6 +50,57 @@ def build_initial_dataset(spark: SparkSession, sf_dir: str, lake: Lake) -> tuple
     return assemble.final_dataset(txf, rvf, lake)
 
 
+FEATURE_INPUTS = ["shop_orders", "shoppers", "order_items", "products", "order_payments", "order_reviews",
+                  "merchants", "geo_points"]
+
+
+def shared_lake(spark: SparkSession, sf_dir: str) -> Lake:
+    """The lake that holds the feature build of this input: one per input fingerprint under
+    the shared checkpoint folder, so model training and reports read the written dataset
+    instead of rebuilding it."""
+    t = Tables(spark, sf_dir)
+    fp = lake_io.input_fingerprint(spark, [t.path(n) for n in FEATURE_INPUTS])
+    return Lake(f"{checkpoint_root(spark)}/orderlens/lake-{fp}")
+
+
+def _built(spark: SparkSession, lake: Lake) -> bool:
+    # the index is written after the initial batch, so its marker means the batch is complete
+    return (lake_io.path_exists(spark, f"{lake.dataset}/batch_id={assemble.INITIAL_BATCH}")
+            and lake_io.path_exists(spark, f"{lake.index}/_SUCCESS")
+            and lake_io.path_exists(spark, lake.zone("state", "transactions", "_SUCCESS")))
+
+
+def ensure_initial_dataset(spark: SparkSession, sf_dir: str) -> Lake:
+    """The shared lake, with the initial batch built if it is not there yet."""
+    lake = shared_lake(spark, sf_dir)
+    if not _built(spark, lake):
+        build_initial_dataset(spark, sf_dir, lake)
+    return lake
+
+
+def dataset_rows(spark: SparkSession, sf_dir: str, filled: bool = True) -> DataFrame:
+    """The initial batch of the dataset (the labelled order/review feature rows).  With
+    ``filled=False`` the seller distance is NULL again where it was filled in."""
+    lake = ensure_initial_dataset(spark, sf_dir)
+    rows = spark.read.parquet(f"{lake.dataset}/batch_id={assemble.INITIAL_BATCH}").select(*assemble.FINAL_COLUMNS)
+    if not filled:
+        rows = rows.withColumn("avg_seller_distance_km",
+                               F.when(F.col("has_seller_distance") == 1, F.col("avg_seller_distance_km")))
+    return rows
+
+
+def fresh_lake_with_initial(spark: SparkSession, sf_dir: str, name: str) -> Lake:
+    """A new lake seeded with the initial batch, index and state of the shared build, for
+    jobs that append to the dataset."""
+    shared = ensure_initial_dataset(spark, sf_dir)
+    lake = Lake(work_dir(spark, name))
+    lake_io.copy_table(spark, f"{shared.dataset}/batch_id={assemble.INITIAL_BATCH}",
+                       f"{lake.dataset}/batch_id={assemble.INITIAL_BATCH}")
+    lake_io.copy_table(spark, shared.index, lake.index)
+    tx.TransactionState.load(spark, shared.zone("state", "transactions")).save(spark, lake.zone("state", "transactions"))
+    return lake
+
+
 def transaction_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     return build_transaction_features(spark, sf_dir, Lake(work_dir(spark, "transaction_features")))[0]
 
@@ -59,7 +110,8 @@ def review_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def final_dataset(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return build_initial_dataset(spark, sf_dir, Lake(work_dir(spark, "final_dataset")))[0].drop("batch_id")
+    """Build (or rebuild) the initial batch and key index in the input's shared lake."""
+    return build_initial_dataset(spark, sf_dir, shared_lake(spark, sf_dir))[0].select(*assemble.FINAL_COLUMNS)
 
 
 def order_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -156,7 +208,7 @@ def late_satisfaction(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def target_rate(spark: SparkSession, sf_dir: str, group: str = "is_late_delivery") -> DataFrame:
-    return rp.target_rate(rp.assembled_rows(Tables(spark, sf_dir)), group)
+    return rp.target_rate(dataset_rows(spark, sf_dir), group)
 
 
 def value_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -164,11 +216,11 @@ def value_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def group_medians(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return rp.group_medians(rp.assembled_rows(Tables(spark, sf_dir)))
+    return rp.group_medians(dataset_rows(spark, sf_dir, filled=False))
 
 
 def group_medians_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return rp.group_medians_approx(rp.assembled_rows(Tables(spark, sf_dir)))
+    return rp.group_medians_approx(dataset_rows(spark, sf_dir, filled=False))
 
 
 def payment_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -185,8 +237,7 @@ def describe(spark: SparkSession, sf_dir: str, table: str = "order_items") -> Da
 
 
 def correlation_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    rows, _ = assemble.fill_distance(rp.assembled_rows(Tables(spark, sf_dir)))
-    return rp.correlation_matrix(rows)
+    return rp.correlation_matrix(dataset_rows(spark, sf_dir))
 
 
 def histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -194,7 +245,7 @@ def histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def box_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return rp.box_stats(rp.assembled_rows(Tables(spark, sf_dir)))
+    return rp.box_stats(dataset_rows(spark, sf_dir, filled=False))
 
 
 def top_k_states(spark: SparkSession, sf_dir: str, k: int = 15) -> DataFrame:
@@ -219,8 +270,7 @@ def sample_n(spark: SparkSession, sf_dir: str, n: int = 400, seed: int = 42) ->
 
 def sample_rekey(spark: SparkSession, sf_dir: str, n: int = 400, seed: int = 42,
                  date_yyyymmdd: str = DEMO_INCREMENT_DATE) -> DataFrame:
-    rows, _ = assemble.fill_distance(rp.assembled_rows(Tables(spark, sf_dir)))
-    return sampling.sample_rekey(rows, date_yyyymmdd, n, seed)
+    return sampling.sample_rekey(dataset_rows(spark, sf_dir), date_yyyymmdd, n, seed)
 
 
 def preview_sink(spark: SparkSession, sf_dir: str, table: str = "order_reviews") -> DataFrame:
@@ -243,10 +293,9 @@ def validate_ranges(spark: SparkSession, sf_dir: str, source: str = "orders") ->
 
 
 def staging_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
-    lake = Lake(work_dir(spark, "staging_gate"))
-    txf, _ = build_transaction_features(spark, sf_dir, lake)
-    rvf, _ = build_review_features(spark, sf_dir, lake)
-    return quality.staging_gate(txf, rvf)
+    lake = ensure_initial_dataset(spark, sf_dir)
+    return quality.staging_gate(spark.read.parquet(lake.zone("staging", "transactions")),
+                                spark.read.parquet(lake.zone("staging", "reviews")))
 
 
 def raw_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -266,25 +315,23 @@ def increment_routing(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def load_increments(spark: SparkSession, sf_dir: str, lake: Lake) -> DataFrame:
-    """Initial build (when the lake has none) followed by one incremental load of the inbox."""
-    if not lake_io.dataset_batches(spark, lake.dataset):
-        build_initial_dataset(spark, sf_dir, lake)
+    """One incremental load of the inbox into a lake that holds an initial batch."""
     state = tx.TransactionState.load(spark, lake.zone("state", "transactions"))
     return inc.incremental_load(spark, Tables(spark, sf_dir).increment_rows, lake, state)
 
 
 def incremental_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return load_increments(spark, sf_dir, Lake(work_dir(spark, "incremental_load")))
+    return load_increments(spark, sf_dir, fresh_lake_with_initial(spark, sf_dir, "incremental_load"))
 
 
 def key_index(spark: SparkSession, sf_dir: str) -> DataFrame:
-    lake = Lake(work_dir(spark, "key_index"))
+    lake = fresh_lake_with_initial(spark, sf_dir, "key_index")
     load_increments(spark, sf_dir, lake)
     return inc.key_index(spark, lake)
 
 
 def dataset_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    lake = Lake(work_dir(spark, "dataset_scan"))
+    lake = fresh_lake_with_initial(spark, sf_dir, "dataset_scan")
     load_increments(spark, sf_dir, lake)
     scanned = lake_io.dataset_scan(spark, lake.dataset)
     return scanned.select("batch_id", *assemble.FINAL_COLUMNS, "file_name")
@@ -353,7 +400,7 @@ def latency_percentiles_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- evaluation on stand-in scores
 
 def _stand_in(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return metrics.stand_in_scores(rp.assembled_rows(Tables(spark, sf_dir)))
+    return metrics.stand_in_scores(dataset_rows(spark, sf_dir))
 
 
 def binary_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -379,8 +426,7 @@ def classification_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- model training and scoring
 
 def _labelled_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    rows, _ = assemble.fill_distance(rp.assembled_rows(Tables(spark, sf_dir)))
-    return rows
+    return dataset_rows(spark, sf_dir)
 
 
 def _training_set(spark: SparkSession, sf_dir: str) -> ex.TrainingSet:
@@ -527,10 +573,9 @@ def model_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
 def batch_score(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every batch of the dataset (initial and increments) with the saved logistic
     model."""
-    lake = Lake(work_dir(spark, "batch_score"))
+    lake = fresh_lake_with_initial(spark, sf_dir, "batch_score")
     load_increments(spark, sf_dir, lake)
-    initial = spark.read.parquet(f"{lake.dataset}/batch_id={assemble.INITIAL_BATCH}")
-    ts = ex.training_set(initial)
+    ts = ex.training_set(dataset_rows(spark, sf_dir))
     runs_root = lake.zone("runs")
     ex.train_and_evaluate(spark, ts, "logistic", "logistic", dict(md.PRESETS["logistic"]), runs_root)
     model = ex.load_run_model(spark, runs_root, "logistic")

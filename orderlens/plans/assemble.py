@@ -3,6 +3,7 @@ features, fill the distance, validate, and write the initial batch and key index
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
 
 from orderlens.operators.quality import enforce, validate_table
@@ -61,13 +62,15 @@ def final_dataset(tx: DataFrame, reviews: DataFrame, lake: Lake) -> tuple[DataFr
     the dataset and write the key index.  Returns the written rows and a report."""
     enforce(validate_table(tx, ["order_id"]), "transaction features")
     enforce(validate_table(reviews, ["order_id", "is_satisfied"]), "review features")
-    joined = join_labels(order_rollup(tx), reviews)
+    # persisted: the median pass and the write both read the assembled rows
+    joined = join_labels(order_rollup(tx), reviews).persist(StorageLevel.MEMORY_AND_DISK)
     filled, med = fill_distance(joined)
     partition_append(filled, lake.dataset, INITIAL_BATCH)
     spark = tx.sparkSession
     written = spark.read.parquet(f"{lake.dataset}/batch_id={INITIAL_BATCH}")
     enforce(validate_table(written, ["order_id", "is_satisfied"]), "final dataset")
     write_key_index(spark, lake)
+    joined.unpersist()
     balance = {r["is_satisfied"]: r["count"] for r in written.groupBy("is_satisfied").count().collect()}
     report = {"rows": sum(balance.values()), "class_balance": balance, "distance_median": med}
     return written, report

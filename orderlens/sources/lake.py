@@ -144,3 +144,28 @@ def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """Read one small binary file through the cluster file system."""
     return bytes(spark.read.format("binaryFile").load(path).select("content").first()[0])
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Hash of the paths, sizes and modification times of input files (folders are listed
+    recursively), so derived tables can be reused exactly while their inputs are unchanged."""
+    import hashlib
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    h = hashlib.md5()
+    for p in sorted(paths):
+        hpath = jvm.org.apache.hadoop.fs.Path(p)
+        fs = hpath.getFileSystem(conf)
+        if not fs.exists(hpath):
+            h.update(f"{p}:missing".encode())
+            continue
+        it = fs.listFiles(hpath, True)
+        while it.hasNext():
+            st = it.next()
+            h.update(f"{st.getPath()}:{st.getLen()}:{st.getModificationTime()}".encode())
+    return h.hexdigest()[:16]
+
+
+def copy_table(spark: SparkSession, src: str, dst: str) -> None:
+    """Copy a Parquet table (or one partition folder) to another location."""
+    spark.read.parquet(src).write.mode("overwrite").parquet(dst)
