@@ -609,3 +609,7 @@ def exported_model_score(spark: SparkSession, sf_dir: str) -> DataFrame:
     scaled = pp.scaled_rows(ts.prepared, ts.spec, names)
     rows = scaled.select("order_id", "review_id", F.array(*[F.col(pp._q(n)) for n in names]).alias("features"))
     return onnx_graph.score_with_graph(rows, lake_io.read_bytes(spark, path), keep=["order_id", "review_id"])
+
+
+def seller_scorecard(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return rp.seller_scorecard(Tables(spark, sf_dir))

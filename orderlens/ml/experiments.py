@@ -74,8 +74,10 @@ def fit_run(ts: TrainingSet, model_name: str, params: dict) -> tuple[PipelineMod
         vec = F.array(*[F.col(md._q(n)) for n in names])
         real = scaled.select("label", vec.alias("features"))
         synth = smote(scaled, names).select("label", "features")
-        data = real.unionByName(synth).select("label", array_to_vector("features").alias("features_vec"))
+        data = real.unionByName(synth).select("label", array_to_vector("features").alias("features_vec")).persist()
+        data = md.sized(data, data.count()).persist()
         rf = md.classifier(model_name, params, 0, weighted=False).fit(data)
+        data.unpersist()
         return md.assemble_fitted(ts.spec, names, rf), names
     weighted = model_name in ("logistic", "balanced_forest")
     return md.fit_pipeline(train, ts.spec, names, model_name, params, weighted), names

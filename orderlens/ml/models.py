@@ -21,6 +21,10 @@ from orderlens.ml.prepare import FeatureSpec
 
 SEED = 42
 MAX_DEPTH = 30
+# Iterative learners run one Spark job per iteration over the cached training rows; sizing
+# the partitions by row count keeps per-task work meaningful on small inputs and still
+# spreads large inputs over the cluster.
+ROWS_PER_PARTITION = 250_000
 
 # Parameters of each preset (the reference's values).
 PRESETS: dict[str, dict] = {
@@ -88,12 +92,24 @@ def classifier(model_name: str, params: dict, n_train: int, weighted: bool):
     raise ValueError(f"unknown model {model_name}")
 
 
+def sized(rows: DataFrame, n_rows: int) -> DataFrame:
+    """``rows`` on about one partition per ``ROWS_PER_PARTITION`` rows (coalesced when that is
+    fewer than it has, so no shuffle)."""
+    want = max(1, -(-n_rows // ROWS_PER_PARTITION))
+    have = rows.rdd.getNumPartitions()
+    return rows.coalesce(want) if want < have else rows.repartition(want) if want > have else rows
+
+
 def fit_pipeline(train_rows: DataFrame, spec: FeatureSpec, names: list[str], model_name: str, params: dict,
                  weighted: bool) -> PipelineModel:
     """Fit preprocessing + classifier on raw train rows (with label and, if weighted, weight)."""
     n_train = train_rows.count()
     est = classifier(model_name, params, n_train, weighted)
-    return Pipeline(stages=[*preprocessing(spec, names), est]).fit(train_rows)
+    data = sized(train_rows, n_train).persist()
+    try:
+        return Pipeline(stages=[*preprocessing(spec, names), est]).fit(data)
+    finally:
+        data.unpersist()
 
 
 def assemble_fitted(spec: FeatureSpec, names: list[str], fitted_classifier) -> PipelineModel:

@@ -209,3 +209,28 @@ def balanced_weights(prepared: DataFrame) -> dict[int, tuple[int, float]]:
     counts = {r["label"]: r["count"] for r in prepared.where(F.col("split") == "train").groupBy("label").count().collect()}
     n = sum(counts.values())
     return {k: (v, n / (2.0 * v)) for k, v in counts.items()}
+
+
+# ---------------------------------------------------------------- DuckDB twins
+
+def _split_sql() -> str:
+    from orderlens.plans.assemble import FINAL_DATASET_SQL
+    return f"""
+WITH d AS (SELECT order_id, review_id, is_satisfied::INTEGER AS label FROM ({FINAL_DATASET_SQL})
+           WHERE is_satisfied IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY label ORDER BY md5('{SEED}:' || order_id || ':' || review_id),
+                                   order_id, review_id) - 1 AS rk,
+             count(*) OVER (PARTITION BY label) AS n FROM d),
+c AS (SELECT *, floor((2 * n + 5) / 10) AS nt FROM r)
+SELECT order_id, review_id, label,
+       CASE WHEN rk < nt THEN 'test' WHEN rk < nt + floor(((n - nt) * 2 + 4) / 8) THEN 'validation'
+            ELSE 'train' END AS split
+FROM c"""
+
+
+STRATIFIED_SPLIT_SQL = _split_sql()
+
+BALANCED_WEIGHTS_SQL = f"""
+WITH s AS ({STRATIFIED_SPLIT_SQL}), t AS (SELECT label FROM s WHERE split = 'train')
+SELECT label, count(*) AS rows, (SELECT count(*) FROM t) / (2.0 * count(*)) AS weight FROM t GROUP BY label
+"""

@@ -46,3 +46,18 @@ def _review_columns() -> list[str]:
 
 # DuckDB twin of the default review sample (400 rows, seed 42).
 SAMPLE_N_SQL = sample_n_sql("order_reviews", _review_columns(), ["review_id", "order_id"])
+
+
+def _rekey_sql(n: int = 400, seed: int = 42, date_yyyymmdd: str = "20231001") -> str:
+    from orderlens.plans.assemble import FINAL_COLUMNS, FINAL_DATASET_SQL
+    rest = ", ".join(c for c in FINAL_COLUMNS if c != "order_id")
+    return f"""
+WITH s AS (SELECT * FROM ({FINAL_DATASET_SQL})
+           ORDER BY md5('{seed}:' || order_id || ':' || review_id), order_id, review_id LIMIT {n}),
+r AS (SELECT *, row_number() OVER (ORDER BY md5('{seed}:' || order_id || ':' || review_id), order_id, review_id) - 1
+                AS k FROM s)
+SELECT 'inc-{date_yyyymmdd}-' || lpad(k::VARCHAR, 6, '0') AS order_id, {rest} FROM r"""
+
+
+# DuckDB twin of the default demo increment (400 rows, seed 42).
+SAMPLE_REKEY_SQL = _rekey_sql()

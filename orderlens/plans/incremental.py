@@ -132,3 +132,21 @@ def key_index(spark: SparkSession, lake: Lake) -> DataFrame:
     if not path_exists(spark, lake.index):
         return spark.createDataFrame([], "order_id string")
     return spark.read.parquet(lake.index)
+
+
+def _increment_sql() -> tuple[str, str]:
+    from orderlens.operators.relational import ts_sql
+    from orderlens.plans.assemble import FINAL_DATASET_SQL
+    routed = f"""
+SELECT order_id FROM (
+  SELECT order_id, {ts_sql('order_purchase_timestamp')} AS p, {ts_sql('order_delivered_customer_date')} AS d
+  FROM increment_rows)
+WHERE p IS NOT NULL AND coalesce(floor(date_diff('microsecond', p, d) / 86400000000.0) >= 0, true)"""
+    known = f"SELECT DISTINCT order_id FROM ({FINAL_DATASET_SQL})"
+    new = f"SELECT order_id FROM ({routed}) WHERE order_id NOT IN (SELECT order_id FROM ({known}))"
+    load = f"SELECT count(*) AS new_rows FROM ({new})"
+    index = f"SELECT order_id FROM ({known}) UNION SELECT order_id FROM ({new})"
+    return load, index
+
+
+INCREMENTAL_LOAD_SQL, KEY_INDEX_SQL = _increment_sql()

@@ -414,3 +414,41 @@ def _shop_orders_columns() -> list[tuple[str, str]]:
 # DuckDB twins of the default parameterisations (shop_orders profile, order_items summary).
 NULL_PROFILE_SQL = null_profile_sql("shop_orders", _shop_orders_columns())
 DESCRIBE_SQL = describe_sql("order_items", ["order_item_id", "price", "freight_value"])
+
+
+# ---------------------------------------------------------------- sellers
+
+def seller_scorecard(t: Tables) -> DataFrame:
+    """Per seller: order lines, distinct orders, share of lines whose order was delivered
+    late, mean review score of the lines' orders and mean seller-to-buyer distance.
+
+    Every input is reduced to order grain (lateness, mean score) before it meets the
+    line-grain table, and the final grouping is a partial aggregation, so the seller holding
+    a tenth of all lines costs no more than any other key."""
+    from orderlens.operators.relational import seller_customer_pairs
+    scores = (t.order_reviews.where(F.col("review_score").isNotNull()).groupBy("order_id")
+              .agg(F.avg("review_score").alias("order_score")))
+    pairs = seller_customer_pairs(t.order_items, t.shop_orders, t.shoppers, t.merchants, t.geo_points)
+    lines = (pairs.select("order_id", "seller_id", "distance_km")
+             .join(order_lateness(t.shop_orders), "order_id", "left")
+             .join(scores, "order_id", "left"))
+    return lines.groupBy("seller_id").agg(
+        F.count("*").alias("lines"), F.countDistinct("order_id").alias("orders"),
+        F.avg("is_late_delivery").alias("late_share"), F.avg("order_score").alias("mean_review_score"),
+        F.avg("distance_km").alias("mean_distance_km"))
+
+
+def _scorecard_sql() -> str:
+    from orderlens.operators.relational import SELLER_CUSTOMER_PAIRS_SQL
+    return f"""
+WITH s AS (SELECT order_id, avg(review_score) AS order_score FROM order_reviews
+           WHERE review_score IS NOT NULL GROUP BY order_id),
+l AS (SELECT p.order_id, p.seller_id, p.distance_km, o.is_late_delivery, s.order_score
+      FROM ({SELLER_CUSTOMER_PAIRS_SQL}) p LEFT JOIN ({_LATE_SQL}) o ON o.order_id = p.order_id
+      LEFT JOIN s ON s.order_id = p.order_id)
+SELECT seller_id, count(*) AS lines, count(DISTINCT order_id) AS orders, avg(is_late_delivery) AS late_share,
+       avg(order_score) AS mean_review_score, avg(distance_km) AS mean_distance_km
+FROM l GROUP BY seller_id"""
+
+
+SELLER_SCORECARD_SQL = _scorecard_sql()

@@ -169,3 +169,6 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
 def copy_table(spark: SparkSession, src: str, dst: str) -> None:
     """Copy a Parquet table (or one partition folder) to another location."""
     spark.read.parquet(src).write.mode("overwrite").parquet(dst)
+
+
+RAW_INGEST_SQL = "\nUNION ALL ".join(f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in RAW_TABLES)
