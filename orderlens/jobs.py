@@ -484,12 +484,20 @@ def _run(spark: SparkSession, sf_dir: str, model_name: str, params: dict | None
                                  work_dir(spark, "runs"))
 
 
-def _coefficients(spark: SparkSession, sf_dir: str, model_name: str) -> DataFrame:
-    ts = _training_set(spark, sf_dir)
-    runs_root = work_dir(spark, "runs")
-    ex.train_and_evaluate(spark, ts, model_name, model_name, dict(md.PRESETS[model_name]), runs_root)
+def saved_run(spark: SparkSession, sf_dir: str, model_name: str, retrain: bool = False) -> tuple[PipelineModel, list[str]]:
+    """The preset's run in the input's shared lake: trained (and recorded with its metrics
+    and artifacts) when missing or when ``retrain``, otherwise reloaded from its artifact."""
+    runs_root = ensure_initial_dataset(spark, sf_dir).zone("runs")
+    if retrain or model_name not in ex.recorded_runs(spark, runs_root):
+        ts = _training_set(spark, sf_dir)
+        ex.train_and_evaluate(spark, ts, model_name, model_name, dict(md.PRESETS[model_name]), runs_root)
     model = ex.load_run_model(spark, runs_root, model_name)
     names = [r[0] for r in spark.read.parquet(f"{runs_root}/artifacts/{model_name}/features").collect()]
+    return model, names
+
+
+def _coefficients(spark: SparkSession, sf_dir: str, model_name: str, retrain: bool = True) -> DataFrame:
+    model, names = saved_run(spark, sf_dir, model_name, retrain)
     return spark.createDataFrame(md.coefficients(model, names), "feature string, coefficient double")
 
 
@@ -545,7 +553,7 @@ def validation_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return ex.feature_importance(logistic_model(spark, sf_dir))
+    return ex.feature_importance(_coefficients(spark, sf_dir, "logistic", retrain=False))
 
 
 def model_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -575,10 +583,7 @@ def batch_score(spark: SparkSession, sf_dir: str) -> DataFrame:
     model."""
     lake = fresh_lake_with_initial(spark, sf_dir, "batch_score")
     load_increments(spark, sf_dir, lake)
-    ts = ex.training_set(dataset_rows(spark, sf_dir))
-    runs_root = lake.zone("runs")
-    ex.train_and_evaluate(spark, ts, "logistic", "logistic", dict(md.PRESETS["logistic"]), runs_root)
-    model = ex.load_run_model(spark, runs_root, "logistic")
+    model, _ = saved_run(spark, sf_dir, "logistic")
     scored = md.score(model, lake_io.dataset_scan(spark, lake.dataset), ["order_id", "review_id"])
     return scored.select("order_id", "review_id", F.col("score").cast("float").alias("probability"),
                          F.col("prediction").cast("int").alias("prediction"))
@@ -601,8 +606,8 @@ def exported_model_score(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the fitted logistic model as an ONNX graph, then score every labelled row's
     scaled features with that supplied graph on the executors."""
     ts = _training_set(spark, sf_dir)
-    coef, _, names = ex.logistic_coefficients(spark, ts)
-    values = dict((r["feature"], r["coefficient"]) for r in coef.collect())
+    model, names = saved_run(spark, sf_dir, "logistic")
+    values = dict(md.coefficients(model, names))
     graph = onnx_graph.linear_classifier_graph([values[n] for n in names], values["(intercept)"])
     path = f"{work_dir(spark, 'exported_model')}/model.onnx"
     lake_io.write_bytes(spark, path, graph)

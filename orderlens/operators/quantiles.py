@@ -14,7 +14,6 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
 
 BUCKETS = 2048
@@ -55,82 +54,89 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], by: l
     the group has no value in that column).
     """
     by = list(by or [])
-    long = _long(df, columns, by).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        stats = (long.groupBy("_key", *by, "_c")
-                 .agg(F.count("*").alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi"))
-                 .collect())
-        # every (key, column, rank) to resolve; ranges are shared by targets with equal bounds
-        groups: dict[str, dict] = {}
-        targets: dict[tuple[str, str, int], dict] = {}
-        for r in stats:
-            groups.setdefault(r["_key"], {b: r[b] for b in by})
-            for q in probs:
-                ranks, _ = _target_ranks(r["n"], q, interpolation)
-                for rk in ranks:
-                    targets.setdefault((r["_key"], r["_c"], rk), {
-                        "lo": r["lo"], "hi": r["hi"], "below": 0, "cnt": r["n"], "value": None})
-        spark = df.sparkSession
-        for _ in range(MAX_PASSES):
-            open_t = {k: t for k, t in targets.items() if t["value"] is None}
-            for t in open_t.values():
-                if t["lo"] == t["hi"]:
-                    t["value"] = t["lo"]
-            open_t = {k: t for k, t in open_t.items() if t["value"] is None}
-            if not open_t:
-                break
-            ranges: dict[tuple, int] = {}
-            wants: dict[int, set] = {}
-            for (key, col, rk), t in open_t.items():
-                rid = ranges.setdefault((key, col, t["lo"], t["hi"], t["cnt"] <= collect_limit), len(ranges))
-                t["rid"] = rid
-                wants.setdefault(rid, set()).add(rk - t["below"])
-            rng = spark.createDataFrame(
-                [(k, c, lo, hi, bool(coll), rid, sorted(wants[rid]))
-                 for (k, c, lo, hi, coll), rid in ranges.items()],
-                "_key string, _c string, _lo double, _hi double, _collect boolean, _rid int, _want array<int>")
-            # the range table has one row per open target range: small and bounded by
-            # groups x columns x ranks, so it is broadcast
-            joined = long.join(F.broadcast(rng), ["_key", "_c"]).where(
-                (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-            half_span = F.col("_hi") / 2 - F.col("_lo") / 2
-            bucket = F.when(F.col("_collect"), F.lit(-1)).otherwise(
-                F.least(F.lit(buckets - 1),
-                        F.floor((F.col("_v") / 2 - F.col("_lo") / 2) / half_span * buckets)).cast("int"))
-            # a range small enough to gather is sorted inside its task and only the wanted
-            # order statistics leave the executor
-            hist = (joined.groupBy("_rid", bucket.alias("_b"))
-                    .agg(F.count("*").alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi"),
-                         F.first("_want").alias("want"),
-                         F.array_sort(F.collect_list(F.when(F.col("_collect"), F.col("_v")))).alias("vals"))
-                    .select("_rid", "_b", "n", "lo", "hi", "want",
-                            F.transform("want", lambda i: F.try_element_at("vals", i + 1)).alias("picked"))
-                    .collect())
-            by_rid: dict[int, list] = {}
-            for h in hist:
-                by_rid.setdefault(h["_rid"], []).append(h)
-            for (key, col, rk), t in open_t.items():
-                rows = sorted(by_rid.get(t["rid"], []), key=lambda h: h["_b"])
-                want = rk - t["below"]
-                if rows and rows[0]["_b"] == -1:
-                    t["value"] = dict(zip(rows[0]["want"], rows[0]["picked"]))[want]
-                    continue
-                seen = 0
-                for h in rows:
-                    if seen + h["n"] > want:
-                        t.update(lo=h["lo"], hi=h["hi"], below=t["below"] + seen, cnt=h["n"])
-                        break
-                    seen += h["n"]
-        out = []
-        for r in stats:
-            for q in probs:
-                ranks, frac = _target_ranks(r["n"], q, interpolation)
-                vals = [targets[(r["_key"], r["_c"], rk)]["value"] for rk in ranks]
-                value = vals[0] if len(vals) == 1 else vals[0] + (vals[1] - vals[0]) * float(frac)
-                out.append({**groups[r["_key"]], "column": r["_c"], "prob": q, "n": r["n"], "value": value})
-        return out
-    finally:
-        long.unpersist()
+    types = dict(df.dtypes)
+
+    def valid(c: str):
+        x = F.col(c).cast("double")
+        return F.when(~F.isnan(x), x) if types[c] in ("double", "float") else x
+
+    key = F.to_json(F.struct(*[F.col(b) for b in by])) if by else F.lit("{}")
+    # first pass: one wide aggregation (count, min, max per column) over the input itself
+    wide = df.groupBy(key.alias("_key"), *[F.col(b) for b in by]).agg(
+        *[e for i, c in enumerate(columns) for e in (F.count(valid(c)).alias(f"n{i}"), F.min(valid(c)).alias(f"lo{i}"),
+                                                     F.max(valid(c)).alias(f"hi{i}"))]).collect()
+    stats = [{"_key": w["_key"], **{b: w[b] for b in by}, "_c": c, "n": w[f"n{i}"], "lo": w[f"lo{i}"],
+              "hi": w[f"hi{i}"]} for w in wide for i, c in enumerate(columns) if w[f"n{i}"]]
+    long = _long(df, columns, by)
+    # every (key, column, rank) to resolve; ranges are shared by targets with equal bounds
+    groups: dict[str, dict] = {}
+    targets: dict[tuple[str, str, int], dict] = {}
+    for r in stats:
+        groups.setdefault(r["_key"], {b: r[b] for b in by})
+        for q in probs:
+            ranks, _ = _target_ranks(r["n"], q, interpolation)
+            for rk in ranks:
+                targets.setdefault((r["_key"], r["_c"], rk), {
+                    "lo": r["lo"], "hi": r["hi"], "below": 0, "cnt": r["n"], "value": None})
+    spark = df.sparkSession
+    for _ in range(MAX_PASSES):
+        open_t = {k: t for k, t in targets.items() if t["value"] is None}
+        for t in open_t.values():
+            if t["lo"] == t["hi"]:
+                t["value"] = t["lo"]
+        open_t = {k: t for k, t in open_t.items() if t["value"] is None}
+        if not open_t:
+            break
+        ranges: dict[tuple, int] = {}
+        wants: dict[int, set] = {}
+        for (key, col, rk), t in open_t.items():
+            rid = ranges.setdefault((key, col, t["lo"], t["hi"], t["cnt"] <= collect_limit), len(ranges))
+            t["rid"] = rid
+            wants.setdefault(rid, set()).add(rk - t["below"])
+        rng = spark.createDataFrame(
+            [(k, c, lo, hi, bool(coll), rid, sorted(wants[rid]))
+             for (k, c, lo, hi, coll), rid in ranges.items()],
+            "_key string, _c string, _lo double, _hi double, _collect boolean, _rid int, _want array<int>")
+        # the range table has one row per open target range: small and bounded by
+        # groups x columns x ranks, so it is broadcast
+        joined = long.join(F.broadcast(rng), ["_key", "_c"]).where(
+            (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+        half_span = F.col("_hi") / 2 - F.col("_lo") / 2
+        bucket = F.when(F.col("_collect"), F.lit(-1)).otherwise(
+            F.least(F.lit(buckets - 1),
+                    F.floor((F.col("_v") / 2 - F.col("_lo") / 2) / half_span * buckets)).cast("int"))
+        # a range small enough to gather is sorted inside its task and only the wanted
+        # order statistics leave the executor
+        hist = (joined.groupBy("_rid", bucket.alias("_b"))
+                .agg(F.count("*").alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi"),
+                     F.first("_want").alias("want"),
+                     F.array_sort(F.collect_list(F.when(F.col("_collect"), F.col("_v")))).alias("vals"))
+                .select("_rid", "_b", "n", "lo", "hi", "want",
+                        F.transform("want", lambda i: F.try_element_at("vals", i + 1)).alias("picked"))
+                .collect())
+        by_rid: dict[int, list] = {}
+        for h in hist:
+            by_rid.setdefault(h["_rid"], []).append(h)
+        for (key, col, rk), t in open_t.items():
+            rows = sorted(by_rid.get(t["rid"], []), key=lambda h: h["_b"])
+            want = rk - t["below"]
+            if rows and rows[0]["_b"] == -1:
+                t["value"] = dict(zip(rows[0]["want"], rows[0]["picked"]))[want]
+                continue
+            seen = 0
+            for h in rows:
+                if seen + h["n"] > want:
+                    t.update(lo=h["lo"], hi=h["hi"], below=t["below"] + seen, cnt=h["n"])
+                    break
+                seen += h["n"]
+    out = []
+    for r in stats:
+        for q in probs:
+            ranks, frac = _target_ranks(r["n"], q, interpolation)
+            vals = [targets[(r["_key"], r["_c"], rk)]["value"] for rk in ranks]
+            value = vals[0] if len(vals) == 1 else vals[0] + (vals[1] - vals[0]) * float(frac)
+            out.append({**groups[r["_key"]], "column": r["_c"], "prob": q, "n": r["n"], "value": value})
+    return out
 
 
 def exact_medians(df: DataFrame, columns: list[str], by: list[str] | None = None) -> list[dict]:
