@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from orderlens.functions.dates import calendar_columns, delivery_columns, parse_ts
-from orderlens.operators.cleaning import cap_categories, level_flags, price_bin_flags
+from orderlens.operators.cleaning import cap_categories, impute_values, level_flags, price_bin_flags
 from orderlens.plans.assemble import write_key_index
 from orderlens.plans.transactions import CALENDAR_COLUMNS, DAY_COLUMNS, PRICE_BIN_COLUMNS, TransactionState
 from orderlens.sources.lake import Lake, dataset_batches, partition_append, path_exists
@@ -58,10 +58,8 @@ def route_increment(rows: DataFrame, state: TransactionState) -> tuple[DataFrame
     p = p.withColumn("_reason", reason)
     bad = p.where(F.col("_reason").isNotNull())
     good = p.where(F.col("_reason").isNull())
-    med = state.medians
-    fill = {c: F.coalesce(F.col(c), F.lit(med[c])) if med.get(c) is not None else F.col(c)
-            for c in ["price", "freight_value", "product_weight_g"] + CALENDAR_COLUMNS}
-    good = good.select(*[fill[c].alias(c) if c in fill else F.col(c) for c in good.columns])
+    fills = {c: state.medians.get(c) for c in ["price", "freight_value", "product_weight_g"] + CALENDAR_COLUMNS}
+    good = impute_values(good, {c: v for c, v in fills.items() if v is not None})
     good = good.fillna("unknown", subset=["order_status", "customer_state", "payment_type"])
     good = good.withColumn("customer_state", cap_categories("customer_state", state.top_states))
     bins = price_bin_flags("price")
@@ -150,3 +148,37 @@ WHERE p IS NOT NULL AND coalesce(floor(date_diff('microsecond', p, d) / 86400000
 
 
 INCREMENTAL_LOAD_SQL, KEY_INDEX_SQL = _increment_sql()
+
+
+def _routing_sql() -> str:
+    from orderlens.operators.relational import ts_sql
+    from orderlens.plans.transactions import TRANSACTION_FEATURES_SQL
+    state = TRANSACTION_FEATURES_SQL.split("SELECT order_id, customer_id, product_id, order_item_id")[0]
+    day = "86400000000.0"
+    return f"""{state},
+inc AS (SELECT file_name, order_id, coalesce(order_status, 'unknown') AS st, coalesce(customer_state, 'unknown') AS cs,
+               coalesce(payment_type, 'unknown') AS pt, price, freight_value,
+               {ts_sql('order_purchase_timestamp')} AS p, {ts_sql('order_delivered_customer_date')} AS d,
+               {ts_sql('order_estimated_delivery_date')} AS e FROM increment_rows),
+dd AS (SELECT *, floor(date_diff('microsecond', p, d) / {day})::BIGINT AS delivery_days,
+              floor(date_diff('microsecond', p, e) / {day})::BIGINT AS estimated_days
+       FROM inc WHERE p IS NOT NULL),
+ok AS (SELECT dd.* REPLACE (CASE WHEN cs IN (SELECT customer_state FROM top) THEN cs ELSE 'other' END AS cs,
+                            coalesce(price, med.m_price) AS price,
+                            coalesce(freight_value, med.m_freight_value) AS freight_value)
+       FROM dd, med WHERE delivery_days IS NULL OR delivery_days >= 0)
+SELECT file_name, order_id, delivery_days, estimated_days, (delivery_days - estimated_days)::BIGINT AS delivery_delay_days,
+       CASE WHEN delivery_days - estimated_days > 0 THEN 1 ELSE 0 END::INTEGER AS is_late_delivery,
+       (isodow(p) - 1)::INTEGER AS purchase_dayofweek, month(p)::INTEGER AS purchase_month,
+       hour(p)::INTEGER AS purchase_hour, price, freight_value, freight_value / (price + 1e-6) AS freight_ratio,
+       coalesce((price > 0 AND price <= 50)::INTEGER, 0) AS price_bin_low,
+       coalesce((price > 50 AND price <= 150)::INTEGER, 0) AS price_bin_medium,
+       coalesce((price > 150 AND price <= 500)::INTEGER, 0) AS price_bin_high,
+       coalesce((price > 500)::INTEGER, 0) AS price_bin_premium,
+       map_from_entries(list_transform(lv.keys, lambda k: {{'key': k, 'value':
+         (k = 'order_status_' || st OR k = 'customer_state_' || cs OR k = 'payment_type_' || pt)::INTEGER}}))
+         AS level_flags
+FROM ok, lv"""
+
+
+INCREMENT_ROUTING_SQL = _routing_sql()
