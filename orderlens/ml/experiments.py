@@ -75,7 +75,6 @@ def fit_run(ts: TrainingSet, model_name: str, params: dict) -> tuple[PipelineMod
         real = scaled.select("label", vec.alias("features"))
         synth = smote(scaled, names).select("label", "features")
         data = real.unionByName(synth).select("label", array_to_vector("features").alias("features_vec")).persist()
-        data = md.sized(data, data.count()).persist()
         rf = md.classifier(model_name, params, 0, weighted=False).fit(data)
         data.unpersist()
         return md.assemble_fitted(ts.spec, names, rf), names
@@ -84,12 +83,19 @@ def fit_run(ts: TrainingSet, model_name: str, params: dict) -> tuple[PipelineMod
 
 
 def evaluate(model: PipelineModel, rows: DataFrame) -> dict[str, float | None]:
-    scored = md.score(model, rows, ["label"]).persist()
-    m = mt.binary_metrics(scored).first().asDict()
-    auc = mt.roc_auc(scored).first()["auc"]
-    scored.unpersist()
-    return {"accuracy": m["accuracy"], "precision": m["precision"], "recall": m["recall"], "f1": m["f1"],
-            "roc_auc": auc}
+    """Accuracy, class-1 precision, recall, F1 and ROC AUC of a model on some rows."""
+    return evaluate_splits(model, rows.withColumn("split", F.lit("rows")))[0]["rows"]
+
+
+def evaluate_splits(model: PipelineModel, rows: DataFrame) -> tuple[dict[str, dict], DataFrame]:
+    """Metrics per value of ``split`` (two aggregations for all splits together); also returns
+    the scored rows, persisted, for further artifacts."""
+    scored = md.score(model, rows, ["split", "label"]).persist()
+    m = {r["split"]: r.asDict() for r in mt.binary_metrics(scored, by=["split"]).collect()}
+    auc = {r["split"]: r["auc"] for r in mt.roc_auc(scored, by=["split"]).collect()}
+    out = {s: {"accuracy": v["accuracy"], "precision": v["precision"], "recall": v["recall"], "f1": v["f1"],
+               "roc_auc": auc.get(s)} for s, v in m.items()}
+    return out, scored
 
 
 def train_and_evaluate(spark: SparkSession, ts: TrainingSet, run_name: str, model_name: str, params: dict,
@@ -97,16 +103,18 @@ def train_and_evaluate(spark: SparkSession, ts: TrainingSet, run_name: str, mode
     """Fit, evaluate on validation and test, save the model, the test ROC points and
     confusion counts under the run, and append the run record; returns that record."""
     model, names = fit_run(ts, model_name, params)
-    val = ts.rows.where(F.col("split") == "validation")
-    test = ts.rows.where(F.col("split") == "test")
-    vm, tm = evaluate(model, val), evaluate(model, test)
+    held_out = ts.rows.where(F.col("split").isin("validation", "test"))
+    metrics, scored = evaluate_splits(model, held_out)
+    empty = {m: None for m in RUN_METRICS}
+    vm, tm = metrics.get("validation", empty), metrics.get("test", empty)
     art = f"{runs_root}/artifacts/{run_name}"
     model.write().overwrite().save(f"{art}/model")
     spark.createDataFrame([(n,) for n in names], "feature string").coalesce(1).write.mode("overwrite").parquet(
         f"{art}/features")
-    scored_test = md.score(model, test, ["label"])
+    scored_test = scored.where(F.col("split") == "test")
     mt.roc_curve(scored_test).write.mode("overwrite").parquet(f"{art}/roc_test")
     mt.confusion_matrix(scored_test).write.mode("overwrite").parquet(f"{art}/confusion_test")
+    scored.unpersist()
     record = spark.createDataFrame(
         [(run_name, model_name, {k: str(v) for k, v in params.items()},
           *[vm[m] for m in RUN_METRICS], *[tm[m] for m in RUN_METRICS])],

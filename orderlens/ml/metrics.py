@@ -27,51 +27,57 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
 
 
-def binary_metrics(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """rows, accuracy, and precision, recall, F1 of class 1 (0 on a zero denominator)."""
+def binary_metrics(scored: DataFrame, label: str = "label", prediction: str = "prediction",
+                   by: list[str] | None = None) -> DataFrame:
+    """rows, accuracy, and precision, recall, F1 of class 1 (0 on a zero denominator), per
+    group of ``by`` (one aggregation)."""
+    by = list(by or [])
     y, p = F.col(label), F.col(prediction)
-    agg = scored.agg(F.count("*").alias("rows"), F.count_if(y == p).alias("correct"),
+    agg = scored.groupBy(*by).agg(F.count("*").alias("rows"), F.count_if(y == p).alias("correct"),
                      F.count_if((y == 1) & (p == 1)).alias("tp"), F.count_if((y == 0) & (p == 1)).alias("fp"),
                      F.count_if((y == 1) & (p == 0)).alias("fn"))
     prec = _ratio(F.col("tp"), F.col("tp") + F.col("fp"))
     rec = _ratio(F.col("tp"), F.col("tp") + F.col("fn"))
-    return agg.select("rows", _ratio(F.col("correct"), F.col("rows")).alias("accuracy"),
+    return agg.select(*by, "rows", _ratio(F.col("correct"), F.col("rows")).alias("accuracy"),
                       prec.alias("precision"), rec.alias("recall"),
                       _ratio(2 * prec * rec, prec + rec).alias("f1"))
 
 
-def _score_counts(scored: DataFrame, label: str, score: str, buckets: int) -> DataFrame:
+def _score_counts(scored: DataFrame, label: str, score: str, buckets: int, by: list[str] | None = None) -> DataFrame:
     """Positives and negatives per distinct score, with the score's range bucket."""
     s = F.col(score).cast("double")
-    return (scored.groupBy(s.alias("score")).agg(F.count_if(F.col(label) == 1).alias("pos"),
+    return (scored.groupBy(*(by or []), s.alias("score")).agg(F.count_if(F.col(label) == 1).alias("pos"),
                                                    F.count_if(F.col(label) == 0).alias("neg"))
             .withColumn("b", F.least(F.lit(buckets - 1), F.greatest(F.lit(0), F.floor(F.col("score") * buckets))).cast("int")))
 
 
-def _descending_cumulative(counts: DataFrame) -> DataFrame:
+def _descending_cumulative(counts: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Adds cum_pos/cum_neg = counts at scores >= this score (descending order)."""
-    totals = counts.groupBy("b").agg(F.sum("pos").alias("bp"), F.sum("neg").alias("bn"))
-    # offsets over the (at most SCORE_BUCKETS) bucket totals
-    wb = Window.orderBy(F.desc("b")).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("b", F.coalesce(F.sum("bp").over(wb), F.lit(0)).alias("op"),
+    by = list(by or [])
+    totals = counts.groupBy(*by, "b").agg(F.sum("pos").alias("bp"), F.sum("neg").alias("bn"))
+    # offsets over the (at most SCORE_BUCKETS per group) bucket totals
+    wb = Window.partitionBy(*by).orderBy(F.desc("b")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*by, "b", F.coalesce(F.sum("bp").over(wb), F.lit(0)).alias("op"),
                             F.coalesce(F.sum("bn").over(wb), F.lit(0)).alias("on"))
-    w = Window.partitionBy("b").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
-    return counts.join(F.broadcast(offsets), "b").select(
-        "score", "pos", "neg", (F.sum("pos").over(w) + F.col("op")).alias("cum_pos"),
+    w = Window.partitionBy(*by, "b").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
+    return counts.join(F.broadcast(offsets), [*by, "b"]).select(
+        *by, "score", "pos", "neg", (F.sum("pos").over(w) + F.col("op")).alias("cum_pos"),
         (F.sum("neg").over(w) + F.col("on")).alias("cum_neg"))
 
 
-def roc_auc(scored: DataFrame, label: str = "label", score: str = "score", buckets: int = SCORE_BUCKETS) -> DataFrame:
+def roc_auc(scored: DataFrame, label: str = "label", score: str = "score", buckets: int = SCORE_BUCKETS,
+            by: list[str] | None = None) -> DataFrame:
     """Exact AUC: chance a random positive outscores a random negative, ties count half;
-    NULL when a class is absent.  Scores are expected in [0, 1]."""
-    cum = _descending_cumulative(_score_counts(scored, label, score, buckets))
+    NULL when a class is absent.  Scores are expected in [0, 1].  One row per group of ``by``."""
+    by = list(by or [])
+    cum = _descending_cumulative(_score_counts(scored, label, score, buckets, by), by)
     # negatives strictly below a score = all negatives - negatives at or above it
-    agg = cum.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
+    agg = cum.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
                   F.sum(F.col("pos") * (F.col("cum_neg") - F.col("neg"))).alias("above"),
                   F.sum(F.col("pos") * F.col("neg")).alias("ties"))
     n_below = F.col("P") * F.col("N") - F.col("above") - F.col("ties")
     auc = (n_below.cast("double") + 0.5 * F.col("ties")) / (F.col("P") * F.col("N")).cast("double")
-    return agg.select(F.when((F.col("P") > 0) & (F.col("N") > 0), auc).alias("auc"))
+    return agg.select(*by, F.when((F.col("P") > 0) & (F.col("N") > 0), auc).alias("auc"))
 
 
 def roc_curve(scored: DataFrame, label: str = "label", score: str = "score", buckets: int = SCORE_BUCKETS) -> DataFrame:

@@ -21,10 +21,12 @@ from orderlens.ml.prepare import FeatureSpec
 
 SEED = 42
 MAX_DEPTH = 30
-# Iterative learners run one Spark job per iteration over the cached training rows; sizing
-# the partitions by row count keeps per-task work meaningful on small inputs and still
-# spreads large inputs over the cluster.
+# L-BFGS runs one light Spark job per iteration over the cached training rows; sizing its
+# input by row count keeps per-task work meaningful on small inputs and still spreads large
+# inputs over the cluster.  Tree learners do heavy work per pass and keep the input's
+# partitioning, which lets every core build statistics.
 ROWS_PER_PARTITION = 250_000
+SIZED_MODELS = ("logistic", "selected_logistic")
 
 # Parameters of each preset (the reference's values).
 PRESETS: dict[str, dict] = {
@@ -105,7 +107,7 @@ def fit_pipeline(train_rows: DataFrame, spec: FeatureSpec, names: list[str], mod
     """Fit preprocessing + classifier on raw train rows (with label and, if weighted, weight)."""
     n_train = train_rows.count()
     est = classifier(model_name, params, n_train, weighted)
-    data = sized(train_rows, n_train).persist()
+    data = (sized(train_rows, n_train) if model_name in SIZED_MODELS else train_rows).persist()
     try:
         return Pipeline(stages=[*preprocessing(spec, names), est]).fit(data)
     finally:
