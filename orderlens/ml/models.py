@@ -27,6 +27,9 @@ MAX_DEPTH = 30
 # partitioning, which lets every core build statistics.
 ROWS_PER_PARTITION = 250_000
 SIZED_MODELS = ("logistic", "selected_logistic")
+# Tree learners: cache each row's node id between levels and let one pass split more nodes;
+# neither changes the fitted trees.
+TREE_PASS_MEMORY_MB = 512
 
 # Parameters of each preset (the reference's values).
 PRESETS: dict[str, dict] = {
@@ -81,7 +84,8 @@ def classifier(model_name: str, params: dict, n_train: int, weighted: bool):
     depth = MAX_DEPTH if depth in (None, -1) else min(int(depth), MAX_DEPTH)
     if model_name in ("random_forest", "balanced_forest", "smote_forest"):
         kw = dict(featuresCol="features_vec", labelCol="label", numTrees=int(params["n_estimators"]), maxDepth=depth,
-                  minInstancesPerNode=int(params.get("min_samples_leaf", 1)), featureSubsetStrategy="sqrt", seed=SEED)
+                  minInstancesPerNode=int(params.get("min_samples_leaf", 1)), featureSubsetStrategy="sqrt", seed=SEED,
+                  cacheNodeIds=True, maxMemoryInMB=TREE_PASS_MEMORY_MB)
         if weighted:
             kw["weightCol"] = "weight"
         return RandomForestClassifier(**kw)
@@ -90,7 +94,7 @@ def classifier(model_name: str, params: dict, n_train: int, weighted: bool):
                              maxDepth=depth, stepSize=float(params.get("learning_rate", 0.1)),
                              subsamplingRate=float(params.get("subsample", 1.0)),
                              featureSubsetStrategy=str(params.get("colsample", "all")), seed=SEED,
-                             checkpointInterval=10)
+                             checkpointInterval=10, cacheNodeIds=True, maxMemoryInMB=TREE_PASS_MEMORY_MB)
     raise ValueError(f"unknown model {model_name}")
 
 
