@@ -46,3 +46,17 @@ class Tables:
         if name in SOURCE_SCHEMAS:
             return self[name]
         raise AttributeError(name)
+
+
+def file_stream(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """A source table read as a stream of landed files under its declared schema.  A file
+    source watches a folder; a single landed file is picked out of its folder by name."""
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.isFile(hpath):
+        return reader.format(fmt).option("pathGlobFilter", hpath.getName()).load(hpath.getParent().toString())
+    return reader.format(fmt).load(path)

@@ -233,3 +233,23 @@ FROM ({DECODE_REQUESTS_SQL}) d JOIN score_requests r ON r.msg_offset = d.msg_off
 
 
 STATUS_COUNTS_SQL, SCORED_ROWS_RATE_SQL = _stream_sql()
+
+
+def run_log_stream(spark: SparkSession, log_path: str, out_dir: str, statistic=request_rate,
+                   fmt: str = "parquet") -> DataFrame:
+    """Maintain a windowed statistic (``request_rate`` or ``latency_histogram``) over the
+    request log read as a stream, and return its final table.
+
+    Complete mode keeps every window's state, so rows that arrive minutes or hours late still
+    count; the state grows with windows × keys, not with requests.  Each trigger overwrites
+    the output table, and the checkpoint lets a restarted query continue where it stopped."""
+    from orderlens.sources.tables import file_stream
+    path = f"{out_dir}/table"
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(path)
+
+    q = (statistic(file_stream(spark, log_path, "request_log", fmt)).writeStream.outputMode("complete")
+         .foreachBatch(write).option("checkpointLocation", f"{out_dir}/_checkpoint").trigger(availableNow=True).start())
+    q.awaitTermination()
+    return spark.read.parquet(path)

@@ -31,3 +31,13 @@ def test_decode_edge_cases(spark):
     assert (got[0]["status"], got[0]["rows"], got[0]["width"]) == ("ok", 1, 71)
     assert (got[1]["id"], got[1]["status"], got[1]["rows"]) == ("unknown", "ok", 1)
     assert [got[i]["reason"] for i in (2, 3, 4, 5)] == ["bad_width", "bad_json", "null_value", "no_features"]
+
+
+def test_log_stream_statistics_equal_batch(spark, sf001, scratch):
+    from orderlens.streaming import monitoring as mon
+    t = Tables(spark, sf001)
+    for stat in (mon.request_rate, mon.latency_histogram):
+        streamed = mon.run_log_stream(spark, t.path("request_log"), f"{scratch}/{stat.__name__}", stat)
+        batch = stat(t.request_log)
+        key = lambda r: tuple(str(v) for v in r)
+        assert sorted(map(key, streamed.collect())) == sorted(map(key, batch.collect()))
