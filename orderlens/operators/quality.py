@@ -159,3 +159,38 @@ UNION ALL
 SELECT 'price_negative_or_null', count(*) FILTER (WHERE price IS NULL OR price < 0),
        count(*) FILTER (WHERE price IS NULL OR price < 0) = 0 FROM d
 """
+
+
+def _staging_gate_sql() -> str:
+    from orderlens.plans.reviews import REVIEW_FEATURES_SQL, REVIEW_FEATURE_COLUMNS
+    from orderlens.plans.transactions import FEATURE_COLUMNS, TRANSACTION_FEATURES_SQL
+    doubles = {"price", "freight_value", "freight_ratio", "product_weight_g", "product_length_cm", "product_height_cm",
+               "product_width_cm", "product_photos_qty", "product_name_lenght", "product_description_lenght",
+               "total_payment_value", "max_installments", "response_hours", "tfidf_norm", "avg_seller_distance_km"}
+
+    def missing(c: str) -> str:
+        return f"({c} IS NULL OR isnan({c}))" if c in doubles else f"{c} IS NULL"
+
+    parts = []
+    for table, sql, cols, required in [("transactions", TRANSACTION_FEATURES_SQL, FEATURE_COLUMNS, ["order_id"]),
+                                       ("reviews", REVIEW_FEATURES_SQL, REVIEW_FEATURE_COLUMNS,
+                                        ["order_id", "is_satisfied"])]:
+        src = f"({sql})"
+        parts.append(f"SELECT 'not_empty' AS check_name, '{table}' AS table_name, NULL::VARCHAR AS column_name, "
+                     f"count(*)::DOUBLE AS value, CASE WHEN count(*) > 0 THEN 'pass' ELSE 'fail' END AS status FROM {src}")
+        for c in required:
+            parts.append(f"SELECT 'has_column', '{table}', '{c}', 1.0, 'pass'")
+        for c in cols:
+            parts.append(f"SELECT 'null_share', '{table}', '{c}', count(*) FILTER (WHERE {missing(c)}) / count(*)::DOUBLE, "
+                         f"CASE WHEN count(*) FILTER (WHERE {missing(c)}) / count(*)::DOUBLE > 0.5 THEN 'warn' ELSE 'pass' END "
+                         f"FROM {src}")
+        if table == "transactions":
+            parts.append(f"SELECT 'negative_delivery_days', '{table}', NULL, count(*) FILTER (WHERE delivery_days < 0)::DOUBLE, "
+                         f"CASE WHEN count(*) FILTER (WHERE delivery_days < 0) > 0 THEN 'fail' ELSE 'pass' END FROM {src}")
+            parts.append(f"SELECT 'bad_price', '{table}', NULL, count(*) FILTER (WHERE price IS NULL OR price < 0)::DOUBLE, "
+                         f"CASE WHEN count(*) FILTER (WHERE price IS NULL OR price < 0) > 0 THEN 'fail' ELSE 'pass' END "
+                         f"FROM {src}")
+    return "\nUNION ALL ".join(parts)
+
+
+STAGING_GATE_SQL = _staging_gate_sql()
