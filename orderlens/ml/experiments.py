@@ -120,9 +120,9 @@ def train_and_evaluate(spark: SparkSession, ts: TrainingSet, run_name: str, mode
           *[vm[m] for m in RUN_METRICS], *[tm[m] for m in RUN_METRICS])],
         "run_name string, model_name string, params map<string,string>, "
         + ", ".join(f"{s}_{m} double" for s in ("val", "test") for m in RUN_METRICS))
-    # one partition per run: re-running a run replaces its record instead of duplicating it
-    (record.withColumn("run", F.col("run_name")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(f"{runs_root}/runs"))
+    # one folder per run: re-running a run replaces its record instead of duplicating it, and
+    # runs trained concurrently never write to the same folder
+    record.coalesce(1).write.mode("overwrite").parquet(f"{runs_root}/runs/run={run_name}")
     return record
 
 
@@ -142,17 +142,33 @@ def recorded_runs(spark: SparkSession, runs_root: str) -> set[str]:
     return {r[0] for r in spark.read.parquet(f"{runs_root}/runs").select("run_name").collect()}
 
 
+def _cost(run: tuple[str, str, dict]) -> float:
+    """Rough relative training cost, to start the longest runs first."""
+    _, model_name, params = run
+    trees = float(params.get("n_estimators", 1))
+    if model_name in ("boosted_trees", "deep_boosted_trees"):
+        return trees * float(params.get("max_depth", 6))
+    return trees if "forest" in model_name else 50.0
+
+
 def experiment_grid(spark: SparkSession, ts: TrainingSet | None, runs_root: str,
-                    grid: list[tuple[str, str, dict]] = GRID, training=None) -> DataFrame:
+                    grid: list[tuple[str, str, dict]] = GRID, training=None, parallelism: int = 4) -> DataFrame:
     """Train every run of the grid that the runs table does not hold yet (so an interrupted
-    grid resumes where it stopped) and return the runs table."""
+    grid resumes where it stopped) and return the runs table.
+
+    Runs are independent fits over the same cached split, so up to ``parallelism`` of them
+    are submitted at once from driver threads (Spark schedules their jobs side by side);
+    boosting runs in particular issue many small jobs and leave cores idle on their own."""
+    from concurrent.futures import ThreadPoolExecutor
     done = recorded_runs(spark, runs_root)
-    for run_name, model_name, params in grid:
-        if run_name in done:
-            continue
-        if ts is None:
-            ts = training()
-        train_and_evaluate(spark, ts, run_name, model_name, params, runs_root)
+    todo = sorted([r for r in grid if r[0] not in done], key=_cost, reverse=True)
+    if todo:
+        ts = ts if ts is not None else training()
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            futures = [pool.submit(train_and_evaluate, spark, ts, name, model, params, runs_root)
+                       for name, model, params in todo]
+            for f in futures:
+                f.result()
     return read_runs(spark, runs_root)
 
 
