@@ -31,7 +31,7 @@ SIZED_MODELS = ("logistic", "selected_logistic")
 # neither changes the fitted trees.
 TREE_PASS_MEMORY_MB = 512
 
-# Parameters of each preset (the reference's values).
+# Parameters of each preset.
 PRESETS: dict[str, dict] = {
     "logistic": {"C": 1.0, "class_weight": "balanced"},
     "selected_logistic": {"k": 30, "C": 1.0},

@@ -5,7 +5,7 @@ planner's choice of algorithm.  Adaptive execution turns a join into a broadcast
 after the small side has been materialised and measured (``autoBroadcastJoinThreshold``),
 so lookup tables such as zip centroids, sellers or category names are broadcast when they
 are small and shuffled when they are not; skew-join splitting covers hot sellers and
-products.  Aggregations are written before joins wherever the reference data is many rows
+products.  Aggregations are written before joins wherever the lookup data is many rows
 per key (payments, geolocation points).
 """
 

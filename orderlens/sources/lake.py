@@ -90,14 +90,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath))
 
 
-def dataset_scan(spark: SparkSession, path: str, reference_batch: str = "initial") -> DataFrame:
+def dataset_scan(spark: SparkSession, path: str, schema_batch: str = "initial") -> DataFrame:
     """Every batch of the append-only dataset as one table: columns unioned by name (missing
-    ones NULL), each cast to the type it has in ``reference_batch``; fails when empty."""
+    ones NULL), each cast to the type it has in ``schema_batch``; fails when empty."""
     batches = dataset_batches(spark, path)
     if not batches:
         raise FileNotFoundError(f"dataset {path} has no batch")
     frames = [spark.read.parquet(f"{path}/batch_id={b}").withColumn("batch_id", F.lit(b)) for b in batches]
-    ref = dict(frames[batches.index(reference_batch)].dtypes) if reference_batch in batches else {}
+    ref = dict(frames[batches.index(schema_batch)].dtypes) if schema_batch in batches else {}
     out = None
     for f in frames:
         f = f.select(*[F.col(c).cast(ref[c]).alias(c) if c in ref and dict(f.dtypes)[c] != ref[c] else F.col(c)
