@@ -201,28 +201,37 @@ def feature_importance(coef: DataFrame, k: int = 20) -> DataFrame:
 
 
 def validation_curve(spark: SparkSession, ts: TrainingSet, cs: tuple[float, ...] = (0.1, 1.0, 10.0),
-                     folds: int = 3) -> DataFrame:
+                     folds: int = 3, parallelism: int = 4) -> DataFrame:
     """Mean train and held-out F1 of the balanced logistic model over stratified folds of
     the train split (fold = within-class train rank mod 3); scaler and weights are refitted
-    on the training folds of each split."""
+    on the training folds of each split.  The C × fold fits are independent and are
+    submitted concurrently."""
+    from concurrent.futures import ThreadPoolExecutor
     train = ts.rows.where(F.col("split") == "train").withColumn("fold", (F.col("train_rank") % folds).cast("int"))
     prepared = ts.prepared.where(F.col("split") == "train").withColumn(
         "fold", (F.col("train_rank") % folds).cast("int"))
-    results = []
-    for c in cs:
-        tr_f1, te_f1 = [], []
-        for f in range(folds):
-            fit_rows = prepared.where(F.col("fold") != f)
-            spec = _refit_scaler(ts.spec, fit_rows)
-            counts = {r["label"]: r["count"] for r in fit_rows.groupBy("label").count().collect()}
-            n = sum(counts.values())
-            w = {k: n / (2.0 * v) for k, v in counts.items()}
-            tr = train.where(F.col("fold") != f).withColumn(
-                "weight", F.when(F.col("label") == 1, F.lit(w.get(1, 1.0))).otherwise(F.lit(w.get(0, 1.0))))
-            model = md.fit_pipeline(tr, spec, spec.kept, "logistic", {"C": c}, weighted=True)
-            tr_f1.append(mt.binary_metrics(md.score(model, tr, ["label"])).first()["f1"])
-            te_f1.append(mt.binary_metrics(md.score(model, train.where(F.col("fold") == f), ["label"])).first()["f1"])
-        results.append((float(c), sum(tr_f1) / folds, sum(te_f1) / folds))
+    per_fold = []
+    for f in range(folds):
+        fit_rows = prepared.where(F.col("fold") != f)
+        spec = _refit_scaler(ts.spec, fit_rows)
+        counts = {r["label"]: r["count"] for r in fit_rows.groupBy("label").count().collect()}
+        n = sum(counts.values())
+        w = {k: n / (2.0 * v) for k, v in counts.items()}
+        tr = train.where(F.col("fold") != f).withColumn(
+            "weight", F.when(F.col("label") == 1, F.lit(w.get(1, 1.0))).otherwise(F.lit(w.get(0, 1.0))))
+        per_fold.append((spec, tr, train.where(F.col("fold") == f)))
+
+    def one(c: float, f: int) -> tuple[float, float]:
+        spec, tr, held = per_fold[f]
+        model = md.fit_pipeline(tr, spec, spec.kept, "logistic", {"C": c}, weighted=True)
+        return (mt.binary_metrics(md.score(model, tr, ["label"])).first()["f1"],
+                mt.binary_metrics(md.score(model, held, ["label"])).first()["f1"])
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = {(c, f): pool.submit(one, c, f) for c in cs for f in range(folds)}
+        scores = {k: v.result() for k, v in futures.items()}
+    results = [(float(c), sum(scores[(c, f)][0] for f in range(folds)) / folds,
+                sum(scores[(c, f)][1] for f in range(folds)) / folds) for c in cs]
     return spark.createDataFrame(results, "param_value double, mean_train_f1 double, mean_test_f1 double")
 
 
