@@ -163,9 +163,14 @@ def top_tokens(reviews: DataFrame, k: int = TOP_TOKENS) -> DataFrame:
         F.struct(F.lit("stripped").alias("variant"), whitespace_tokens("stripped").alias("toks")))))
     counts = tok.select("variant", F.explode("toks").alias("token")).groupBy("variant", "token").agg(
         F.count("*").alias("occurrences"))
+    # a bounded top-k per variant (each task keeps k rows), never a sort of all distinct tokens;
+    # the ranking window then sees at most k rows per variant
+    tops = None
+    for v in ("raw", "stripped"):
+        top = counts.where(F.col("variant") == v).orderBy(F.desc("occurrences"), "token").limit(k)
+        tops = top if tops is None else tops.unionByName(top)
     w = Window.partitionBy("variant").orderBy(F.desc("occurrences"), "token")
-    return (counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-            .select("variant", "rank", "token", "occurrences"))
+    return tops.select("variant", F.row_number().over(w).cast("int").alias("rank"), "token", "occurrences")
 
 
 TOP_TOKENS_SQL = f"""
