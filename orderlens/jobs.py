@@ -618,3 +618,7 @@ def exported_model_score(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def seller_scorecard(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rp.seller_scorecard(Tables(spark, sf_dir))
+
+
+def category_satisfaction(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return rp.category_satisfaction(Tables(spark, sf_dir))

@@ -452,3 +452,38 @@ FROM l GROUP BY seller_id"""
 
 
 SELLER_SCORECARD_SQL = _scorecard_sql()
+
+
+# ---------------------------------------------------------------- categories
+
+def category_satisfaction(t: Tables) -> DataFrame:
+    """Per product category (English name, else the raw name, else 'unknown'): order lines,
+    reviewed lines, mean review score and satisfied share over the lines' reviews.
+
+    Reviews are reduced to one mean score and one satisfied share per order before they meet
+    the line-grain table, so a busy category or order never fans out review × line pairs."""
+    per_order = (t.order_reviews.where(F.col("review_score").isNotNull()).groupBy("order_id")
+                 .agg(F.avg("review_score").alias("score"),
+                      F.avg((F.col("review_score") >= 4).cast("double")).alias("sat")))
+    cat = F.coalesce("product_category_name_english", "product_category_name", F.lit("unknown"))
+    lines = (t.order_items.select("order_id", "product_id")
+             .join(t.products.select("product_id", "product_category_name"), "product_id", "left")
+             .join(t.category_names, "product_category_name", "left")
+             .join(per_order, "order_id", "left"))
+    return lines.groupBy(cat.alias("category")).agg(
+        F.count("*").alias("lines"), F.count("score").alias("reviewed_lines"),
+        F.avg("score").alias("mean_review_score"), F.avg("sat").alias("satisfied_share"))
+
+
+CATEGORY_SATISFACTION_SQL = """
+WITH o AS (SELECT order_id, avg(review_score) AS score, avg((review_score >= 4)::DOUBLE) AS sat
+           FROM order_reviews WHERE review_score IS NOT NULL GROUP BY order_id)
+SELECT coalesce(c.product_category_name_english, p.product_category_name, 'unknown') AS category,
+       count(*) AS lines, count(o.score) AS reviewed_lines, avg(o.score) AS mean_review_score,
+       avg(o.sat) AS satisfied_share
+FROM order_items i
+LEFT JOIN products p ON p.product_id = i.product_id
+LEFT JOIN category_names c ON c.product_category_name = p.product_category_name
+LEFT JOIN o ON o.order_id = i.order_id
+GROUP BY 1
+"""
