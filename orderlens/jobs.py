@@ -622,3 +622,7 @@ def seller_scorecard(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def category_satisfaction(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rp.category_satisfaction(Tables(spark, sf_dir))
+
+
+def state_delivery_performance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return rp.state_delivery_performance(Tables(spark, sf_dir))

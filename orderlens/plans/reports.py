@@ -487,3 +487,44 @@ LEFT JOIN category_names c ON c.product_category_name = p.product_category_name
 LEFT JOIN o ON o.order_id = i.order_id
 GROUP BY 1
 """
+
+
+# ---------------------------------------------------------------- buyer states
+
+def state_delivery_performance(t: Tables) -> DataFrame:
+    """Per buyer state ('unknown' when the buyer is missing): orders, late-delivery share,
+    mean delay in days (orders with a known delay) and satisfaction rate over the states'
+    scored reviews.  Reviews are reduced to per-order counts before the join."""
+    parsed = t.shop_orders.select("order_id", "customer_id", *[parse_ts(c).alias(c) for c in
+                                  ["order_purchase_timestamp", "order_delivered_customer_date",
+                                   "order_estimated_delivery_date"]])
+    d = delivery_columns()
+    orders = parsed.select("order_id", "customer_id", d["delivery_delay_days"].alias("delay"),
+                           d["is_late_delivery"].alias("late"))
+    per_order = (t.order_reviews.where(F.col("review_score").isNotNull()).groupBy("order_id")
+                 .agg(F.count("*").alias("n_rev"), F.count_if(F.col("review_score") >= 4).alias("n_sat")))
+    j = (orders.join(t.shoppers.select("customer_id", "customer_state"), "customer_id", "left")
+         .join(per_order, "order_id", "left"))
+    return j.groupBy(F.coalesce("customer_state", F.lit("unknown")).alias("customer_state")).agg(
+        F.count("*").alias("orders"), F.avg("late").alias("late_share"), F.avg("delay").alias("mean_delay_days"),
+        F.try_divide(F.sum("n_sat").cast("double"), F.sum("n_rev").cast("double")).alias("satisfaction_rate"))
+
+
+def _state_sql() -> str:
+    day = "86400000000.0"
+    p, dl, e = (ts_sql("order_purchase_timestamp"), ts_sql("order_delivered_customer_date"),
+                ts_sql("order_estimated_delivery_date"))
+    return f"""
+WITH o AS (SELECT order_id, customer_id,
+                  (floor(date_diff('microsecond', {p}, {dl}) / {day})
+                   - floor(date_diff('microsecond', {p}, {e}) / {day}))::BIGINT AS delay FROM shop_orders),
+r AS (SELECT order_id, count(*) AS n_rev, count(*) FILTER (WHERE review_score >= 4) AS n_sat
+      FROM order_reviews WHERE review_score IS NOT NULL GROUP BY order_id)
+SELECT coalesce(s.customer_state, 'unknown') AS customer_state, count(*) AS orders,
+       avg(CASE WHEN o.delay > 0 THEN 1 ELSE 0 END) AS late_share, avg(o.delay) AS mean_delay_days,
+       sum(r.n_sat)::DOUBLE / nullif(sum(r.n_rev), 0)::DOUBLE AS satisfaction_rate
+FROM o LEFT JOIN shoppers s ON s.customer_id = o.customer_id LEFT JOIN r ON r.order_id = o.order_id
+GROUP BY 1"""
+
+
+STATE_DELIVERY_PERFORMANCE_SQL = _state_sql()
