@@ -150,3 +150,18 @@ def test_routing_uses_saved_state(spark):
     assert r["price"] == 10.0 and r["price_bin_low"] == 1
     assert r["level_flags"] == {"order_status_delivered": 0, "customer_state_SP": 0, "customer_state_other": 1,
                                 "payment_type_boleto": 0}
+
+
+def test_staging_gate_stops_on_failed_checks(spark):
+    tx = spark.createDataFrame([("a", -1, 10.0), ("b", 2, None), ("c", None, 5.0)],
+                               "order_id string, delivery_days long, price double")
+    rv = spark.createDataFrame([("a", None), ("b", None), ("c", 1.0)], "order_id string, x double")
+    checks = {(r["check_name"], r["table_name"], r["column_name"]): (r["value"], r["status"])
+              for r in quality.staging_gate(tx, rv).collect()}
+    assert checks[("negative_delivery_days", "transactions", None)] == (1.0, "fail")
+    assert checks[("bad_price", "transactions", None)] == (1.0, "fail")
+    assert checks[("has_column", "reviews", "is_satisfied")] == (0.0, "fail")
+    assert checks[("null_share", "reviews", "x")][1] == "warn"
+    assert checks[("null_share", "transactions", "delivery_days")][1] == "pass"
+    with pytest.raises(quality.QualityGateError):
+        quality.enforce(quality.staging_gate(tx, rv), "staging gate")
