@@ -165,3 +165,25 @@ def test_staging_gate_stops_on_failed_checks(spark):
     assert checks[("null_share", "transactions", "delivery_days")][1] == "pass"
     with pytest.raises(quality.QualityGateError):
         quality.enforce(quality.staging_gate(tx, rv), "staging gate")
+
+
+def test_incremental_load_resumes_after_stop_before_done(spark, scratch):
+    from orderlens.sources.lake import copy_table, dataset_batches
+    first, second = Lake(f"{scratch}/first"), Lake(f"{scratch}/second")
+    initial = spark.createDataFrame([("a", "r1", 1)], "order_id string, review_id string, is_satisfied int")
+    partition_append(initial, first.dataset, "initial")
+    assemble.write_key_index(spark, first)
+    state = TransactionState(medians={"price": 10.0, "freight_value": 1.0}, top_states=["SP"],
+                             levels={"order_status": ["delivered"], "customer_state": ["SP", "other"],
+                                     "payment_type": ["boleto"]})
+    ts = "2023-09-01 10:00:00"
+    rows = _increment(spark, [("f1.csv", o, "delivered", "SP", "boleto", ts, "2023-09-03 10:00:00",
+                               "2023-09-10 00:00:00", 20.0, 2.0, 1, 100.0) for o in ["a", "b", "c"]])
+    assert incremental.incremental_load(spark, rows, first, state).first()["new_rows"] == 2
+    # a stop after the batch and index were written but before the inbox files were recorded
+    for b in dataset_batches(spark, first.dataset):
+        copy_table(spark, f"{first.dataset}/batch_id={b}", f"{second.dataset}/batch_id={b}")
+    copy_table(spark, first.index, second.index)
+    assert incremental.incremental_load(spark, rows, second, state).first()["new_rows"] == 2
+    assert dataset_scan(spark, second.dataset).count() == 3
+    assert incremental.incremental_load(spark, rows, second, state).first()["new_rows"] == 0
