@@ -9,8 +9,9 @@ What keeps the work in proportion to the input:
 - Documents with equal sets are one class, and only its smallest id takes part.
 - A document enters the lists of its rarest retained hashes only.  Two similar documents share so
   many that the rarest ``PREFIX`` of each must meet, so lists of common phrases aren't needed.
-- A list of n documents proposes n - 1 links, to its smallest id.  When those are confirmed, only
-  documents of a list that are still in different components are compared.
+- A list of n documents proposes n - 1 links, to the one that shares most with others, which is the
+  original rather than an edited copy.  Only lists that are then still in several components go on:
+  short ones pair by pair, long ones in blocks of documents that a task compares at once.
 
 Sketches lose a pair at the least similarity with a chance under one in a million.
 
@@ -37,6 +38,8 @@ PREFIX = 20
 LEAST_ESTIMATE = 0.4
 PARTNERS_AT_ONCE = 1000
 BUCKET_WORDS = 2_000_000
+PAIRED_LIST = 50
+BLOCK_ROWS = 500
 
 
 def _sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -96,6 +99,47 @@ def _confirm(width: int, percent: int):
     return run
 
 
+def _confirm_blocks(width: int, percent: int):
+    """Link all texts of a table that similar pairs connect; only one link for each text is returned."""
+    def run(table: pa.Table) -> pa.Table:
+        ids, sets = table["doc_id"].to_numpy(), list(_sets(table["text"], width))
+        sizes = np.array([len(v) for v in sets])
+        owner = np.repeat(np.arange(len(sets)), sizes)
+        _, column, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        common = held[column] > 1
+        owner, column = owner[common], np.unique(column[common], return_inverse=True)[1]
+        order = np.argsort(column, kind="stable")
+        owner, column = owner[order], column[order]
+        shared = np.zeros((len(sets), len(sets)), np.float32)
+        for start in range(0, int(column.max(initial=-1)) + 1, 4096):
+            low, high = np.searchsorted(column, [start, start + 4096])
+            part = np.zeros((len(sets), 4096), np.float32)
+            part[owner[low:high], column[low:high] - start] = 1
+            shared += part @ part.T
+        alike = 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)
+        label = ids.copy()
+        while True:
+            least = np.minimum(label, np.where(alike, label[None, :], np.iinfo(np.int64).max).min(1))
+            if (least == label).all():
+                return pa.table({"a": pa.array(label[label != ids], pa.int64()), "b": pa.array(ids[label != ids], pa.int64())})
+            label = least
+
+    return run
+
+
+def _linked_blocks(lists: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links among documents of long lists (value, doc_id).  Lists that overlap form one cluster, whose
+    blocks are compared two at a time."""
+    heads = lists.groupBy("value").agg(F.min("doc_id").alias("a"))
+    clusters = connected_components(lists.join(heads, "value").select("a", F.col("doc_id").alias("b")))
+    sizes = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    tasks = (clusters.join(sizes, "component").select("component", F.col("node").alias("doc_id"), own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+             .select("component", "doc_id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+    return (texts.join(tasks, "doc_id").select("component", "low", "high", "doc_id", "text")
+            .groupBy("component", "low", "high").applyInArrow(_confirm_blocks(width, percent), "a long, b long"))
+
+
 def _estimate(a: Column, b: Column) -> Column:
     """Share of the union's bottom-k sketch that both sets hold."""
     union = F.slice(F.array_sort(F.array_union(a, b)), 1, SKETCH)
@@ -122,7 +166,8 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, width: i
 
 
 def _inverted_lists(sketches: DataFrame, percent: int) -> DataFrame:
-    """(value, doc_id): each document under its rarest retained hashes, those of one document left out."""
+    """(value, doc_id, shared): each document under its rarest retained hashes, those of one document left
+    out.  ``shared`` adds up how many documents hold each of its hashes: high for the original of many copies."""
     postings = sketches.select("doc_id", "n", F.explode("sketch").alias("value"))
     common = postings.groupBy("value").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
     retained = F.least(F.col("n"), F.lit(SKETCH))
@@ -131,7 +176,8 @@ def _inverted_lists(sketches: DataFrame, percent: int) -> DataFrame:
     mine = Window.partitionBy("doc_id")
     return (postings.join(common, "value")
             .withColumn("rank", F.row_number().over(mine.orderBy("held", "value")) + retained - F.count(F.lit(1)).over(mine))
-            .where(F.col("rank") <= prefix).select("value", "doc_id"))
+            .withColumn("shared", F.sum("held").over(mine))
+            .where(F.col("rank") <= prefix).select("value", "doc_id", "shared"))
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
@@ -145,18 +191,19 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     lists = stored(_inverted_lists(sketches, percent), "inverted-lists")
     texts = stored(rows.join(lists.select("doc_id").distinct(), "doc_id", "left_semi"), "candidate-texts")
 
-    hubs = lists.groupBy("value").agg(F.min("doc_id").alias("hub"))
+    hubs = lists.groupBy("value").agg(F.max_by("doc_id", F.struct("shared", -F.col("doc_id"))).alias("hub"))
     to_hub = stored(lists.join(hubs, "value").where("hub <> doc_id").select("hub", F.col("doc_id").alias("other")).distinct(), "hub-pairs")
     links = stored(_confirmed(to_hub, sketches, texts, width, percent), "hub-links")
     labels = connected_components(links).withColumnRenamed("node", "doc_id")
 
     labelled = stored(lists.join(labels, "doc_id", "left").select("value", "doc_id", F.coalesce("component", "doc_id").alias("component")), "labelled-lists")
-    main = labelled.groupBy("value").agg(F.min_by("component", "doc_id").alias("main"))
-    apart = labelled.join(main, "value").where("component <> main").select("value", F.col("doc_id").alias("hub"), F.col("component").alias("own"))
-    rest = (apart.join(labelled, "value").where("own <> component")
-            .select("hub", F.col("doc_id").alias("other")).distinct()
-            .join(to_hub.select(F.col("other").alias("hub"), F.col("hub").alias("other")), ["hub", "other"], "left_anti"))
-    late = stored(_confirmed(rest, sketches, texts, width, percent), "late-links")
+    mixed = labelled.groupBy("value").agg(F.count(F.lit(1)).alias("held"), F.min("component").alias("low"), F.max("component").alias("high"))
+    open_lists = stored(labelled.join(mixed.where("low <> high").select("value", "held"), "value"), "open-lists")
+    short = open_lists.where(F.col("held") <= PAIRED_LIST)
+    rest = (short.select("value", F.col("doc_id").alias("hub"), F.col("component").alias("own")).join(short, "value")
+            .where("own <> component and hub < doc_id").select("hub", F.col("doc_id").alias("other")).distinct())
+    late = stored(_confirmed(rest, sketches, texts, width, percent)
+                  .union(_linked_blocks(open_lists.where(F.col("held") > PAIRED_LIST), texts, width, percent)), "late-links")
     if not late.isEmpty():
         labels = connected_components(links.union(late)).withColumnRenamed("node", "doc_id")
 
