@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pyspark.ml import PipelineModel
 
-from orderlens.ml import experiments as ex, metrics, models as md, onnx_graph, prepare as pp, smote as sm
+from orderlens.ml import experiments as ex, metrics, models as md, prepare as pp, smote as sm
 from orderlens.operators import quality, relational as rel, sampling
-from orderlens.plans import assemble, daily, incremental as inc, reports as rp, reviews as rv, text_reports as tr
+from orderlens.plans import assemble, commerce, daily, incremental as inc, reports as rp, reviews as rv, text_reports as tr
 from orderlens.plans import transactions as tx
-from orderlens.session import checkpoint_root, work_dir
+from orderlens.session import shared_root, work_dir
 from orderlens.streaming import monitoring as mon, requests as rq
 from orderlens.sources import lake as lake_io
 from orderlens.sources.lake import Lake, write_with_preview
@@ -45,11 +45,12 @@ def build_review_features(spark: SparkSession, sf_dir: str, lake: Lake) -> tuple
 
 
 def build_initial_dataset(spark: SparkSession, sf_dir: str, lake: Lake) -> tuple[DataFrame, dict]:
-    txf, _ = build_transaction_features(spark, sf_dir, lake)
-    rvf, _ = build_review_features(spark, sf_dir, lake)
-    return assemble.final_dataset(txf, rvf, lake)
+    """Both staging tables, the gate on them, then the initial batch.  A failed check stops the build."""
+    return daily.build_dataset(spark, Tables(spark, sf_dir), lake)
 
 
+# Raised when the feature code changes what it writes, so older builds are not reused.
+FEATURE_VERSION = 2
 FEATURE_INPUTS = ["shop_orders", "shoppers", "order_items", "products", "order_payments", "order_reviews",
                   "merchants", "geo_points"]
 
@@ -60,13 +61,13 @@ def shared_lake(spark: SparkSession, sf_dir: str) -> Lake:
     instead of rebuilding it."""
     t = Tables(spark, sf_dir)
     fp = lake_io.input_fingerprint(spark, [t.path(n) for n in FEATURE_INPUTS])
-    return Lake(f"{checkpoint_root(spark)}/orderlens/lake-{fp}")
+    return Lake(f"{shared_root(spark)}/orderlens/lake-{FEATURE_VERSION}-{fp}")
 
 
 def _built(spark: SparkSession, lake: Lake) -> bool:
     # the index is written after the initial batch, so its marker means the batch is complete
     return (lake_io.path_exists(spark, f"{lake.dataset}/batch_id={assemble.INITIAL_BATCH}")
-            and lake_io.path_exists(spark, f"{lake.index}/_SUCCESS")
+            and lake_io.path_exists(spark, f"{lake.index}/batch_id={assemble.INITIAL_BATCH}")
             and lake_io.path_exists(spark, lake.zone("state", "transactions", "_SUCCESS")))
 
 
@@ -257,11 +258,11 @@ def impute_median_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     t = Tables(spark, sf_dir)
     lines = tx.order_lines(t).persist()
     fills, medians = rp.impute_median_approx(lines)
-    exact_state = tx.fit_transactions(lines)
-    state = tx.TransactionState(medians=medians, top_states=exact_state.top_states, levels=exact_state.levels)
-    lake = Lake(work_dir(spark, "impute_median_approx"))
-    tx.transform_transactions(lines, state).write.mode("overwrite").parquet(lake.zone("staging", "transactions_approx"))
-    return fills
+    path = Lake(work_dir(spark, "impute_median_approx")).zone("staging", "transactions_approx")
+    tx.transform_transactions(lines, tx.fit_transactions(lines, medians)).write.mode("overwrite").parquet(path)
+    lines.unpersist()
+    derived = ["is_late_delivery", "freight_ratio", *tx.PRICE_BIN_COLUMNS]
+    return fills.unionByName(rp.impute_median_approx(spark.read.parquet(path), derived)[0])
 
 
 def sample_n(spark: SparkSession, sf_dir: str, n: int = 400, seed: int = 42) -> DataFrame:
@@ -294,8 +295,7 @@ def validate_ranges(spark: SparkSession, sf_dir: str, source: str = "orders") ->
 
 def staging_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
     lake = ensure_initial_dataset(spark, sf_dir)
-    return quality.staging_gate(spark.read.parquet(lake.zone("staging", "transactions")),
-                                spark.read.parquet(lake.zone("staging", "reviews")))
+    return spark.read.parquet(lake.zone("quality", "staging_gate"))
 
 
 def raw_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -309,9 +309,11 @@ def file_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- increments and the dataset
 
 def increment_routing(spark: SparkSession, sf_dir: str) -> DataFrame:
-    t = Tables(spark, sf_dir)
-    state = tx.fit_transactions(tx.order_lines(t).persist())
-    return inc.increment_routing(t.increment_rows, state)
+    """Route the inbox with the state of the initial build; rejected rows go to the quarantine."""
+    state = tx.TransactionState.load(spark, ensure_initial_dataset(spark, sf_dir).zone("state", "transactions"))
+    routed, rejected = inc.route_increment(Tables(spark, sf_dir).increment_rows, state)
+    lake_io.parquet_sink(rejected, Lake(work_dir(spark, "increment_routing")).zone("quarantine"))
+    return routed.select(*inc.ROUTED_COLUMNS)
 
 
 def load_increments(spark: SparkSession, sf_dir: str, lake: Lake) -> DataFrame:
@@ -478,10 +480,11 @@ def smote(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sm.smote(scaled, ts.spec.kept)
 
 
-def _run(spark: SparkSession, sf_dir: str, model_name: str, params: dict | None = None) -> DataFrame:
-    ts = _training_set(spark, sf_dir)
-    return ex.train_and_evaluate(spark, ts, model_name, model_name, dict(params or md.PRESETS[model_name]),
-                                 work_dir(spark, "runs"))
+def _run(spark: SparkSession, sf_dir: str, model_name: str, params: dict | None = None, run_name: str | None = None) -> DataFrame:
+    """Train a preset and record the run in the runs table of this input."""
+    runs_root = ensure_initial_dataset(spark, sf_dir).zone("runs")
+    return ex.train_and_evaluate(spark, _training_set(spark, sf_dir), run_name or model_name, model_name,
+                                 dict(params or md.PRESETS[model_name]), runs_root)
 
 
 def saved_run(spark: SparkSession, sf_dir: str, model_name: str, retrain: bool = False) -> tuple[PipelineModel, list[str]]:
@@ -530,14 +533,13 @@ def smote_forest_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def train_and_evaluate(spark: SparkSession, sf_dir: str, model_name: str = "logistic",
-                       params: dict | None = None) -> DataFrame:
-    return _run(spark, sf_dir, model_name, params)
+                       params: dict | None = None, run_name: str = "logistic-trial") -> DataFrame:
+    return _run(spark, sf_dir, model_name, params, run_name)
 
 
 def _grid_root(spark: SparkSession, sf_dir: str) -> str:
-    """A stable runs folder per input folder: the grid resumes and is shared by reports."""
-    import hashlib
-    return f"{checkpoint_root(spark)}/orderlens/grid-{hashlib.md5(sf_dir.encode()).hexdigest()[:12]}"
+    """The grid's runs in the lake of this input: a stopped grid resumes, changed data starts anew."""
+    return ensure_initial_dataset(spark, sf_dir).zone("grid")
 
 
 def experiment_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -545,7 +547,12 @@ def experiment_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def leaderboard(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return ex.leaderboard(experiment_grid(spark, sf_dir))
+    """Rank the recorded runs; without any, the two logistic presets are trained first."""
+    runs_root = ensure_initial_dataset(spark, sf_dir).zone("runs")
+    if not ex.recorded_runs(spark, runs_root):
+        for name in ("logistic", "selected_logistic"):
+            saved_run(spark, sf_dir, name)
+    return ex.leaderboard(ex.read_runs(spark, runs_root))
 
 
 def validation_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -579,12 +586,9 @@ def model_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def batch_score(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Score every batch of the dataset (initial and increments) with the saved logistic
-    model."""
-    lake = fresh_lake_with_initial(spark, sf_dir, "batch_score")
-    load_increments(spark, sf_dir, lake)
+    """Score the labelled dataset, read in place, with the saved logistic model."""
     model, _ = saved_run(spark, sf_dir, "logistic")
-    scored = md.score(model, lake_io.dataset_scan(spark, lake.dataset), ["order_id", "review_id"])
+    scored = md.score(model, dataset_rows(spark, sf_dir), ["order_id", "review_id"])
     return scored.select("order_id", "review_id", F.col("score").cast("float").alias("probability"),
                          F.col("prediction").cast("int").alias("prediction"))
 
@@ -602,20 +606,6 @@ def daily_feature_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     return daily.daily_feature_build(spark, sf_dir, lake, Tables(spark, sf_dir).increment_rows)
 
 
-def exported_model_score(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Export the fitted logistic model as an ONNX graph, then score every labelled row's
-    scaled features with that supplied graph on the executors."""
-    ts = _training_set(spark, sf_dir)
-    model, names = saved_run(spark, sf_dir, "logistic")
-    values = dict(md.coefficients(model, names))
-    graph = onnx_graph.linear_classifier_graph([values[n] for n in names], values["(intercept)"])
-    path = f"{work_dir(spark, 'exported_model')}/model.onnx"
-    lake_io.write_bytes(spark, path, graph)
-    scaled = pp.scaled_rows(ts.prepared, ts.spec, names)
-    rows = scaled.select("order_id", "review_id", F.array(*[F.col(pp._q(n)) for n in names]).alias("features"))
-    return onnx_graph.score_with_graph(rows, lake_io.read_bytes(spark, path), keep=["order_id", "review_id"])
-
-
 def seller_scorecard(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rp.seller_scorecard(Tables(spark, sf_dir))
 
@@ -626,3 +616,15 @@ def category_satisfaction(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def state_delivery_performance(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rp.state_delivery_performance(Tables(spark, sf_dir))
+
+
+def monthly_category_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return commerce.monthly_category_sales(Tables(spark, sf_dir))
+
+
+def buyer_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return commerce.buyer_retention(Tables(spark, sf_dir))
+
+
+def delivery_stages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return commerce.delivery_stages(Tables(spark, sf_dir))

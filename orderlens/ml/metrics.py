@@ -73,10 +73,10 @@ def roc_auc(scored: DataFrame, label: str = "label", score: str = "score", bucke
     cum = _descending_cumulative(_score_counts(scored, label, score, buckets, by), by)
     # negatives strictly below a score = all negatives - negatives at or above it
     agg = cum.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
-                  F.sum(F.col("pos") * (F.col("cum_neg") - F.col("neg"))).alias("above"),
-                  F.sum(F.col("pos") * F.col("neg")).alias("ties"))
-    n_below = F.col("P") * F.col("N") - F.col("above") - F.col("ties")
-    auc = (n_below.cast("double") + 0.5 * F.col("ties")) / (F.col("P") * F.col("N")).cast("double")
+                  F.sum(F.col("pos").cast("double") * (F.col("cum_neg") - F.col("neg"))).alias("above"),
+                  F.sum(F.col("pos").cast("double") * F.col("neg")).alias("ties"))
+    n_below = F.col("P").cast("double") * F.col("N") - F.col("above") - F.col("ties")
+    auc = (n_below.cast("double") + 0.5 * F.col("ties")) / (F.col("P").cast("double") * F.col("N"))
     return agg.select(*by, F.when((F.col("P") > 0) & (F.col("N") > 0), auc).alias("auc"))
 
 

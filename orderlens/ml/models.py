@@ -21,12 +21,6 @@ from orderlens.ml.prepare import FeatureSpec
 
 SEED = 42
 MAX_DEPTH = 30
-# L-BFGS runs one light Spark job per iteration over the cached training rows; sizing its
-# input by row count keeps per-task work meaningful on small inputs and still spreads large
-# inputs over the cluster.  Tree learners do heavy work per pass and keep the input's
-# partitioning, which lets every core build statistics.
-ROWS_PER_PARTITION = 250_000
-SIZED_MODELS = ("logistic", "selected_logistic")
 # Tree learners: cache each row's node id between levels and let one pass split more nodes;
 # neither changes the fitted trees.
 TREE_PASS_MEMORY_MB = 512
@@ -40,8 +34,8 @@ PRESETS: dict[str, dict] = {
                       "colsample": 0.8},
     "deep_boosted_trees": {"n_estimators": 200, "max_depth": 10, "learning_rate": 0.1, "subsample": 0.8,
                            "colsample": 0.8},
-    "balanced_forest": {"n_estimators": 150, "max_depth": 15},
-    "smote_forest": {"n_estimators": 150, "max_depth": 15},
+    "balanced_forest": {"n_estimators": 100, "max_depth": 15},
+    "smote_forest": {"n_estimators": 100, "max_depth": 15},
 }
 
 
@@ -81,7 +75,9 @@ def classifier(model_name: str, params: dict, n_train: int, weighted: bool):
             kw["weightCol"] = "weight"
         return LogisticRegression(**kw)
     depth = params.get("max_depth", 5)
-    depth = MAX_DEPTH if depth in (None, -1) else min(int(depth), MAX_DEPTH)
+    depth = MAX_DEPTH if depth in (None, -1) else int(depth)
+    if depth > MAX_DEPTH:
+        raise ValueError(f"max_depth {depth} is over MLlib's limit of {MAX_DEPTH}")
     if model_name in ("random_forest", "balanced_forest", "smote_forest"):
         kw = dict(featuresCol="features_vec", labelCol="label", numTrees=int(params["n_estimators"]), maxDepth=depth,
                   minInstancesPerNode=int(params.get("min_samples_leaf", 1)), featureSubsetStrategy="sqrt", seed=SEED,
@@ -98,20 +94,12 @@ def classifier(model_name: str, params: dict, n_train: int, weighted: bool):
     raise ValueError(f"unknown model {model_name}")
 
 
-def sized(rows: DataFrame, n_rows: int) -> DataFrame:
-    """``rows`` on about one partition per ``ROWS_PER_PARTITION`` rows (coalesced when that is
-    fewer than it has, so no shuffle)."""
-    want = max(1, -(-n_rows // ROWS_PER_PARTITION))
-    have = rows.rdd.getNumPartitions()
-    return rows.coalesce(want) if want < have else rows.repartition(want) if want > have else rows
-
-
 def fit_pipeline(train_rows: DataFrame, spec: FeatureSpec, names: list[str], model_name: str, params: dict,
                  weighted: bool) -> PipelineModel:
     """Fit preprocessing + classifier on raw train rows (with label and, if weighted, weight)."""
     n_train = train_rows.count()
     est = classifier(model_name, params, n_train, weighted)
-    data = (sized(train_rows, n_train) if model_name in SIZED_MODELS else train_rows).persist()
+    data = train_rows.persist()
     try:
         return Pipeline(stages=[*preprocessing(spec, names), est]).fit(data)
     finally:

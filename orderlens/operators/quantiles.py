@@ -1,12 +1,11 @@
 """Exact and approximate quantiles that stay distributed at any group size.
 
-Spark's ``median``/``percentile`` aggregates keep every distinct value of a group in one
-task's memory; for a global median over billions of rows that task is the whole table.
-``exact_quantiles`` instead selects order statistics by narrowing: each pass is one
-distributed aggregation (partial counts per value bucket, combined map-side), and the
-driver only ever sees bucket counts.  Once the candidate range of a target rank holds at
-most ``collect_limit`` values, those few values are gathered and the rank is read off
-exactly.  Groups (``by``) are expected to be few, e.g. classes or report categories.
+Spark's ``median``/``percentile`` aggregates keep every distinct value of a group in one task's
+memory.  ``exact_quantiles`` narrows instead: a sketch brackets each wanted rank, and exact counts
+around the bracket tell whether the rank is one of its ends, inside it or beside it.  The range left
+holds a tiny share of the values, and the search ends when it is a single value.  Every pass is one
+wide aggregation with fixed memory; no row is multiplied and no list of values is gathered.
+Groups (``by``) are expected to be few, e.g. classes or report categories.
 """
 
 from __future__ import annotations
@@ -14,18 +13,10 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-BUCKETS = 2048
-COLLECT_LIMIT = 200_000
-MAX_PASSES = 12
-
-
-def _long(df: DataFrame, columns: list[str], by: list[str]) -> DataFrame:
-    pairs = F.array(*[F.struct(F.lit(c).alias("_c"), F.col(c).cast("double").alias("_v")) for c in columns])
-    key = F.to_json(F.struct(*[F.col(b) for b in by])) if by else F.lit("{}")
-    out = df.select(key.alias("_key"), *[F.col(b) for b in by], F.inline(pairs))
-    return out.where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+ACCURACY = 10_000
+TARGETS_AT_ONCE = 60
 
 
 def _target_ranks(n: int, q: float, interpolation: str) -> tuple[list[int], Fraction]:
@@ -42,100 +33,77 @@ def _target_ranks(n: int, q: float, interpolation: str) -> tuple[list[int], Frac
     raise ValueError(interpolation)
 
 
+def _narrowed(df: DataFrame, key: Column, targets: list[dict]) -> None:
+    """One step for every target: bracket its ranks, count around the bracket, keep the part that holds them."""
+    def inside(t: dict) -> Column:
+        v = F.col(t["column"]).cast("double")
+        return F.when((key == t["key"]) & ~F.isnan(v) & (v >= t["lo"]) & (v <= t["hi"]), v)
+
+    def share(t: dict, rank: int, side: int) -> float:
+        margin = 2 * t["count"] / ACCURACY + 1
+        return min(1.0, max(0.0, (rank - t["below"] + side * margin) / t["count"]))
+
+    found = df.agg(*[F.percentile_approx(inside(t), [share(t, t["rank"], -1), share(t, t["rank"], 1)], ACCURACY).alias(f"p{i}")
+                     for i, t in enumerate(targets)]).first()
+    parts = []
+    for i, t in enumerate(targets):
+        v, (a, b) = inside(t), found[f"p{i}"]
+        parts += [F.count(F.when(v < a, 1)), F.count(F.when(v <= a, 1)), F.count(F.when(v < b, 1)), F.count(F.when(v <= b, 1)),
+                  F.max(F.when(v < a, v)), F.min(F.when(v > a, v)), F.max(F.when(v < b, v)), F.min(F.when(v > b, v))]
+    counted = df.agg(*[p.alias(f"c{i}") for i, p in enumerate(parts)]).first()
+    for i, t in enumerate(targets):
+        (a, b), at = found[f"p{i}"], t["rank"] - t["below"]
+        under_a, upto_a, under_b, upto_b, before_a, after_a, before_b, after_b = counted[8 * i:8 * i + 8]
+        if at < under_a:
+            t.update(hi=before_a, count=under_a)
+        elif at < upto_a:
+            t.update(lo=a, hi=a)
+        elif at < under_b:
+            t.update(lo=after_a, hi=before_b, count=under_b - upto_a, below=t["below"] + upto_a)
+        elif at < upto_b:
+            t.update(lo=b, hi=b)
+        else:
+            t.update(lo=after_b, count=t["count"] - upto_b, below=t["below"] + upto_b)
+
+
 def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], by: list[str] | None = None,
-                    interpolation: str = "linear", buckets: int = BUCKETS,
-                    collect_limit: int = COLLECT_LIMIT) -> list[dict]:
+                    interpolation: str = "linear") -> list[dict]:
     """Exact quantiles of each column (NULL and NaN ignored), per group of ``by``.
 
     ``linear`` interpolates between closest ranks at position (n-1)q, so q = 0.5 is the
     median with the mean of the two middle values for even n; ``nearest`` returns the
     smallest value whose share of values at or below it is at least q.  Returns one dict
-    per (group, column, prob) with keys of ``by`` plus column, prob, n and value (None when
-    the group has no value in that column).
+    per (group, column, prob) with keys of ``by`` plus column, prob, n and value; a group
+    without a value in a column has none for it.
     """
     by = list(by or [])
-    types = dict(df.dtypes)
+    key = F.to_json(F.struct(*[F.col(b) for b in by])) if by else F.lit("{}")
 
-    def valid(c: str):
-        x = F.col(c).cast("double")
-        return F.when(~F.isnan(x), x) if types[c] in ("double", "float") else x
+    def valid(c: str) -> Column:
+        v = F.col(c).cast("double")
+        return F.when(~F.isnan(v), v)
 
-    key = F.to_json(F.struct(*[F.col(b) for b in by])) if by else F.lit("{}")
-    # first pass: one wide aggregation (count, min, max per column) over the input itself
-    wide = df.groupBy(key.alias("_key"), *[F.col(b) for b in by]).agg(
+    groups = df.groupBy(key.alias("_key"), *[F.col(b) for b in by]).agg(
         *[e for i, c in enumerate(columns) for e in (F.count(valid(c)).alias(f"n{i}"), F.min(valid(c)).alias(f"lo{i}"),
                                                      F.max(valid(c)).alias(f"hi{i}"))]).collect()
-    stats = [{"_key": w["_key"], **{b: w[b] for b in by}, "_c": c, "n": w[f"n{i}"], "lo": w[f"lo{i}"],
-              "hi": w[f"hi{i}"]} for w in wide for i, c in enumerate(columns) if w[f"n{i}"]]
-    long = _long(df, columns, by)
-    # every (key, column, rank) to resolve; ranges are shared by targets with equal bounds
-    groups: dict[str, dict] = {}
     targets: dict[tuple[str, str, int], dict] = {}
-    for r in stats:
-        groups.setdefault(r["_key"], {b: r[b] for b in by})
-        for q in probs:
-            ranks, _ = _target_ranks(r["n"], q, interpolation)
-            for rk in ranks:
-                targets.setdefault((r["_key"], r["_c"], rk), {
-                    "lo": r["lo"], "hi": r["hi"], "below": 0, "cnt": r["n"], "value": None})
-    spark = df.sparkSession
-    for _ in range(MAX_PASSES):
-        open_t = {k: t for k, t in targets.items() if t["value"] is None}
-        for t in open_t.values():
-            if t["lo"] == t["hi"]:
-                t["value"] = t["lo"]
-        open_t = {k: t for k, t in open_t.items() if t["value"] is None}
-        if not open_t:
-            break
-        ranges: dict[tuple, int] = {}
-        wants: dict[int, set] = {}
-        for (key, col, rk), t in open_t.items():
-            rid = ranges.setdefault((key, col, t["lo"], t["hi"], t["cnt"] <= collect_limit), len(ranges))
-            t["rid"] = rid
-            wants.setdefault(rid, set()).add(rk - t["below"])
-        rng = spark.createDataFrame(
-            [(k, c, lo, hi, bool(coll), rid, sorted(wants[rid]))
-             for (k, c, lo, hi, coll), rid in ranges.items()],
-            "_key string, _c string, _lo double, _hi double, _collect boolean, _rid int, _want array<int>")
-        # the range table has one row per open target range: small and bounded by
-        # groups x columns x ranks, so it is broadcast
-        joined = long.join(F.broadcast(rng), ["_key", "_c"]).where(
-            (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-        half_span = F.col("_hi") / 2 - F.col("_lo") / 2
-        bucket = F.when(F.col("_collect"), F.lit(-1)).otherwise(
-            F.least(F.lit(buckets - 1),
-                    F.floor((F.col("_v") / 2 - F.col("_lo") / 2) / half_span * buckets)).cast("int"))
-        # a range small enough to gather is sorted inside its task and only the wanted
-        # order statistics leave the executor
-        hist = (joined.groupBy("_rid", bucket.alias("_b"))
-                .agg(F.count("*").alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi"),
-                     F.first("_want").alias("want"),
-                     F.array_sort(F.collect_list(F.when(F.col("_collect"), F.col("_v")))).alias("vals"))
-                .select("_rid", "_b", "n", "lo", "hi", "want",
-                        F.transform("want", lambda i: F.try_element_at("vals", i + 1)).alias("picked"))
-                .collect())
-        by_rid: dict[int, list] = {}
-        for h in hist:
-            by_rid.setdefault(h["_rid"], []).append(h)
-        for (key, col, rk), t in open_t.items():
-            rows = sorted(by_rid.get(t["rid"], []), key=lambda h: h["_b"])
-            want = rk - t["below"]
-            if rows and rows[0]["_b"] == -1:
-                t["value"] = dict(zip(rows[0]["want"], rows[0]["picked"]))[want]
-                continue
-            seen = 0
-            for h in rows:
-                if seen + h["n"] > want:
-                    t.update(lo=h["lo"], hi=h["hi"], below=t["below"] + seen, cnt=h["n"])
-                    break
-                seen += h["n"]
+    wanted = []
+    for g in groups:
+        for i, c in enumerate(columns):
+            n = g[f"n{i}"]
+            for q in probs if n else []:
+                ranks, part = _target_ranks(n, q, interpolation)
+                wanted.append(({**{b: g[b] for b in by}, "column": c, "prob": q, "n": n}, [(g["_key"], c, r) for r in ranks], float(part)))
+                for r in ranks:
+                    targets.setdefault((g["_key"], c, r), {"key": g["_key"], "column": c, "rank": r, "below": 0, "count": n,
+                                                           "lo": g[f"lo{i}"], "hi": g[f"hi{i}"]})
+    while unsettled := [t for t in targets.values() if t["lo"] != t["hi"]]:
+        for start in range(0, len(unsettled), TARGETS_AT_ONCE):
+            _narrowed(df, key, unsettled[start:start + TARGETS_AT_ONCE])
     out = []
-    for r in stats:
-        for q in probs:
-            ranks, frac = _target_ranks(r["n"], q, interpolation)
-            vals = [targets[(r["_key"], r["_c"], rk)]["value"] for rk in ranks]
-            value = vals[0] if len(vals) == 1 else vals[0] + (vals[1] - vals[0]) * float(frac)
-            out.append({**groups[r["_key"]], "column": r["_c"], "prob": q, "n": r["n"], "value": value})
+    for row, places, part in wanted:
+        low, high = targets[places[0]]["lo"], targets[places[-1]]["lo"]
+        out.append({**row, "value": low + (high - low) * part})
     return out
 
 

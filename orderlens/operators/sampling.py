@@ -35,7 +35,7 @@ def sample_rekey(df: DataFrame, date_yyyymmdd: str, n: int = 400, seed: int = 42
     picked = df.withColumn("_o", F.struct(*[o.alias(f"k{i}") for i, o in enumerate(order)])).orderBy("_o").limit(n)
     # the numbering window sees at most n rows
     numbered = picked.withColumn("_rank", F.row_number().over(Window.orderBy("_o")) - 1)
-    new_id = F.concat(F.lit(f"inc-{date_yyyymmdd}-"), F.lpad(F.col("_rank").cast("string"), 6, "0"))
+    new_id = F.concat(F.lit(f"inc-{date_yyyymmdd}-"), F.format_string("%06d", F.col("_rank")))
     return numbered.withColumn("order_id", new_id).select(*df.columns)
 
 

@@ -10,7 +10,7 @@ from orderlens.operators.quality import enforce, validate_table
 from orderlens.operators.quantiles import median_map
 from orderlens.plans.reviews import REVIEW_FEATURE_COLUMNS
 from orderlens.plans.transactions import CALENDAR_COLUMNS, DAY_COLUMNS, PRICE_BIN_COLUMNS, PRODUCT_ATTRIBUTES
-from orderlens.sources.lake import Lake, partition_append
+from orderlens.sources.lake import Lake, parquet_sink, partition_append, path_exists
 
 FIRST_LINE_COLUMNS = (DAY_COLUMNS + ["is_late_delivery"] + CALENDAR_COLUMNS
                       + ["total_payment_value", "max_installments"])
@@ -73,15 +73,19 @@ def final_dataset(tx: DataFrame, reviews: DataFrame, lake: Lake) -> tuple[DataFr
     joined.unpersist()
     balance = {r["is_satisfied"]: r["count"] for r in written.groupBy("is_satisfied").count().collect()}
     report = {"rows": sum(balance.values()), "class_balance": balance, "distance_median": med}
+    parquet_sink(spark.createDataFrame([(k, n, n / report["rows"]) for k, n in balance.items()], "is_satisfied int, rows bigint, share double"),
+                 lake.zone("quality", "final_dataset"))
     return written, report
 
 
-def write_key_index(spark, lake: Lake) -> DataFrame:
-    """Rewrite the key index as the distinct order_id of every batch of the dataset (a
-    column-pruned scan of the dataset), so the index can never drift from the data."""
-    keys = spark.read.parquet(lake.dataset).select("order_id").distinct()
-    keys.write.mode("overwrite").parquet(lake.index)
-    return spark.read.parquet(lake.index)
+def write_key_index(spark, lake: Lake, batch_id: str = INITIAL_BATCH) -> None:
+    """Index the order ids of one batch that no other batch has.  Each batch has its own part of
+    the index, so older parts are left as they are and a replay rewrites the same one."""
+    keys = spark.read.parquet(f"{lake.dataset}/batch_id={batch_id}").select("order_id").distinct()
+    if path_exists(spark, lake.index):
+        others = spark.read.parquet(lake.index).where(F.col("batch_id") != batch_id).select("order_id")
+        keys = keys.join(others, "order_id", "left_anti")
+    partition_append(keys, lake.index, batch_id)
 
 
 def _rollup_sql() -> str:

@@ -12,26 +12,32 @@ from orderlens.sources.lake import Lake, raw_ingest, write_with_preview
 from orderlens.sources.tables import Tables
 
 
+def build_dataset(spark: SparkSession, tables: Tables, lake: Lake) -> tuple[DataFrame, dict]:
+    """Write both staging tables and the fitted state, stop if a check on them fails, then
+    assemble the initial batch.  Returns its rows and a report."""
+    tx_feats, state = transactions.transaction_features(tables)
+    tx_written = write_with_preview(tx_feats, lake, "staging", "transactions", ["order_id", "order_item_id"])
+    state.save(spark, lake.zone("state", "transactions"))
+    rv_feats, vocab = reviews.review_features(tables)
+    rv_written = write_with_preview(rv_feats, lake, "staging", "reviews", ["order_id", "review_id"])
+    spark.createDataFrame([(t,) for t in vocab], "term string").write.mode("overwrite").parquet(lake.zone("state", "vocabulary"))
+    gate = lake.zone("quality", "staging_gate")
+    staging_gate(tx_written, rv_written).write.mode("overwrite").parquet(gate)
+    enforce(spark.read.parquet(gate), "staging gate")
+    return assemble.final_dataset(tx_written, rv_written, lake)
+
+
 def daily_feature_build(spark: SparkSession, source_root: str, lake: Lake, increments: DataFrame | None = None) -> DataFrame:
     """Run the build and return one row per step: step, status, rows."""
     steps = []
     landed = raw_ingest(spark, source_root, lake)
     steps.append(("raw_ingest", "done", sum(r["row_count"] for r in landed.collect())))
     raw = Tables(spark, lake.zone("raw"), suffix="")
-    tx_feats, state = transactions.transaction_features(raw)
-    tx_written = write_with_preview(tx_feats, lake, "staging", "transactions", ["order_id", "order_item_id"])
-    state.save(spark, lake.zone("state", "transactions"))
-    rv_feats, vocab = reviews.review_features(raw)
-    rv_written = write_with_preview(rv_feats, lake, "staging", "reviews", ["order_id", "review_id"])
-    spark.createDataFrame([(t,) for t in vocab], "term string").write.mode("overwrite").parquet(
-        lake.zone("state", "vocabulary"))
-    checks = staging_gate(tx_written, rv_written)
-    checks.write.mode("overwrite").parquet(lake.zone("quality", "staging_gate"))
-    enforce(spark.read.parquet(lake.zone("quality", "staging_gate")), "staging gate")
+    written, report = build_dataset(spark, raw, lake)
     steps.append(("staging_gate", "passed", None))
-    written, report = assemble.final_dataset(tx_written, rv_written, lake)
     steps.append(("final_dataset", "done", report["rows"]))
     if increments is not None:
+        state = transactions.TransactionState.load(spark, lake.zone("state", "transactions"))
         new = incremental.incremental_load(spark, increments, lake, state).first()["new_rows"]
         steps.append(("incremental_load", "done", new))
     return spark.createDataFrame(steps, "step string, status string, rows bigint")

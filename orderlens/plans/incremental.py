@@ -7,9 +7,9 @@ Raw increment rows arrive as inbox files (``file_name`` identifies the file).  A
    stop at any point addresses the same batch;
 3. routes the rows with the state saved by the initial build, sends rows that fail
    parsing or range checks to ``quarantine/`` with a reason;
-4. drops rows whose order_id is already in the dataset (batches other than this one);
-5. overwrites only its own ``batch_id`` partition, rewrites the key index from the
-   dataset, and only then records the files as done.
+4. drops rows whose order_id another batch has, by the key index;
+5. overwrites only its own ``batch_id`` partition of the dataset and of the key index, and
+   only then records the files as done.
 
 Each step is idempotent, so a replay appends no row twice.
 """
@@ -22,7 +22,10 @@ from orderlens.functions.dates import calendar_columns, delivery_columns, parse_
 from orderlens.operators.cleaning import cap_categories, impute_values, level_flags, price_bin_flags
 from orderlens.plans.assemble import write_key_index
 from orderlens.plans.transactions import CALENDAR_COLUMNS, DAY_COLUMNS, PRICE_BIN_COLUMNS, TransactionState
-from orderlens.sources.lake import Lake, dataset_batches, partition_append, path_exists
+from orderlens.sources.lake import Lake, partition_append, path_exists
+
+# Files moved below a done/ folder have been loaded.
+ARCHIVED = r"(^|/)done/"
 
 ROUTED_COLUMNS = (["file_name", "order_id"] + DAY_COLUMNS + ["is_late_delivery"] + CALENDAR_COLUMNS
                   + ["price", "freight_value", "freight_ratio"] + PRICE_BIN_COLUMNS + ["level_flags"])
@@ -33,7 +36,7 @@ def file_manifest(rows: DataFrame) -> DataFrame:
     is still pending (not under a 'done/' folder), ordered by file name."""
     return (rows.groupBy("file_name").agg(F.count("*").alias("rows"))
             .select("file_name", "rows", F.lit("raw").alias("kind"),
-                    (~F.col("file_name").rlike(r"(^|/)done/")).alias("pending"))
+                    (~F.col("file_name").rlike(ARCHIVED)).alias("pending"))
             .orderBy("file_name"))
 
 
@@ -91,45 +94,62 @@ def to_dataset_rows(routed: DataFrame) -> DataFrame:
 
 
 def pending_rows(spark: SparkSession, rows: DataFrame, lake: Lake) -> DataFrame:
+    """Rows of inbox files that are neither archived nor recorded as loaded."""
+    waiting = rows.where(~F.col("file_name").rlike(ARCHIVED))
     done_path = lake.zone("done")
     if not path_exists(spark, done_path):
-        return rows
-    return rows.join(spark.read.parquet(done_path).select("file_name").distinct(), "file_name", "left_anti")
+        return waiting
+    return waiting.join(spark.read.parquet(done_path).select("file_name").distinct(), "file_name", "left_anti")
 
 
-def incremental_load(spark: SparkSession, rows: DataFrame, lake: Lake, state: TransactionState) -> DataFrame:
-    """Append the new orders of the pending inbox files as one batch; returns one row
-    ``new_rows`` (0 when nothing is new, and then nothing is written)."""
-    pending = pending_rows(spark, rows, lake).persist()
+def _load(spark: SparkSession, rows: DataFrame, lake: Lake, shape) -> tuple[str | None, int]:
+    """Append the pending files' new orders as one batch: ``shape`` turns their rows into dataset rows
+    and rejected rows (or None).  Returns the batch id (None without pending files) and its rows."""
+    pending = pending_rows(spark, rows, lake)
     files = pending.select("file_name").distinct()
-    sig = files.agg(F.count("*").alias("n"), F.sum(F.xxhash64("file_name")).alias("h")).first()
+    sig = files.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("file_name")).alias("h")).first()
     if not sig["n"]:
-        return spark.createDataFrame([(0,)], "new_rows bigint")
-    batch_id = f"inc-{sig['h'] & 0xFFFFFFFFFFFFFFFF:016x}"
-    routed, quarantined = route_increment(pending, state)
-    others = [b for b in dataset_batches(spark, lake.dataset) if b != batch_id]
-    new = routed
-    if others:
-        known = spark.read.parquet(*[f"{lake.dataset}/batch_id={b}" for b in others]).select("order_id")
-        new = routed.join(known.distinct(), "order_id", "left_anti")
-    shaped = to_dataset_rows(new).persist()
-    n_new = shaped.count()
-    if n_new:
-        partition_append(shaped, lake.dataset, batch_id)
-        partition_append(quarantined, lake.zone("quarantine"), batch_id)
-        write_key_index(spark, lake)
+        return None, 0
+    batch_id = f"inc-{sig['n']}-{sig['h'] & 0xFFFFFFFFFFFFFFFF:016x}"
+    shaped, rejected = shape(pending)
+    if rejected is not None:
+        partition_append(rejected, lake.zone("quarantine"), batch_id)
+    if path_exists(spark, lake.index):
+        known = spark.read.parquet(lake.index).where(F.col("batch_id") != batch_id).select("order_id")
+        shaped = shaped.join(known, "order_id", "left_anti")
+    partition_append(shaped, lake.dataset, batch_id)
+    n_new = 0
+    if path_exists(spark, f"{lake.dataset}/batch_id={batch_id}"):
+        n_new = spark.read.parquet(f"{lake.dataset}/batch_id={batch_id}").count()
+        write_key_index(spark, lake, batch_id)
     # recording the files as done is the last step: a stop before it replays this batch
     partition_append(files, lake.zone("done"), batch_id)
-    shaped.unpersist()
-    pending.unpersist()
-    return spark.createDataFrame([(n_new,)], "new_rows bigint")
+    return batch_id, n_new
+
+
+def incremental_load(spark: SparkSession, rows: DataFrame, lake: Lake, state: TransactionState) -> DataFrame:
+    """Append the new orders of the pending inbox files as one batch; returns one row ``new_rows``.
+    Rejected rows go to the quarantine in every load, also when no order is new."""
+    def shape(pending: DataFrame) -> tuple[DataFrame, DataFrame]:
+        routed, quarantined = route_increment(pending, state)
+        return to_dataset_rows(routed), quarantined
+
+    return spark.createDataFrame([(_load(spark, rows, lake, shape)[1],)], "new_rows bigint")
+
+
+def processed_load(spark: SparkSession, rows: DataFrame, lake: Lake) -> DataFrame:
+    """Append inbox files that already have the dataset's columns (and ``file_name``): their values
+    pass through as they are.  Returns the appended rows."""
+    batch_id, n_new = _load(spark, rows, lake, lambda pending: (pending, None))
+    path = f"{lake.dataset}/batch_id={batch_id}"
+    return spark.read.parquet(path) if n_new else spark.createDataFrame([], rows.schema)
 
 
 def key_index(spark: SparkSession, lake: Lake) -> DataFrame:
     """The key index (empty when missing)."""
     if not path_exists(spark, lake.index):
         return spark.createDataFrame([], "order_id string")
-    return spark.read.parquet(lake.index)
+    return spark.read.parquet(lake.index).select("order_id")
 
 
 def _increment_sql() -> tuple[str, str]:
@@ -138,7 +158,7 @@ def _increment_sql() -> tuple[str, str]:
     routed = f"""
 SELECT order_id FROM (
   SELECT order_id, {ts_sql('order_purchase_timestamp')} AS p, {ts_sql('order_delivered_customer_date')} AS d
-  FROM increment_rows)
+  FROM increment_rows WHERE NOT regexp_matches(file_name, '(^|/)done/'))
 WHERE p IS NOT NULL AND coalesce(floor(date_diff('microsecond', p, d) / 86400000000.0) >= 0, true)"""
     known = f"SELECT DISTINCT order_id FROM ({FINAL_DATASET_SQL})"
     new = f"SELECT order_id FROM ({routed}) WHERE order_id NOT IN (SELECT order_id FROM ({known}))"

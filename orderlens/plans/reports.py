@@ -289,7 +289,10 @@ def histogram(values: DataFrame, variant: str, bins: int) -> DataFrame:
     if lo is None:
         return spark.createDataFrame([], "variant string, bin int, lower double, upper double, n bigint")
     w = (hi - lo) / bins
-    b = (F.least(F.lit(bins - 1), F.floor((F.col("v") - F.lit(lo)) / F.lit(w))) if w > 0 else F.lit(0)).cast("int")
+    # The division may round a value on an edge down, so the bin's upper edge has the last word.
+    near = F.floor((F.col("v") - F.lit(lo)) / F.lit(w)) if w > 0 else F.lit(0)
+    near = near + F.when(F.col("v") >= F.lit(lo) + (near + 1) * F.lit(w), 1).otherwise(0) if w > 0 else near
+    b = F.least(F.lit(bins - 1), near).cast("int")
     counts = values.select(b.alias("bin")).groupBy("bin").agg(F.count("*").alias("n"))
     grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     return grid.join(counts, "bin", "left").select(
@@ -396,14 +399,13 @@ WHERE rank <= 15
 """
 
 
-def impute_median_approx(lines: DataFrame, accuracy: int = 10_000) -> tuple[DataFrame, dict]:
-    """Approximate medians (rank error at most n / accuracy, fixed memory per column) for
+def impute_median_approx(lines: DataFrame, columns: list[str] | None = None, accuracy: int = 10_000) -> tuple[DataFrame, dict]:
+    """Approximate medians (rank error at most n / accuracy, fixed memory per column), by default of
     the imputed transaction columns, in one aggregation."""
-    spark = lines.sparkSession
-    row = lines.agg(*[F.percentile_approx(F.col(c).cast("double"), 0.5, accuracy).alias(c)
-                      for c in tx.IMPUTED_COLUMNS]).first()
-    fills = {c: row[c] for c in tx.IMPUTED_COLUMNS}
-    return _from_rows(spark, [(c, v) for c, v in fills.items()], "column_name string, fill_value double"), fills
+    columns = columns or tx.IMPUTED_COLUMNS
+    row = lines.agg(*[F.percentile_approx(F.col(c).cast("double"), 0.5, accuracy).alias(c) for c in columns]).first()
+    fills = {c: row[c] for c in columns}
+    return _from_rows(lines.sparkSession, list(fills.items()), "column_name string, fill_value double"), fills
 
 
 def _shop_orders_columns() -> list[tuple[str, str]]:

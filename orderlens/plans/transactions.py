@@ -83,9 +83,10 @@ def order_lines(t: Tables) -> DataFrame:
         "order_status", "customer_state", "payment_type")
 
 
-def fit_transactions(lines: DataFrame, top_k: int = TOP_STATES) -> TransactionState:
-    """Fit medians (exact), the top-k states by line count and the observed levels."""
-    medians = fit_medians(lines, IMPUTED_COLUMNS)
+def fit_transactions(lines: DataFrame, medians: dict[str, float | None] | None = None,
+                     top_k: int = TOP_STATES) -> TransactionState:
+    """Fit medians (exact, unless given), the top-k states by line count and the observed levels."""
+    medians = medians or fit_medians(lines, IMPUTED_COLUMNS)
     filled = lines.select(*[F.coalesce(F.col(c), F.lit("unknown")).alias(c) for c in LEVEL_COLUMNS])
     counts = fit_level_counts(filled, LEVEL_COLUMNS)
     top = top_values(counts["customer_state"], top_k)

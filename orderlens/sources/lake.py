@@ -131,21 +131,6 @@ def raw_ingest(spark: SparkSession, source_root: str, lake: Lake, tables: list[s
     return out
 
 
-def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
-    """Write one small binary file (e.g. an exported model) through the cluster file system."""
-    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    out = hpath.getFileSystem(spark._jsc.hadoopConfiguration()).create(hpath, True)
-    try:
-        out.write(bytearray(data))
-    finally:
-        out.close()
-
-
-def read_bytes(spark: SparkSession, path: str) -> bytes:
-    """Read one small binary file through the cluster file system."""
-    return bytes(spark.read.format("binaryFile").load(path).select("content").first()[0])
-
-
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Hash of the paths, sizes and modification times of input files (folders are listed
     recursively), so derived tables can be reused exactly while their inputs are unchanged."""
@@ -168,7 +153,8 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
 
 def copy_table(spark: SparkSession, src: str, dst: str) -> None:
     """Copy a Parquet table (or one partition folder) to another location."""
-    spark.read.parquet(src).write.mode("overwrite").parquet(dst)
+    table = spark.read.parquet(src)
+    table.write.mode("overwrite").partitionBy(*[c for c in table.columns if c == "batch_id"]).parquet(dst)
 
 
 RAW_INGEST_SQL = "\nUNION ALL ".join(f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in RAW_TABLES)

@@ -24,8 +24,10 @@ def test_impute_median_approx_within_rank_bound(spark, sf001):
     fills = {r["column_name"]: r["fill_value"] for r in jobs.impute_median_approx(spark, sf001).collect()}
     lines = transactions.order_lines(Tables(spark, sf001)).select(
         *[F.col(c).cast("double") for c in transactions.IMPUTED_COLUMNS]).toPandas()
+    derived = jobs.transaction_features(spark, sf001).select("is_late_delivery", "freight_ratio", *transactions.PRICE_BIN_COLUMNS).toPandas()
+    assert set(fills) == {*lines.columns, *derived.columns}
     for c, m in fills.items():
-        assert _rank_ok(lines[c].to_numpy(dtype=float), m, 0.001), c
+        assert _rank_ok((lines if c in lines else derived)[c].to_numpy(dtype=float), m, 0.001), c
 
 
 def test_group_medians_approx_within_rank_bound(spark, sf001):

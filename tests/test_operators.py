@@ -187,3 +187,57 @@ def test_incremental_load_resumes_after_stop_before_done(spark, scratch):
     assert incremental.incremental_load(spark, rows, second, state).first()["new_rows"] == 2
     assert dataset_scan(spark, second.dataset).count() == 3
     assert incremental.incremental_load(spark, rows, second, state).first()["new_rows"] == 0
+
+
+STATE = TransactionState(medians={"price": 10.0, "freight_value": 1.0}, top_states=["SP"],
+                         levels={"order_status": ["delivered"], "customer_state": ["SP", "other"], "payment_type": ["boleto"]})
+
+
+def _order(file, order, bought="2023-09-01 10:00:00"):
+    return (file, order, "delivered", "SP", "boleto", bought, "2023-09-03 10:00:00", "2023-09-10 00:00:00", 20.0, 2.0, 1, 100.0)
+
+
+def _lake_with_one_order(spark, root):
+    lake = Lake(root)
+    partition_append(spark.createDataFrame([("a", "r1", 1)], "order_id string, review_id string, is_satisfied int"), lake.dataset, "initial")
+    assemble.write_key_index(spark, lake)
+    return lake
+
+
+def test_inbox_of_many_files_without_the_archived_ones(spark, scratch):
+    lake = _lake_with_one_order(spark, scratch)
+    rows = _increment(spark, [_order(f"f{i}.csv", f"o{i}") for i in range(50)] + [_order("inbox/done/old.csv", "archived")])
+    assert incremental.incremental_load(spark, rows, lake, STATE).first()["new_rows"] == 50
+    keys = [r[0] for r in incremental.key_index(spark, lake).collect()]
+    assert sorted(keys) == sorted(["a", *(f"o{i}" for i in range(50))])
+
+
+def test_rejected_rows_are_kept_when_no_order_is_new(spark, scratch):
+    lake = _lake_with_one_order(spark, scratch)
+    rows = _increment(spark, [_order("bad.csv", "x", "N/A"), _order("bad.csv", "y", "")])
+    assert incremental.incremental_load(spark, rows, lake, STATE).first()["new_rows"] == 0
+    assert {r["order_id"] for r in spark.read.parquet(lake.zone("quarantine")).collect()} == {"x", "y"}
+    assert incremental.incremental_load(spark, rows, lake, STATE).first()["new_rows"] == 0
+
+
+def test_processed_files_pass_through(spark, scratch):
+    lake = _lake_with_one_order(spark, scratch)
+    rows = spark.createDataFrame([("p.parquet", "a", "r9", 0), ("p.parquet", "b", "r2", 1), ("p.parquet", "b", "r3", 0)],
+                                 "file_name string, order_id string, review_id string, is_satisfied int")
+    added = incremental.processed_load(spark, rows, lake)
+    assert sorted((r["order_id"], r["review_id"], r["is_satisfied"]) for r in added.collect()) == [("b", "r2", 1), ("b", "r3", 0)]
+    assert incremental.processed_load(spark, rows, lake).count() == 0
+
+
+def test_rekeyed_ids_keep_all_digits(spark):
+    from orderlens.operators.sampling import sample_rekey
+    rows = spark.createDataFrame([("x", "r1"), ("y", "r2")], "order_id string, review_id string")
+    assert {r["order_id"] for r in sample_rekey(rows, "20230901", 5, 1).collect()} == {"inc-20230901-000000", "inc-20230901-000001"}
+
+
+def test_histogram_puts_edge_values_into_the_upper_bin(spark):
+    from orderlens.plans.reports import histogram
+    rows = spark.range(45).select(F.col("id").cast("double").alias("v"))
+    for r in histogram(rows, "days", 40).collect():
+        inside = [v for v in range(45) if r["lower"] <= v < r["upper"] or r["bin"] == 39 and v == 44]
+        assert r["n"] == len(inside), r

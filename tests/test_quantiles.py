@@ -1,4 +1,4 @@
-"""The distributed exact quantile engine against NumPy, on the direct and narrowing paths."""
+"""The distributed exact quantile engine against NumPy, including skewed ones."""
 
 import math
 
@@ -17,17 +17,23 @@ def _frame(spark):
 def test_linear_quantiles_match_numpy(spark):
     df = _frame(spark)
     pdf = df.toPandas()
-    for limit in (100_000, 300):  # direct path, then the multi-pass narrowing path
-        for r in exact_quantiles(df, ["x", "y", "z"], [0.25, 0.5, 0.75, 0.99], by=["g"], collect_limit=limit):
-            vals = pdf[pdf.g == r["g"]][r["column"]].dropna().values
-            assert abs(np.quantile(vals, r["prob"]) - r["value"]) < 1e-9
+    for r in exact_quantiles(df, ["x", "y", "z"], [0.25, 0.5, 0.75, 0.99], by=["g"]):
+        vals = pdf[pdf.g == r["g"]][r["column"]].dropna().values
+        assert abs(np.quantile(vals, r["prob"]) - r["value"]) < 1e-9
+
+
+def test_skewed_values_with_extreme_outliers(spark):
+    x = F.when(F.col("id") % 1000 == 0, F.lit(1e300) * (F.rand(1) - 0.5)).when(F.col("id") % 3 == 0, 7.0).otherwise(F.exp(F.randn(2) * 5))
+    df = spark.range(120_000).select(x.alias("x")).cache()
+    values = df.toPandas()["x"].values
+    for r in exact_quantiles(df, ["x"], [0.001, 0.2, 0.5, 0.6667, 0.999]):
+        assert np.isclose(np.quantile(values, r["prob"]), r["value"], rtol=1e-12)
 
 
 def test_nearest_rank_quantiles(spark):
     df = _frame(spark)
     pdf = df.toPandas()
-    for r in exact_quantiles(df, ["x", "y"], [0.5, 0.95, 0.999, 1.0], by=["g"], interpolation="nearest",
-                             collect_limit=500):
+    for r in exact_quantiles(df, ["x", "y"], [0.5, 0.95, 0.999, 1.0], by=["g"], interpolation="nearest"):
         vals = np.sort(pdf[pdf.g == r["g"]][r["column"]].values)
         assert vals[max(1, math.ceil(r["prob"] * len(vals))) - 1] == r["value"]
 

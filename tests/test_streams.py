@@ -41,3 +41,14 @@ def test_log_stream_statistics_equal_batch(spark, sf001, scratch):
         batch = stat(t.request_log)
         key = lambda r: tuple(str(v) for v in r)
         assert sorted(map(key, streamed.collect())) == sorted(map(key, batch.collect()))
+
+
+def test_malformed_requests_are_named(spark):
+    """Invented messages, some of them broken on purpose."""
+    from orderlens.streaming.requests import decode_requests
+    values = ['{"id":"a","features":[[1,2]]}', '{"id":"a","features":[[1,null]]}', '{"id":"a","features":[null,[1,2]]}',
+              '{"id":"a","features":[[1,2]]} tail', "[1,2]", '{"id":7,"features":[1,2]}', '{"id":"a"', None, '{"features":[]}']
+    rows = spark.createDataFrame(list(enumerate(values)), "msg_offset long, msg_value string")
+    found = {r["msg_offset"]: (r["id"], r["reason"]) for r in decode_requests(rows, width=2).collect()}
+    assert found == {0: ("a", None), 1: ("a", "bad_width"), 2: ("a", "bad_width"), 3: ("unknown", "bad_json"), 4: ("unknown", "no_features"),
+                     5: ("7", None), 6: ("unknown", "bad_json"), 7: ("unknown", "null_value"), 8: ("unknown", "no_features")}
