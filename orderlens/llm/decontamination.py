@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.storage import fresh_name, stored
+from orderlens.llm.storage import broadcast_if_small, fresh_name, stored
 
 WINDOW = 10
 GRAM = 5
@@ -121,7 +121,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
              .join(prints.select("print").distinct(), "print").distinct())
     pairs = stored(found.join(prints, "print").select("doc_id", "text_hash", "item_id", "item_words").distinct(), "overlap-pairs")
     same = F.col("d.text_hash").eqNullSafe(F.col("p.text_hash")) & F.col("d.doc_id").eqNullSafe(F.col("p.doc_id"))
-    texts = stored(keyed.alias("d").join(pairs.select("doc_id", "text_hash").distinct().alias("p"), same, "left_semi").distinct(), "overlap-texts")
+    wanted = broadcast_if_small(stored(pairs.select("doc_id", "text_hash").distinct(), "overlap-keys"))
+    texts = stored(keyed.alias("d").join(wanted.alias("p"), same, "left_semi").dropDuplicates(["doc_id", "text_hash"]), "overlap-texts")
     places = (texts.alias("d").join(pairs.alias("p"), same)
               .select("d.doc_id", "d.text_hash", "item_id", F.least(F.size("item_words"), F.lit(WINDOW)).alias("width"),
                       _let(words(F.col("text")), lambda w: _shared(w, F.col("item_words"))).alias("places"))
@@ -147,5 +148,5 @@ def clean_documents(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id
     """The rows of ``docs``, unchanged, that share no window with the benchmark."""
     key = fresh_name(docs, "overlap")
     found = stored(find_overlaps(docs, benchmark, doc_id, text, **columns).select(F.struct("doc_id", "text_hash").alias(key)), "overlaps")
-    return docs.join(found, F.xxhash64(F.col(text)).eqNullSafe(F.col(f"{key}.text_hash"))
+    return docs.join(broadcast_if_small(found), F.xxhash64(F.col(text)).eqNullSafe(F.col(f"{key}.text_hash"))
                      & F.col(doc_id).eqNullSafe(F.col(f"{key}.doc_id")), "left_anti")

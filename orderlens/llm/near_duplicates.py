@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.batches import blocks
 from orderlens.llm.components import connected_components
-from orderlens.llm.storage import fresh_name, stored
+from orderlens.llm.storage import broadcast_if_small, fresh_name, stored
 
 SKETCH = 32
 PREFIX = 20
@@ -189,7 +189,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     sketches = stored(sets.join(classes.withColumnRenamed("first", "doc_id"), ["digest", "doc_id"], "left_semi")
                       .select("doc_id", "n", "sketch"), "class-sketches")
     lists = stored(_inverted_lists(sketches, percent), "inverted-lists")
-    texts = stored(rows.join(lists.select("doc_id").distinct(), "doc_id", "left_semi"), "candidate-texts")
+    candidates = broadcast_if_small(stored(lists.select("doc_id").distinct(), "candidates"))
+    texts = stored(rows.join(candidates, "doc_id", "left_semi"), "candidate-texts")
 
     hubs = lists.groupBy("value").agg(F.max_by("doc_id", F.struct("shared", -F.col("doc_id"))).alias("hub"))
     to_hub = stored(lists.join(hubs, "value").where("hub <> doc_id").select("hub", F.col("doc_id").alias("other")).distinct(), "hub-pairs")
@@ -218,4 +219,4 @@ def distinct_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     """The rows of ``docs``, unchanged, without all but the first document of each component."""
     gone = fresh_name(docs, "gone")
     dropped = stored(near_duplicates(docs, doc_id, text, **settings).where("not kept").select(F.col("doc_id").alias(gone)).distinct(), "dropped")
-    return docs.join(dropped, F.col(doc_id) == F.col(gone), "left_anti")
+    return docs.join(broadcast_if_small(dropped), F.col(doc_id) == F.col(gone), "left_anti")

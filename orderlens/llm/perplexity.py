@@ -21,12 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.batches import Block, blocks
-from orderlens.llm.storage import stored
+from orderlens.llm.storage import broadcast_if_small, stored
 
 CLASSES = 32
 ORDER = 4
 PRIOR = 300
-BROADCAST_ROWS = 4_000_000
 
 
 def _classes() -> np.ndarray:
@@ -107,9 +106,9 @@ def perplexity(text: Column, model: np.ndarray, average: float) -> Column:
 
 
 def _marked(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` with a trusted id; few ids travel to the texts, many meet them in a shuffle."""
+    """Rows of ``docs`` with a trusted id."""
     ids = stored(trusted_ids.select("doc_id").where("doc_id is not null").distinct(), "trusted-ids")
-    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids, "doc_id", "left_semi")
+    return docs.join(broadcast_if_small(ids), "doc_id", "left_semi")
 
 
 def score_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.99, slack: float = 1.05) -> DataFrame:

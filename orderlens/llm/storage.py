@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_ROWS = 1_000_000
 
 from orderlens.session import work_dir
 
@@ -15,6 +18,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """For stored ``keys`` (a few numbers a row) that texts are looked up by: up to ``BROADCAST_ROWS``
+    they travel to the texts, more meet them in a shuffle."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+
+
 def fresh_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores before it until no column of ``df`` has it in any letter case."""
     taken = {c.lower() for c in df.columns}
