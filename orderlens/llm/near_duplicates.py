@@ -135,11 +135,16 @@ def _linked_blocks(lists: DataFrame, texts: DataFrame, width: int, percent: int)
     sizes = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     tasks = (clusters.join(sizes, "component").select("component", F.col("node").alias("doc_id"), own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-             .select("component", "doc_id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
-    return (texts.join(tasks, "doc_id").select("component", "low", "high", "doc_id", "text")
+             .select("component", "doc_id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).distinct())
+    return (texts.join(broadcast_if_small(stored(tasks, "block-texts")), "doc_id").select("component", "low", "high", "doc_id", "text")
             .groupBy("component", "low", "high").applyInArrow(_confirm_blocks(width, percent), "a long, b long"))
 
 
+def _sizes_allow(a: Column, b: Column, percent: int) -> Column:
+    """Whether sets of these sizes can be similar enough."""
+    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+
+
 def _estimate(a: Column, b: Column) -> Column:
     """Share of the union's bottom-k sketch that both sets hold."""
     union = F.slice(F.array_sort(F.array_union(a, b)), 1, SKETCH)
@@ -147,12 +152,13 @@ def _estimate(a: Column, b: Column) -> Column:
 
 
 def _confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (a, b) among ``pairs`` (hub, other): filtered by the sketches, confirmed on full sets."""
-    side = {c: sketches.select(F.col("doc_id").alias(c), F.col("n").alias(f"{c}_n"), F.col("sketch").alias(f"{c}_sketch")) for c in ("hub", "other")}
+    """Links (a, b) among ``pairs`` (hub, hub_n, other, other_n): filtered by the sketches, confirmed on full sets."""
+    # The upper half of each hash keeps the order and is enough for an estimate.
+    upper = F.transform("sketch", lambda v: F.shiftright(v, 32).cast("int"))
+    side = {c: sketches.select(F.col("doc_id").alias(c), upper.alias(f"{c}_sketch")) for c in ("hub", "other")}
     likely = stored(
         pairs.join(side["hub"], "hub").join(side["other"], "other")
-        .where((100 * F.least("hub_n", "other_n") >= percent * F.greatest("hub_n", "other_n"))
-               & (_estimate(F.col("hub_sketch"), F.col("other_sketch")) >= LEAST_ESTIMATE))
+        .where(_estimate(F.col("hub_sketch"), F.col("other_sketch")) >= LEAST_ESTIMATE)
         .select("hub", "other", "other_n", "hub_n"), "likely-pairs")
     words = likely.agg(F.sum(F.col("other_n") + F.col("hub_n"))).first()[0] or 0
     buckets = int(max(words // BUCKET_WORDS, int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
@@ -161,12 +167,12 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, width: i
     bucket = F.pmod(F.xxhash64("hub", F.pmod(F.xxhash64("other"), F.col("parts"))), F.lit(buckets)).cast("int")
     placed = likely.join(parts, "hub").select(bucket.alias("bucket"), "hub", "other")
     needed = placed.select("bucket", "hub", F.explode(F.array("hub", "other")).alias("doc_id")).distinct()
-    return (texts.join(needed, "doc_id").select("bucket", "hub", "doc_id", "text")
+    return (texts.join(broadcast_if_small(stored(needed, "pair-texts")), "doc_id").select("bucket", "hub", "doc_id", "text")
             .groupBy("bucket").applyInArrow(_confirm(width, percent), "a long, b long"))
 
 
 def _inverted_lists(sketches: DataFrame, percent: int) -> DataFrame:
-    """(value, doc_id, shared): each document under its rarest retained hashes, those of one document left
+    """(value, doc_id, n, shared): each document under its rarest retained hashes, those of one document left
     out.  ``shared`` adds up how many documents hold each of its hashes: high for the original of many copies."""
     postings = sketches.select("doc_id", "n", F.explode("sketch").alias("value"))
     common = postings.groupBy("value").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
@@ -177,7 +183,7 @@ def _inverted_lists(sketches: DataFrame, percent: int) -> DataFrame:
     return (postings.join(common, "value")
             .withColumn("rank", F.row_number().over(mine.orderBy("held", "value")) + retained - F.count(F.lit(1)).over(mine))
             .withColumn("shared", F.sum("held").over(mine))
-            .where(F.col("rank") <= prefix).select("value", "doc_id", "shared"))
+            .where(F.col("rank") <= prefix).select("value", "doc_id", "n", "shared"))
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
@@ -189,22 +195,23 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     sketches = stored(sets.join(classes.withColumnRenamed("first", "doc_id"), ["digest", "doc_id"], "left_semi")
                       .select("doc_id", "n", "sketch"), "class-sketches")
     lists = stored(_inverted_lists(sketches, percent), "inverted-lists")
-    candidates = broadcast_if_small(stored(lists.select("doc_id").distinct(), "candidates"))
-    texts = stored(rows.join(candidates, "doc_id", "left_semi"), "candidate-texts")
 
-    hubs = lists.groupBy("value").agg(F.max_by("doc_id", F.struct("shared", -F.col("doc_id"))).alias("hub"))
-    to_hub = stored(lists.join(hubs, "value").where("hub <> doc_id").select("hub", F.col("doc_id").alias("other")).distinct(), "hub-pairs")
-    links = stored(_confirmed(to_hub, sketches, texts, width, percent), "hub-links")
+    central = F.max_by(F.struct("doc_id", "n"), F.struct("shared", -F.col("doc_id")))
+    hubs = lists.groupBy("value").agg(central.alias("central")).select("value", F.col("central.doc_id").alias("hub"), F.col("central.n").alias("hub_n"))
+    to_hub = stored(lists.join(hubs, "value").where((F.col("hub") != F.col("doc_id")) & _sizes_allow(F.col("hub_n"), F.col("n"), percent))
+                    .select("hub", "hub_n", F.col("doc_id").alias("other"), F.col("n").alias("other_n")).distinct(), "hub-pairs")
+    links = stored(_confirmed(to_hub, sketches, rows, width, percent), "hub-links")
     labels = connected_components(links).withColumnRenamed("node", "doc_id")
 
-    labelled = stored(lists.join(labels, "doc_id", "left").select("value", "doc_id", F.coalesce("component", "doc_id").alias("component")), "labelled-lists")
+    labelled = stored(lists.join(labels, "doc_id", "left").select("value", "doc_id", "n", F.coalesce("component", "doc_id").alias("component")), "labelled-lists")
     mixed = labelled.groupBy("value").agg(F.count(F.lit(1)).alias("held"), F.min("component").alias("low"), F.max("component").alias("high"))
     open_lists = stored(labelled.join(mixed.where("low <> high").select("value", "held"), "value"), "open-lists")
     short = open_lists.where(F.col("held") <= PAIRED_LIST)
-    rest = (short.select("value", F.col("doc_id").alias("hub"), F.col("component").alias("own")).join(short, "value")
-            .where("own <> component and hub < doc_id").select("hub", F.col("doc_id").alias("other")).distinct())
-    late = stored(_confirmed(rest, sketches, texts, width, percent)
-                  .union(_linked_blocks(open_lists.where(F.col("held") > PAIRED_LIST), texts, width, percent)), "late-links")
+    rest = (short.select("value", F.col("doc_id").alias("hub"), F.col("n").alias("hub_n"), F.col("component").alias("own")).join(short, "value")
+            .where(F.expr("own <> component and hub < doc_id") & _sizes_allow(F.col("hub_n"), F.col("n"), percent))
+            .select("hub", "hub_n", F.col("doc_id").alias("other"), F.col("n").alias("other_n")).distinct())
+    late = stored(_confirmed(rest, sketches, rows, width, percent)
+                  .union(_linked_blocks(open_lists.where(F.col("held") > PAIRED_LIST), rows, width, percent)), "late-links")
     if not late.isEmpty():
         labels = connected_components(links.union(late)).withColumnRenamed("node", "doc_id")
 
