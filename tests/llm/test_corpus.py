@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -189,16 +190,56 @@ def test_toxic_words_are_learnt(spark, rows):
     assert all((r["s"] >= toxicity.CUT) == bool(r["toxic"]) for r in test.select("toxic", toxicity.toxicity(F.col("text"), model).alias("s")).collect())
 
 
+def _pair_chances(texts):
+    """Interpolated modified Kneser-Ney in plain Python: P(word | before), None for an unknown word."""
+    def cuts(counts):
+        n = [max(sum(c == k for c in counts), 1) for k in (1, 2, 3, 4)]
+        y = n[0] / (n[0] + 2 * n[1])
+        return [0, *(min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.05), k - 0.05) for k in (1, 2, 3))]
+
+    pairs = Counter(p for t in texts for p in zip(["<", *t.split()], [*t.split(), ">"]))
+    held = Counter(b for _, b in pairs)
+    cut, cut_word = cuts(pairs.values()), cuts(held.values())
+    spare = sum(cut_word[min(n, 3)] for n in held.values()) / len(pairs) / (len(held) + 1)
+
+    def chance(a, b):
+        lower = spare + ((held[b] - cut_word[min(held[b], 3)]) / len(pairs) if b in held else 0)
+        after = [n for (x, _), n in pairs.items() if x == a]
+        left = sum(cut[min(n, 3)] for n in after)
+        return (pairs[a, b] - cut[min(pairs[a, b], 3)] + left * lower) / sum(after) if after else lower
+
+    return chance, [*held, None]
+
+
 def test_perplexity_model_is_a_distribution_and_rejects_noise(spark, rows):
     pick = random.Random(2)
     frame = [(i, rows[i][1], "en") for i in range(60)] + [(i, "".join(pick.choices("#$%QXZ9", k=600)), "en") for i in range(60, 65)]
     docs = spark.createDataFrame(frame, "doc_id long, text string, lang string")
-    model, _ = perplexity.fit_model(docs)
-    assert abs(np.exp(model.astype(float)).reshape(-1, perplexity.CLASSES).sum(1) - 1).max() < 1e-4
+    texts = [t for _, t, _ in frame[:50]]
+    chance, vocabulary = _pair_chances(texts)
+    assert all(abs(sum(chance(a, b) for b in vocabulary) - 1) < 1e-9 for a in ("<", *texts[0].split()[:5], "never"))
+    asked = [*texts[:3], *(t for _, t, _ in frame[50:55]), "never seen " + texts[4]]
+    model = perplexity.fit_model(docs.where("doc_id < 50"))
+    found = {r["row"]: r["perplexity"] for r in perplexity.perplexities(spark.createDataFrame(list(enumerate(asked)), "row long, text string"), *model).collect()}
+    for i, text in enumerate(asked):
+        w = text.split()
+        assert found[i] == pytest.approx(np.exp(-np.mean([np.log(chance(a, b)) for a, b in zip(["<", *w], [*w, ">"])])), rel=1e-4)
     kept = {r["doc_id"] for r in perplexity.score_quality(docs, docs.where("doc_id < 50").select("doc_id")).where("kept").collect()}
     assert kept.isdisjoint(range(60, 65)) and len(kept & set(range(50))) >= 49
 
 
+def test_known_words_in_senseless_order_are_rejected(spark, monkeypatch):
+    """Made-up sentences, in Latin and Cyrillic letters; the last ten texts have the same words, shuffled."""
+    monkeypatch.setattr(perplexity, "FREQUENT", 20)
+    pick = random.Random(4)
+    sentences = [" ".join("".join(pick.choices(letters, k=5)) for _ in range(8)) for letters in ("aeionrst", "абвгдеик") for _ in range(20)]
+    texts = [" ".join(pick.choices(sentences, k=12)) for _ in range(100)]
+    texts += [" ".join(pick.sample(t.split(), 96)) for t in texts[:10]]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = {r["doc_id"] for r in perplexity.score_quality(docs, docs.where("doc_id < 90").select("doc_id")).where("kept").collect()}
+    assert kept.isdisjoint(range(100, 110)) and len(kept) >= 98
+
+
 def test_empty_tables(spark, empty):
     items = spark.createDataFrame([], "item_id long, text string")
     assert substrings.remove_repeats(empty).count() == 0
