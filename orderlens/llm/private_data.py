@@ -3,12 +3,15 @@
 Fixed formats with their checks (number ranges, check digits, lengths) are always reported.  Beyond
 them, loose patterns propose overlapping candidates of every kind: local phone numbers, spelled-out
 addresses, mistyped card numbers.  Boosted trees score each candidate by its format and context.
-They are trained on the candidates that the fixed formats confirm against those they don't, and
-for each kind the threshold is calibrated so that at least ``precision`` of the candidates above it
-are confirmed.  Of overlapping candidates the best stays.
+Every confirmed span is rewritten into a loose form where it stands: no plus, spelled-out signs, a
+wrong digit.  The trees learn these against the other numbers and words of the texts, and against
+dates and long numbers put in the place of confirmed spans.  For each kind the threshold is
+calibrated so that at least ``precision`` of these examples above it are rewritten spans.  Candidates
+that their context names, or that spell out an at sign, may be personal data that nothing confirms;
+they are no examples of other text.  Of overlapping candidates the best stays.
 
 Only built-in functions and MLlib are used.  Null text: an empty one.  The trees are fitted on at
-most ``max_candidates`` candidates, chosen by a hash; without both classes nothing is added.
+most ``max_candidates`` examples, chosen by a hash; without both classes nothing is added.
 """
 
 from __future__ import annotations
@@ -112,22 +115,59 @@ def _described(found: DataFrame) -> DataFrame:
     return (found.select("doc_id", "text_hash", "base", F.explode("loose").alias("candidate"))
             .select("doc_id", "text_hash", F.struct("candidate.start", "candidate.kind_at", "candidate.end").alias("span"),
                     F.exists("base", lambda b: _overlap(b, c)).alias("taken"),
+                    F.regexp_like(c["value"], F.lit(r"[(\[]at[)\]]")).alias("spelled"),
                     F.exists("base", lambda b: _overlap(b, c) & (b["kind_at"] == c["kind_at"])).cast("double").alias("confirmed"),
                     *(v.cast("double").alias(n) for n, v in zip(FEATURES, values, strict=True))))
 
 
-def _chosen(described: DataFrame, precision: float, max_candidates: int) -> DataFrame | None:
+def _shown(text: Column, spans: Column) -> Column:
+    """The text of each span, and what stands before and after it."""
+    return F.transform(spans, lambda s: F.struct(
+        s["kind_at"].alias("kind_at"), F.substring(text, s["start"] + 1, s["end"] - s["start"]).alias("value"),
+        F.substring(text, F.greatest(s["start"] - CONTEXT + 1, F.lit(1)), F.least(s["start"], F.lit(CONTEXT))).alias("before"),
+        F.substring(text, s["end"] + 1, F.lit(CONTEXT)).alias("after")))
+
+
+def _rewritten(found: DataFrame) -> DataFrame:
+    """Candidates where a loose form of a confirmed span, or a date or long number, takes its place."""
+    value, kind, chance = F.col("shown.value"), F.col("shown.kind_at"), F.xxhash64("doc_id", "shown")
+    loose = (F.when(kind == 0, F.regexp_replace(F.regexp_replace(value, r"\.(?=[^@]*$)", " (dot) "), "@", " (at) "))
+             .when(kind == 1, F.translate(value, ".", "-"))
+             .when(kind == 2, F.concat(F.expr("left(shown.value, length(shown.value) - 1)"), F.translate(F.right(value, F.lit(1)), "0123456789", "1234567890")))
+             .otherwise(F.substring(value, 2, 1000)))
+    date = F.date_add(F.lit("2000-01-01").cast("date"), F.pmod(chance, F.lit(9000)).cast("int")).cast("string")
+    other = F.when(chance % 2 == 0, date).otherwise(F.rpad(F.translate(chance.cast("string"), "-", ""), 24, "7"))
+    placed = (found.select("doc_id", "text_hash", F.explode("shown").alias("shown"))
+              .select("doc_id", "text_hash", "shown", F.explode(F.array(F.struct(F.lit(True).alias("right"), loose.alias("value")),
+                                                                       F.struct(F.lit(False).alias("right"), other.alias("value")))).alias("new")))
+    start = F.length("shown.before")
+    span = F.struct(start.alias("start"), F.col("shown.kind_at").alias("kind_at"), (start + F.length("new.value")).alias("end"))
+    text = F.concat("shown.before", "new.value", "shown.after")
+    return _described(placed.select("doc_id", "text_hash", F.filter(F.array(span), lambda s: F.col("new.right")).alias("base"),
+                                    F.filter(_candidates(text), lambda c: _overlap(c, span)).alias("loose")))
+
+
+def _chosen(found: DataFrame, precision: float, max_candidates: int) -> DataFrame | None:
     """Candidates outside the fixed formats that score above their kind's threshold."""
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    sample = stored(described.orderBy(F.xxhash64("doc_id", "span")).limit(max_candidates).coalesce(1), "pii-sample")
+    described, rewritten = _described(found), stored(_rewritten(found), "pii-rewritten")
+    other = ~F.col("taken") & (F.col("labelled") == 0) & ~F.col("spelled")
+    examples = rewritten.union(described.where(other))
+    order = F.xxhash64("doc_id", "span")
+    right, wrong = (examples.where(F.col("confirmed") == label).orderBy(order).limit(max_candidates // 2) for label in (1, 0))
+    sample = stored(right.union(wrong).coalesce(1), "pii-sample")
     if sample.select("confirmed").distinct().count() < 2:
         return None
     trees = GBTClassifier(featuresCol="features", labelCol="confirmed", maxIter=10, maxDepth=4, seed=5).fit(assembler.transform(sample))
-    scored = stored(trees.transform(assembler.transform(described))
-                    .select("doc_id", "text_hash", "span", "taken", "confirmed", "kind_at", vector_to_array("probability")[1].alias("score")), "pii-scores")
-    # Precision at and above each hundredth of the score, from counts of all candidates.
+
+    def score(rows: DataFrame) -> DataFrame:
+        return trees.transform(assembler.transform(rows)).select(
+            "doc_id", "text_hash", "span", "taken", "confirmed", "kind_at", other.alias("other"), vector_to_array("probability")[1].alias("score"))
+
+    scored = stored(score(described), "pii-scores")
+    # Precision at and above each hundredth of the score, from counts of all examples.
     level = F.floor(F.col("score") * 100).alias("level")
-    counts = scored.groupBy("kind_at", level).agg(F.count(F.lit(1)).alias("n"), F.sum("confirmed").alias("right")).collect()
+    counts = score(rewritten).union(scored.where("other")).groupBy("kind_at", level).agg(F.count(F.lit(1)).alias("n"), F.sum("confirmed").alias("right")).collect()
     limits = {}
     for kind in range(len(KINDS)):
         n = right = 0.0
@@ -146,9 +186,10 @@ def find_private_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     """For each row ``doc_id``, ``base`` (spans of the fixed formats) and ``spans`` (those and the added
     ones), arrays of start, kind_at (place in ``KINDS``) and end, sorted."""
     whole = F.coalesce(F.col(text), F.lit(""))
-    found = stored(docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), fixed_formats(whole).alias("base"),
-                               _candidates(whole).alias("loose")), "pii-spans")
-    added = _chosen(_described(found), precision, max_candidates)
+    spans = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), whole.alias("whole"),
+                        fixed_formats(whole).alias("base"), _candidates(whole).alias("loose"))
+    found = stored(spans.withColumn("shown", _shown(F.col("whole"), F.col("base"))).drop("whole"), "pii-spans")
+    added = _chosen(found, precision, max_candidates)
     if added is None:
         return found.select("doc_id", "base", F.col("base").alias("spans"))
     own = added.distinct().groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("score", "span")).alias("more"))

@@ -172,6 +172,25 @@ def test_personal_data(spark):
     assert found == {1: [("email", "a.b@x-y.example.com"), ("phone", "+1 (212) 555-0100"), ("ip", "10.0.0.255"), ("card", "4111 1111 1111 1111")], 2: []}
 
 
+def test_loose_forms_of_personal_data_are_found(spark):
+    """Invented numbers and addresses; in a third of the texts they are in loose forms."""
+    pick = random.Random(6)
+    rows, loose = [], {}
+    for i in range(300):
+        phone = f"{pick.randint(1, 9)} {pick.randint(200, 999)} 555 {pick.randint(1000, 9999)}"
+        name = "".join(pick.choices("abcdefgh", k=6))
+        if i % 3:
+            rows.append((i, f"Phone: +{phone} or mail {name}@{name}.example.com today. Sold {pick.randint(10**7, 10**8)} on {pick.randint(2000, 2020)}-05-17 there"))
+        else:
+            loose[i] = [phone, f"{name} (at) {name} (dot) example (dot) com"]
+            rows.append((i, f"Phone: {phone} or mail {loose[i][1]} today. Sold {pick.randint(10**7, 10**8)} on {pick.randint(2000, 2020)}-05-17 there"))
+    texts = dict(rows)
+    found = {r["doc_id"]: [texts[r["doc_id"]][s["start"]:s["end"]] for s in r["spans"]]
+             for r in private_data.find_private_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert sum(len(found[i]) == 2 and found[i][0] == v[0] and v[1] in found[i][1] for i, v in loose.items()) >= 95
+    assert all(len(found[i]) == 2 for i in texts if i not in loose)
+
+
 def test_languages_are_told_apart(spark):
     pick = random.Random(1)
     syllables = {"x": ["ka", "to", "mi"], "y": ["strom", "gelb", "über"]}
