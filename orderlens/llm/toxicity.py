@@ -8,18 +8,22 @@ starts at the class log odds of each feature; training refines everything from t
 Scores are shifted by language so that ``CUT`` is the best threshold in each.  The language is
 inferred from the text itself.  Null and empty texts score as low as a text with no known word.
 
-The classifier is fitted on at most ``max_rows`` labelled texts of each class, chosen by a hash.
+The network is fitted on at most ``max_rows`` labelled texts of each class, chosen by a hash.  The
+languages and their thresholds come from all labelled texts: tasks score them and count the scores in
+steps of ``STEP``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.batches import Block, blocks, mix
-from orderlens.llm.languages import UNKNOWN, LanguageModel, count_trigrams
+from orderlens.llm.languages import UNKNOWN, LanguageModel, fit_languages
 
 SLOTS = 1 << 16
 STEMS = (4, 5, 6)
@@ -27,6 +31,8 @@ DIM = 8
 FILTERS = 8
 WIDTHS = (1, 2, 3)
 CUT = 0.7
+STEP = 0.01
+LIMIT = 30
 SEPARATORS = bytes([*range(48), *range(58, 65), *range(91, 97), *range(123, 128)])
 _AHEAD = np.cumsum([0, *WIDTHS])
 
@@ -123,42 +129,55 @@ class ToxicityModel:
         self.bias -= rate * back.sum(0) / len(toxic)
         self.base -= np.float32(rate * error.sum())
 
-    def calibrate(self, logits: np.ndarray, toxic: np.ndarray, names: list[str], least: int = 30) -> None:
-        """Place each language's threshold where errors are fewest, in the middle of the gap there."""
-        def best(value: np.ndarray, label: np.ndarray) -> float:
-            order = np.argsort(value)
-            value, label = value[order], label[order]
-            wrong = np.concatenate([[0], np.cumsum(label)]) + np.concatenate([np.cumsum(~label[::-1])[::-1], [0]])
-            edges = np.concatenate([[value[0] - 1], (value[1:] + value[:-1]) / 2, [value[-1] + 1]])
-            return float(edges[np.flatnonzero(wrong == wrong.min())].mean())
-
-        named = np.array(names)
-        self.shift = {UNKNOWN: best(logits, toxic)}
-        for name in set(names) - {UNKNOWN}:
-            mine = named == name
-            if min(toxic[mine].sum(), (~toxic[mine]).sum()) >= least:
-                self.shift[name] = best(logits[mine], toxic[mine])
+    def calibrate(self, counts: dict[str, np.ndarray], least: int = 30) -> None:
+        """Place each language's threshold where errors are fewest, in the middle of the widest gap there.
+        ``counts`` has the clean and the toxic texts of each language by step of their score."""
+        def best(held: np.ndarray) -> float:
+            clean, toxic = held
+            wrong = np.append(0, np.cumsum(toxic)) + np.append(np.cumsum(clean[::-1])[::-1], 0)
+            fewest = np.flatnonzero(wrong == wrong.min())
+            gap = max(np.split(fewest, np.flatnonzero(np.diff(fewest) > 1) + 1), key=len)
+            return float(gap.mean() * STEP - LIMIT)
+
+        self.shift = {UNKNOWN: best(sum(counts.values()))}
+        self.shift |= {name: best(held) for name, held in counts.items() if name != UNKNOWN and held.sum(1).min() >= least}
+
+    def raw_scores(self, texts: pa.Array) -> np.ndarray:
+        """Scores before they are shifted by language."""
+        return np.concatenate([np.zeros(0), *(self.logits(_features(block), block.bounds).astype(float) for block in blocks(texts))])
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """Probability of toxicity; at least ``CUT`` means toxic."""
-        found = [np.zeros(0)]
-        for block in blocks(texts):
-            features = _features(block)
-            found.append(self.logits(features, block.bounds).astype(float))
-        logits = np.concatenate(found)
+        logits = self.raw_scores(texts)
         names = self.languages.predict(texts)[0]
         shift = np.array([self.shift.get(n, self.shift[UNKNOWN]) for n in names])
         return 1 / (1 + np.exp(-np.clip(logits - shift, -30, 30)) * (1 - CUT) / CUT)
 
 
+def _score_counts(labelled: DataFrame, model: ToxicityModel) -> dict[str, np.ndarray]:
+    """Clean and toxic texts of each language by step of their score."""
+    steps = round(2 * LIMIT / STEP)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            step = np.clip((model.raw_scores(batch.column(0)) + LIMIT) / STEP, 0, steps - 1).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(model.languages.predict(batch.column(0))[0], pa.string()), pa.array(step), batch.column(1)], names=["lang", "step", "toxic"])
+
+    counts: dict[str, np.ndarray] = {}
+    found = labelled.select("text", "toxic").mapInArrow(count, "lang string, step long, toxic boolean")
+    for row in found.groupBy("lang", "step", "toxic").agg(F.count(F.lit(1)).alias("n")).collect():
+        counts.setdefault(row["lang"], np.zeros((2, steps), np.int64))[int(row["toxic"]), row["step"]] = row["n"]
+    return counts
+
+
 def fit_toxicity(labelled: DataFrame, max_rows: int = 3000) -> ToxicityModel:
     """Train on ``labelled`` (text, lang, toxic).  Without texts of both classes every score is low."""
     order = F.xxhash64("text", F.lit("toxicity"))
-    sample = labelled.where("text is not null and toxic is not null").select("text", "lang", (F.col("toxic") == 1).alias("toxic"))
-    drawn = sample.where("toxic").orderBy(order).limit(max_rows).union(sample.where("not toxic").orderBy(order).limit(max_rows)).toArrow()
+    known = labelled.where("text is not null and toxic is not null").select("text", "lang", (F.col("toxic") == 1).alias("toxic"))
+    drawn = known.where("toxic").orderBy(order).limit(max_rows).union(known.where("not toxic").orderBy(order).limit(max_rows)).toArrow()
     texts, toxic = drawn["text"].combine_chunks(), drawn["toxic"].to_numpy()
     model = ToxicityModel()
-    model.languages = LanguageModel(count_trigrams(texts, np.array(drawn["lang"].to_pylist(), object)) if len(texts) else {})
+    model.languages = fit_languages(known)
     if toxic.all() or not toxic.any():
         model.shift = {UNKNOWN: 10.0}
         return model
@@ -166,7 +185,7 @@ def fit_toxicity(labelled: DataFrame, max_rows: int = 3000) -> ToxicityModel:
     features = np.concatenate([p for p, _ in parts])
     bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(b) for _, b in parts]))])
     model.train(features, bounds, toxic)
-    model.calibrate(model.logits(features, bounds), toxic, model.languages.predict(texts)[0])
+    model.calibrate(_score_counts(known, model))
     return model
 
 

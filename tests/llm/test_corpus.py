@@ -230,6 +230,18 @@ def _pair_chances(texts):
     return chance, [*held, None]
 
 
+def test_toxicity_thresholds_come_from_all_labelled_texts(spark):
+    """Both languages and the toxic word are made up; one language has too few toxic texts in the sample."""
+    pick = random.Random(8)
+    syllables = {"x": ["ka", "to", "mi"], "y": ["strom", "gelb", "horn"]}
+    labelled = [(" ".join("".join(pick.choices(syllables[lang], k=3)) for _ in range(20)) + (" snarfling" if toxic else ""), lang, toxic)
+                for lang, toxic, n in (("x", 1, 65), ("x", 0, 200), ("y", 1, 35), ("y", 0, 100)) for _ in range(n)]
+    frame = spark.createDataFrame(labelled, "text string, lang string, toxic int")
+    model = toxicity.fit_toxicity(frame, max_rows=40)
+    assert set(model.shift) == {"und", "x", "y"}
+    assert frame.where((toxicity.toxicity(F.col("text"), model) >= toxicity.CUT) != (F.col("toxic") == 1)).count() == 0
+
+
 def test_perplexity_model_is_a_distribution_and_rejects_noise(spark, rows):
     pick = random.Random(2)
     frame = [(i, rows[i][1], "en") for i in range(60)] + [(i, "".join(pick.choices("#$%QXZ9", k=600)), "en") for i in range(60, 65)]
