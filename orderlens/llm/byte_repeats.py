@@ -89,10 +89,15 @@ def _gram_hashes(block: Block, sums: np.ndarray) -> np.ndarray:
     return block.span_hashes(sums, starts, starts + GRAM)
 
 
+def _prints(block: Block, sums: np.ndarray) -> np.ndarray:
+    """Two bytes of each text's hash, which tell texts with the same id apart."""
+    return (block.span_hashes(sums, block.offsets[:-1], block.offsets[1:]) & np.uint64(0xFFFF)).astype(np.uint16)
+
+
 def _contexts(block: Block, common: np.ndarray) -> tuple[np.ndarray, Stretches, np.ndarray, np.ndarray]:
     """Text, place and hashes (of the grams, of all bytes) of each context in a block."""
     sums = block.prefix_hashes()
-    prints = block.span_hashes(sums, block.offsets[:-1], block.offsets[1:]) & np.uint64(0xFFFF)
+    prints = _prints(block, sums)
     text = np.repeat(np.arange(block.rows, dtype=np.int32), np.diff(block.offsets))
     grams = _gram_hashes(block, sums)
     grams = (grams >> np.uint64(1)) | (common[(grams >> np.uint64(64 - SLOT_BITS)).astype(np.int64)].astype(np.uint64) << np.uint64(63))
@@ -197,10 +202,9 @@ class _Texts:
     """The texts of one bucket, found by id and hash; equal rows share an entry."""
 
     def __init__(self, docs: pa.Table):
-        self.block = next(blocks(docs["text"], limit=1 << 62), Block(np.zeros(0, np.uint8), np.zeros(1, np.int64), 0))
-        sums, offsets = self.block.prefix_hashes(), self.block.offsets
+        self.block = next(blocks(docs["text"], limit=1 << 62))
         self.ids = docs["order_id"].to_numpy()
-        self.prints = (self.block.span_hashes(sums, offsets[:-1], offsets[1:]) & np.uint64(0xFFFF)).astype(np.uint16)
+        self.prints = np.concatenate([_prints(part, part.prefix_hashes()) for part in blocks(docs["text"])])
         self.keys, self.first, self.entry = np.unique(self._key(self.ids, self.prints), return_index=True, return_inverse=True)
 
     @staticmethod
