@@ -50,7 +50,7 @@ def build_initial_dataset(spark: SparkSession, sf_dir: str, lake: Lake) -> tuple
 
 
 # Raised when the feature code changes what it writes, so older builds are not reused.
-FEATURE_VERSION = 2
+FEATURE_VERSION = 3
 FEATURE_INPUTS = ["shop_orders", "shoppers", "order_items", "products", "order_payments", "order_reviews",
                   "merchants", "geo_points"]
 
@@ -90,16 +90,9 @@ def dataset_rows(spark: SparkSession, sf_dir: str, filled: bool = True) -> DataF
     return rows
 
 
-def fresh_lake_with_initial(spark: SparkSession, sf_dir: str, name: str) -> Lake:
-    """A new lake seeded with the initial batch, index and state of the shared build, for
-    jobs that append to the dataset."""
-    shared = ensure_initial_dataset(spark, sf_dir)
-    lake = Lake(work_dir(spark, name))
-    lake_io.copy_table(spark, f"{shared.dataset}/batch_id={assemble.INITIAL_BATCH}",
-                       f"{lake.dataset}/batch_id={assemble.INITIAL_BATCH}")
-    lake_io.copy_table(spark, shared.index, lake.index)
-    tx.TransactionState.load(spark, shared.zone("state", "transactions")).save(spark, lake.zone("state", "transactions"))
-    return lake
+def lake_over_initial(spark: SparkSession, sf_dir: str, name: str) -> Lake:
+    """A new lake for jobs that append to the dataset; the initial batch is read where it is."""
+    return Lake(work_dir(spark, name), ensure_initial_dataset(spark, sf_dir))
 
 
 def transaction_features(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -317,26 +310,26 @@ def increment_routing(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def load_increments(spark: SparkSession, sf_dir: str, lake: Lake) -> DataFrame:
-    """One incremental load of the inbox into a lake that holds an initial batch."""
-    state = tx.TransactionState.load(spark, lake.zone("state", "transactions"))
+    """One incremental load of the inbox into a lake over the initial batch."""
+    state = tx.TransactionState.load(spark, lake.layers("state")[0] + "/transactions")
     return inc.incremental_load(spark, Tables(spark, sf_dir).increment_rows, lake, state)
 
 
 def incremental_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return load_increments(spark, sf_dir, fresh_lake_with_initial(spark, sf_dir, "incremental_load"))
+    return load_increments(spark, sf_dir, lake_over_initial(spark, sf_dir, "incremental_load"))
 
 
 def key_index(spark: SparkSession, sf_dir: str) -> DataFrame:
-    lake = fresh_lake_with_initial(spark, sf_dir, "key_index")
+    lake = lake_over_initial(spark, sf_dir, "key_index")
     load_increments(spark, sf_dir, lake)
     return inc.key_index(spark, lake)
 
 
 def dataset_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    lake = fresh_lake_with_initial(spark, sf_dir, "dataset_scan")
+    lake = lake_over_initial(spark, sf_dir, "dataset_scan")
     load_increments(spark, sf_dir, lake)
-    scanned = lake_io.dataset_scan(spark, lake.dataset)
-    return scanned.select("batch_id", *assemble.FINAL_COLUMNS, "file_name")
+    scanned = lake_io.dataset_scan(spark, *lake.layers("dataset"))
+    return scanned.select("batch_id", *assemble.FINAL_COLUMNS, "file_name", "price", "freight_value", "freight_ratio")
 
 
 # ---------------------------------------------------------------- scoring stream and monitoring

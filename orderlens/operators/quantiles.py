@@ -1,10 +1,10 @@
 """Exact and approximate quantiles that stay distributed at any group size.
 
 Spark's ``median``/``percentile`` aggregates keep every distinct value of a group in one task's
-memory.  ``exact_quantiles`` narrows instead: a sketch brackets each wanted rank, and exact counts
-around the bracket tell whether the rank is one of its ends, inside it or beside it.  The range left
-holds a tiny share of the values, and the search ends when it is a single value.  Every pass is one
-wide aggregation with fixed memory; no row is multiplied and no list of values is gathered.
+memory.  ``exact_quantiles`` narrows instead: one sketch for each group and column gives cut points
+around the wanted ranks, and a count of the values at and between them tells which part holds each
+rank.  A part of one value, or one whose end is wanted, settles the rank; the others, a tiny share
+of the values, are cut again.  No list of values is gathered.
 Groups (``by``) are expected to be few, e.g. classes or report categories.
 """
 
@@ -13,10 +13,10 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 ACCURACY = 10_000
-TARGETS_AT_ONCE = 60
+GRID = [i / 50 for i in range(1, 50)]
 
 
 def _target_ranks(n: int, q: float, interpolation: str) -> tuple[list[int], Fraction]:
@@ -33,37 +33,33 @@ def _target_ranks(n: int, q: float, interpolation: str) -> tuple[list[int], Frac
     raise ValueError(interpolation)
 
 
-def _narrowed(df: DataFrame, key: Column, targets: list[dict]) -> None:
-    """One step for every target: bracket its ranks, count around the bracket, keep the part that holds them."""
-    def inside(t: dict) -> Column:
-        v = F.col(t["column"]).cast("double")
-        return F.when((key == t["key"]) & ~F.isnan(v) & (v >= t["lo"]) & (v <= t["hi"]), v)
-
-    def share(t: dict, rank: int, side: int) -> float:
-        margin = 2 * t["count"] / ACCURACY + 1
-        return min(1.0, max(0.0, (rank - t["below"] + side * margin) / t["count"]))
-
-    found = df.agg(*[F.percentile_approx(inside(t), [share(t, t["rank"], -1), share(t, t["rank"], 1)], ACCURACY).alias(f"p{i}")
-                     for i, t in enumerate(targets)]).first()
-    parts = []
-    for i, t in enumerate(targets):
-        v, (a, b) = inside(t), found[f"p{i}"]
-        parts += [F.count(F.when(v < a, 1)), F.count(F.when(v <= a, 1)), F.count(F.when(v < b, 1)), F.count(F.when(v <= b, 1)),
-                  F.max(F.when(v < a, v)), F.min(F.when(v > a, v)), F.max(F.when(v < b, v)), F.min(F.when(v > b, v))]
-    counted = df.agg(*[p.alias(f"c{i}") for i, p in enumerate(parts)]).first()
-    for i, t in enumerate(targets):
-        (a, b), at = found[f"p{i}"], t["rank"] - t["below"]
-        under_a, upto_a, under_b, upto_b, before_a, after_a, before_b, after_b = counted[8 * i:8 * i + 8]
-        if at < under_a:
-            t.update(hi=before_a, count=under_a)
-        elif at < upto_a:
-            t.update(lo=a, hi=a)
-        elif at < under_b:
-            t.update(lo=after_a, hi=before_b, count=under_b - upto_a, below=t["below"] + upto_a)
-        elif at < upto_b:
-            t.update(lo=b, hi=b)
-        else:
-            t.update(lo=after_b, count=t["count"] - upto_b, below=t["below"] + upto_b)
+def _parts(rows: DataFrame, group: list[str], types: dict[str, str], probs: list[float]) -> dict[tuple, list[tuple]]:
+    """Cut each group's values at sketched quantiles: count, least and largest value of every part, in order."""
+    cuts = rows.groupBy(*group).agg(F.percentile_approx("value", probs, ACCURACY).alias("cuts")).collect()
+    if not cuts:
+        return {}
+    spark = rows.sparkSession
+    names = [f"cut_{g}" for g in group]
+    table = spark.createDataFrame([(*r[:-1], sorted(set(r[-1]))) for r in cuts],
+                                  ", ".join([*(f"{n} {types[g]}" for n, g in zip(names, group)), "cuts array<double>"]))
+    same = [F.col(g).eqNullSafe(F.col(n)) for g, n in zip(group, names)]
+    held = [F.coalesce((F.col("value") > F.get("cuts", F.lit(i))).cast("int") + (F.col("value") >= F.get("cuts", F.lit(i))).cast("int"), F.lit(0))
+            for i in range(max(len(set(r[-1])) for r in cuts))]
+    counted = (rows.join(table, same).groupBy(*group, sum(held).alias("part"))
+               .agg(F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high")).collect())
+    found: dict[tuple, list[tuple]] = {}
+    for r in sorted(counted, key=lambda r: r["part"]):
+        found.setdefault(tuple(r[:len(group)]), []).append((r["n"], r["low"], r["high"]))
+    return found
+
+
+def _settle(parts: list[tuple], rank: int) -> float | tuple[float, float, int]:
+    """The value at a rank, or the ends of the part that holds it and the rank there."""
+    for n, low, high in parts:
+        if rank < n:
+            return low if rank == 0 or low == high else high if rank == n - 1 else (low, high, rank)
+        rank -= n
+    raise ValueError(rank)
 
 
 def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], by: list[str] | None = None,
@@ -77,33 +73,33 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], by: l
     without a value in a column has none for it.
     """
     by = list(by or [])
-    key = F.to_json(F.struct(*[F.col(b) for b in by])) if by else F.lit("{}")
-
-    def valid(c: str) -> Column:
-        v = F.col(c).cast("double")
-        return F.when(~F.isnan(v), v)
-
-    groups = df.groupBy(key.alias("_key"), *[F.col(b) for b in by]).agg(
-        *[e for i, c in enumerate(columns) for e in (F.count(valid(c)).alias(f"n{i}"), F.min(valid(c)).alias(f"lo{i}"),
-                                                     F.max(valid(c)).alias(f"hi{i}"))]).collect()
-    targets: dict[tuple[str, str, int], dict] = {}
-    wanted = []
-    for g in groups:
-        for i, c in enumerate(columns):
-            n = g[f"n{i}"]
-            for q in probs if n else []:
-                ranks, part = _target_ranks(n, q, interpolation)
-                wanted.append(({**{b: g[b] for b in by}, "column": c, "prob": q, "n": n}, [(g["_key"], c, r) for r in ranks], float(part)))
-                for r in ranks:
-                    targets.setdefault((g["_key"], c, r), {"key": g["_key"], "column": c, "rank": r, "below": 0, "count": n,
-                                                           "lo": g[f"lo{i}"], "hi": g[f"hi{i}"]})
-    while unsettled := [t for t in targets.values() if t["lo"] != t["hi"]]:
-        for start in range(0, len(unsettled), TARGETS_AT_ONCE):
-            _narrowed(df, key, unsettled[start:start + TARGETS_AT_ONCE])
+    group = [f"key_{i}" for i in range(len(by))]
+    types = {**{g: df.select(F.col(b)).dtypes[0][1] for g, b in zip(group, by)}, "place": "int"}
+    values = F.array(*[F.struct(F.lit(i).alias("place"), F.col(c).cast("double").alias("value")) for i, c in enumerate(columns)])
+    rows = df.select(*[F.col(b).alias(g) for g, b in zip(group, by)], F.inline(values)).where("value is not null and not isnan(value)")
+    group.append("place")
+    near = sorted({min(1.0, max(0.0, q + side * 2 / ACCURACY)) for q in probs for side in (-1, 0, 1)})
+
+    wanted, found = [], {}
+    for key, parts in _parts(rows, group, types, near).items():
+        n = sum(p[0] for p in parts)
+        for q in probs:
+            ranks, share = _target_ranks(n, q, interpolation)
+            wanted.append(({**dict(zip(by, key)), "column": columns[key[-1]], "prob": q, "n": n}, [(key, r) for r in ranks], float(share)))
+            found.update({(key, r): _settle(parts, r) for r in ranks})
+    while searched := {(key, *at[:2]) for (key, _), at in found.items() if isinstance(at, tuple)}:
+        numbered = {part: i for i, part in enumerate(searched)}
+        table = df.sparkSession.createDataFrame([(*key, low, high, i) for (key, low, high), i in numbered.items()], ", ".join(
+            [*(f"in_{g} {types[g]}" for g in group), "low double", "high double", "number int"]))
+        inside = [F.col(g).eqNullSafe(F.col(f"in_{g}")) for g in group] + [F.col("value").between(F.col("low"), F.col("high"))]
+        parts = _parts(rows.join(table, inside).select("number", "value"), ["number"], {"number": "int"}, GRID)
+        for (key, rank), at in found.items():
+            if isinstance(at, tuple):
+                found[key, rank] = _settle(parts[numbered[key, at[0], at[1]],], at[2])
     out = []
-    for row, places, part in wanted:
-        low, high = targets[places[0]]["lo"], targets[places[-1]]["lo"]
-        out.append({**row, "value": low + (high - low) * part})
+    for row, places, share in wanted:
+        low, high = found[places[0]], found[places[-1]]
+        out.append({**row, "value": low + (high - low) * share})
     return out
 
 

@@ -10,7 +10,7 @@ from orderlens.operators.quality import enforce, validate_table
 from orderlens.operators.quantiles import median_map
 from orderlens.plans.reviews import REVIEW_FEATURE_COLUMNS
 from orderlens.plans.transactions import CALENDAR_COLUMNS, DAY_COLUMNS, PRICE_BIN_COLUMNS, PRODUCT_ATTRIBUTES
-from orderlens.sources.lake import Lake, parquet_sink, partition_append, path_exists
+from orderlens.sources.lake import Lake, dataset_scan, parquet_sink, partition_append, path_exists
 
 FIRST_LINE_COLUMNS = (DAY_COLUMNS + ["is_late_delivery"] + CALENDAR_COLUMNS
                       + ["total_payment_value", "max_installments"])
@@ -78,14 +78,18 @@ def final_dataset(tx: DataFrame, reviews: DataFrame, lake: Lake) -> tuple[DataFr
     return written, report
 
 
+def known_keys(spark, lake: Lake, except_batch: str | None = None) -> DataFrame | None:
+    """Order ids in the key index, without those that one batch has added; None without an index."""
+    held = [p for p in lake.layers("index") if path_exists(spark, p)]
+    return dataset_scan(spark, *held).where(~F.col("batch_id").eqNullSafe(F.lit(except_batch))).select("order_id") if held else None
+
+
 def write_key_index(spark, lake: Lake, batch_id: str = INITIAL_BATCH) -> None:
     """Index the order ids of one batch that no other batch has.  Each batch has its own part of
     the index, so older parts are left as they are and a replay rewrites the same one."""
     keys = spark.read.parquet(f"{lake.dataset}/batch_id={batch_id}").select("order_id").distinct()
-    if path_exists(spark, lake.index):
-        others = spark.read.parquet(lake.index).where(F.col("batch_id") != batch_id).select("order_id")
-        keys = keys.join(others, "order_id", "left_anti")
-    partition_append(keys, lake.index, batch_id)
+    others = known_keys(spark, lake, batch_id)
+    partition_append(keys if others is None else keys.join(others, "order_id", "left_anti"), lake.index, batch_id)
 
 
 def _rollup_sql() -> str:

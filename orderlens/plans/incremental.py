@@ -2,16 +2,15 @@
 
 Raw increment rows arrive as inbox files (``file_name`` identifies the file).  A load:
 
-1. takes the files not yet recorded in the ``done/`` manifest;
-2. derives the batch id from that file set (order-independent hash), so a rerun after a
-   stop at any point addresses the same batch;
-3. routes the rows with the state saved by the initial build, sends rows that fail
+1. takes the files not yet recorded in ``done/`` and writes them down in ``started/`` as one batch;
+2. routes the rows with the state saved by the initial build, sends rows that fail
    parsing or range checks to ``quarantine/`` with a reason;
-4. drops rows whose order_id another batch has, by the key index;
-5. overwrites only its own ``batch_id`` partition of the dataset and of the key index, and
+3. drops rows whose order_id another batch has, by the key index;
+4. overwrites only its own ``batch_id`` partition of the dataset and of the key index, and
    only then records the files as done.
 
-Each step is idempotent, so a replay appends no row twice.
+A load that stopped anywhere is finished first, with the files it had started with, whatever has
+arrived since.  Each step can be repeated, so no row is appended twice.
 """
 
 from __future__ import annotations
@@ -20,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from orderlens.functions.dates import calendar_columns, delivery_columns, parse_ts
 from orderlens.operators.cleaning import cap_categories, impute_values, level_flags, price_bin_flags
-from orderlens.plans.assemble import write_key_index
+from orderlens.plans import assemble
 from orderlens.plans.transactions import CALENDAR_COLUMNS, DAY_COLUMNS, PRICE_BIN_COLUMNS, TransactionState
-from orderlens.sources.lake import Lake, partition_append, path_exists
+from orderlens.sources.lake import Lake, dataset_batches, dataset_scan, partition_append, path_exists
 
 # Files moved below a done/ folder have been loaded.
 ARCHIVED = r"(^|/)done/"
@@ -79,20 +78,6 @@ def increment_routing(rows: DataFrame, state: TransactionState) -> DataFrame:
     return route_increment(rows, state)[0].select(*ROUTED_COLUMNS)
 
 
-def to_dataset_rows(routed: DataFrame) -> DataFrame:
-    """A raw increment row is one line of one order: map it onto the dataset's order-level
-    columns (label and review features stay NULL)."""
-    return routed.select(
-        "order_id", F.lit(1).cast("bigint").alias("items_count"), F.col("price").alias("total_price"),
-        F.col("freight_value").alias("total_freight"), F.col("freight_ratio").alias("avg_freight_ratio"),
-        *DAY_COLUMNS, "is_late_delivery", *CALENDAR_COLUMNS,
-        F.lit(None).cast("double").alias("total_payment_value"),
-        F.col("payment_installments").cast("double").alias("max_installments"),
-        F.col("product_weight_g").alias("avg_product_weight_g"),
-        F.col("freight_ratio").alias("freight_to_price_ratio"),
-        *PRICE_BIN_COLUMNS, "level_flags", "file_name")
-
-
 def pending_rows(spark: SparkSession, rows: DataFrame, lake: Lake) -> DataFrame:
     """Rows of inbox files that are neither archived nor recorded as loaded."""
     waiting = rows.where(~F.col("file_name").rlike(ARCHIVED))
@@ -102,29 +87,40 @@ def pending_rows(spark: SparkSession, rows: DataFrame, lake: Lake) -> DataFrame:
     return waiting.join(spark.read.parquet(done_path).select("file_name").distinct(), "file_name", "left_anti")
 
 
-def _load(spark: SparkSession, rows: DataFrame, lake: Lake, shape) -> tuple[str | None, int]:
-    """Append the pending files' new orders as one batch: ``shape`` turns their rows into dataset rows
-    and rejected rows (or None).  Returns the batch id (None without pending files) and its rows."""
-    pending = pending_rows(spark, rows, lake)
-    files = pending.select("file_name").distinct()
+def _next_batch(spark: SparkSession, rows: DataFrame, lake: Lake) -> str | None:
+    """The load that was started but not finished, else a new one of all pending files."""
+    started, done = lake.zone("started"), lake.zone("done")
+    if unfinished := set(dataset_batches(spark, started)) - set(dataset_batches(spark, done)):
+        return min(unfinished)
+    files = pending_rows(spark, rows, lake).select("file_name").distinct()
     sig = files.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("file_name")).alias("h")).first()
     if not sig["n"]:
-        return None, 0
+        return None
     batch_id = f"inc-{sig['n']}-{sig['h'] & 0xFFFFFFFFFFFFFFFF:016x}"
-    shaped, rejected = shape(pending)
-    if rejected is not None:
-        partition_append(rejected, lake.zone("quarantine"), batch_id)
-    if path_exists(spark, lake.index):
-        known = spark.read.parquet(lake.index).where(F.col("batch_id") != batch_id).select("order_id")
-        shaped = shaped.join(known, "order_id", "left_anti")
-    partition_append(shaped, lake.dataset, batch_id)
-    n_new = 0
-    if path_exists(spark, f"{lake.dataset}/batch_id={batch_id}"):
-        n_new = spark.read.parquet(f"{lake.dataset}/batch_id={batch_id}").count()
-        write_key_index(spark, lake, batch_id)
-    # recording the files as done is the last step: a stop before it replays this batch
-    partition_append(files, lake.zone("done"), batch_id)
-    return batch_id, n_new
+    partition_append(files, started, batch_id)
+    return batch_id
+
+
+def _load(spark: SparkSession, rows: DataFrame, lake: Lake, shape) -> tuple[list[str], int]:
+    """Append the pending files' new orders, one batch after another: ``shape`` turns their rows into
+    dataset rows and rejected rows (or None).  Returns the ids of the batches and their rows."""
+    loaded, n_new = [], 0
+    while batch_id := _next_batch(spark, rows, lake):
+        files = spark.read.parquet(f"{lake.zone('started')}/batch_id={batch_id}")
+        shaped, rejected = shape(rows.join(files, "file_name", "left_semi"))
+        if rejected is not None:
+            partition_append(rejected, lake.zone("quarantine"), batch_id)
+        known = assemble.known_keys(spark, lake, batch_id)
+        if known is not None:
+            shaped = shaped.join(known, "order_id", "left_anti")
+        partition_append(shaped, lake.dataset, batch_id, lake.layers("dataset")[:-1])
+        if path_exists(spark, f"{lake.dataset}/batch_id={batch_id}"):
+            n_new += spark.read.parquet(f"{lake.dataset}/batch_id={batch_id}").count()
+            loaded.append(batch_id)
+            assemble.write_key_index(spark, lake, batch_id)
+        # recording the files as done is the last step: a stop before it replays this batch
+        partition_append(files, lake.zone("done"), batch_id)
+    return loaded, n_new
 
 
 def incremental_load(spark: SparkSession, rows: DataFrame, lake: Lake, state: TransactionState) -> DataFrame:
@@ -132,7 +128,7 @@ def incremental_load(spark: SparkSession, rows: DataFrame, lake: Lake, state: Tr
     Rejected rows go to the quarantine in every load, also when no order is new."""
     def shape(pending: DataFrame) -> tuple[DataFrame, DataFrame]:
         routed, quarantined = route_increment(pending, state)
-        return to_dataset_rows(routed), quarantined
+        return routed.select(*ROUTED_COLUMNS), quarantined
 
     return spark.createDataFrame([(_load(spark, rows, lake, shape)[1],)], "new_rows bigint")
 
@@ -140,16 +136,16 @@ def incremental_load(spark: SparkSession, rows: DataFrame, lake: Lake, state: Tr
 def processed_load(spark: SparkSession, rows: DataFrame, lake: Lake) -> DataFrame:
     """Append inbox files that already have the dataset's columns (and ``file_name``): their values
     pass through as they are.  Returns the appended rows."""
-    batch_id, n_new = _load(spark, rows, lake, lambda pending: (pending, None))
-    path = f"{lake.dataset}/batch_id={batch_id}"
-    return spark.read.parquet(path) if n_new else spark.createDataFrame([], rows.schema)
+    loaded, _ = _load(spark, rows, lake, lambda pending: (pending, None))
+    if not loaded:
+        return spark.createDataFrame([], rows.schema)
+    return dataset_scan(spark, lake.dataset).where(F.col("batch_id").isin(loaded)).select(*rows.columns)
 
 
 def key_index(spark: SparkSession, lake: Lake) -> DataFrame:
     """The key index (empty when missing)."""
-    if not path_exists(spark, lake.index):
-        return spark.createDataFrame([], "order_id string")
-    return spark.read.parquet(lake.index).select("order_id")
+    known = assemble.known_keys(spark, lake)
+    return spark.createDataFrame([], "order_id string") if known is None else known
 
 
 def _increment_sql() -> tuple[str, str]:

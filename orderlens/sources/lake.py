@@ -7,13 +7,18 @@ Layout under one root URI (any Hadoop file system):
     preview/<zone>/<name>/       first 50 rows of a written table as CSV with a header
     state/<name>/                fitted state (JSON text) reused by increments
     dataset/batch_id=<id>/       the append-only feature dataset, one partition per batch
+    dataset/_schema/             columns of all its batches, so that one scan reads them all
     index/                       distinct order_id of the dataset (key index)
+    started/, done/              inbox files of every load, written before and after its rows
     quarantine/batch_id=<id>/    rejected increment rows with a reason
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from orderlens.schemas import RAW_TABLES, SOURCE_SCHEMAS
 
@@ -21,8 +26,16 @@ PREVIEW_ROWS = 50
 
 
 class Lake:
-    def __init__(self, root: str):
+    """Folders of one lake.  With a ``base``, its dataset and index are read in place as older batches;
+    only this lake is written to."""
+
+    def __init__(self, root: str, base: Lake | None = None):
         self.root = root.rstrip("/")
+        self.base = base
+
+    def layers(self, zone: str) -> list[str]:
+        """The folders that hold a zone, the base's first."""
+        return [*(self.base.layers(zone) if self.base else []), self.zone(zone)]
 
     def zone(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
@@ -62,26 +75,42 @@ def write_with_preview(df: DataFrame, lake: Lake, zone: str, name: str, keys: li
     return written
 
 
-def partition_append(df: DataFrame, path: str, batch_id: str) -> None:
+def stored_schema(spark: SparkSession, paths: list[str]) -> StructType:
+    """Columns of all batches in some folders, with the type each had first."""
+    held: dict[str, StructField] = {}
+    for path in paths:
+        versions = [v for v in _folders(spark, f"{path}/_schema") if path_exists(spark, f"{path}/_schema/{v}/_SUCCESS")]
+        if versions:
+            text = spark.read.text(f"{path}/_schema/{max(versions)}").first()[0]
+            held = {**{f.name: f for f in StructType.fromJson(json.loads(text)).fields}, **held}
+    return StructType(list(held.values()))
+
+
+def partition_append(df: DataFrame, path: str, batch_id: str, older: list[str] | None = None) -> None:
     """Write one batch as partition ``batch_id=<id>``; other batches are untouched, and a
-    replay of the same batch id replaces only its own partition."""
+    replay of the same batch id replaces only its own partition.  Columns that earlier batches (here
+    or in the folders ``older``) have are cast to their type; new ones are added to the stored schema."""
+    spark = df.sparkSession
+    own, known = stored_schema(spark, [path]), stored_schema(spark, [*(older or []), path])
+    types = {f.name: f.dataType for f in known}
+    df = df.select(*[F.col(f"`{f.name}`").cast(types[f.name]).alias(f.name) if types.get(f.name, f.dataType) != f.dataType else F.col(f"`{f.name}`")
+                     for f in df.schema])
+    if new := [f for f in df.schema if f.name not in own.names]:
+        merged = StructType([StructField(f.name, f.dataType) for f in [*own, *new]])
+        spark.createDataFrame([(merged.json(),)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/_schema/{len(merged):06d}")
     (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
+def _folders(spark: SparkSession, path: str) -> list[str]:
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return sorted(f.getPath().getName() for f in fs.listStatus(hpath) if f.isDirectory()) if fs.exists(hpath) else []
+
+
 def dataset_batches(spark: SparkSession, path: str) -> list[str]:
     """Batch ids present in the dataset (from partition directories, no data read)."""
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    out = []
-    for st in fs.listStatus(hpath):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("batch_id="):
-            out.append(name[len("batch_id="):])
-    return sorted(out)
+    return [name[len("batch_id="):] for name in _folders(spark, path) if name.startswith("batch_id=")]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -90,19 +119,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath))
 
 
-def dataset_scan(spark: SparkSession, path: str, schema_batch: str = "initial") -> DataFrame:
-    """Every batch of the append-only dataset as one table: columns unioned by name (missing
-    ones NULL), each cast to the type it has in ``schema_batch``; fails when empty."""
-    batches = dataset_batches(spark, path)
-    if not batches:
-        raise FileNotFoundError(f"dataset {path} has no batch")
-    frames = [spark.read.parquet(f"{path}/batch_id={b}").withColumn("batch_id", F.lit(b)) for b in batches]
-    ref = dict(frames[batches.index(schema_batch)].dtypes) if schema_batch in batches else {}
-    out = None
-    for f in frames:
-        f = f.select(*[F.col(c).cast(ref[c]).alias(c) if c in ref and dict(f.dtypes)[c] != ref[c] else F.col(c)
-                       for c in f.columns])
-        out = f if out is None else out.unionByName(f, allowMissingColumns=True)
+def dataset_scan(spark: SparkSession, *paths: str) -> DataFrame:
+    """Every batch of the append-only dataset as one table, with the columns of all batches (missing
+    ones NULL).  Each folder is one scan however many batches it has; fails when there is none."""
+    held = [p for p in paths if dataset_batches(spark, p)]
+    if not held:
+        raise FileNotFoundError(f"dataset {', '.join(paths)} has no batch")
+    schema = StructType([*stored_schema(spark, held), StructField("batch_id", StringType())])
+    out = spark.read.schema(schema).parquet(held[0])
+    for path in held[1:]:
+        out = out.unionByName(spark.read.schema(schema).parquet(path))
     return out
 
 
@@ -151,10 +177,4 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return h.hexdigest()[:16]
 
 
-def copy_table(spark: SparkSession, src: str, dst: str) -> None:
-    """Copy a Parquet table (or one partition folder) to another location."""
-    table = spark.read.parquet(src)
-    table.write.mode("overwrite").partitionBy(*[c for c in table.columns if c == "batch_id"]).parquet(dst)
-
-
 RAW_INGEST_SQL = "\nUNION ALL ".join(f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in RAW_TABLES)

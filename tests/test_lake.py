@@ -47,6 +47,15 @@ def test_partition_append_and_dataset_scan(spark, scratch):
     assert lk.dataset_batches(spark, path) == ["inc-1", "initial"]
 
 
+def test_scan_plan_does_not_grow_with_batches(spark, scratch):
+    path = f"{scratch}/dataset"
+    for i in range(5):
+        lk.partition_append(spark.createDataFrame([(str(i), i)], f"order_id string, c{i} int"), path, f"b{i}")
+    scanned = lk.dataset_scan(spark, path)
+    assert scanned._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert {r["order_id"]: [r[f"c{i}"] for i in range(5)] for r in scanned.collect()} == {str(i): [i if i == j else None for j in range(5)] for i in range(5)}
+
+
 def test_dataset_scan_fails_without_batches(spark, scratch):
     import pytest
     with pytest.raises(FileNotFoundError):

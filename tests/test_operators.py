@@ -167,28 +167,6 @@ def test_staging_gate_stops_on_failed_checks(spark):
         quality.enforce(quality.staging_gate(tx, rv), "staging gate")
 
 
-def test_incremental_load_resumes_after_stop_before_done(spark, scratch):
-    from orderlens.sources.lake import copy_table, dataset_batches
-    first, second = Lake(f"{scratch}/first"), Lake(f"{scratch}/second")
-    initial = spark.createDataFrame([("a", "r1", 1)], "order_id string, review_id string, is_satisfied int")
-    partition_append(initial, first.dataset, "initial")
-    assemble.write_key_index(spark, first)
-    state = TransactionState(medians={"price": 10.0, "freight_value": 1.0}, top_states=["SP"],
-                             levels={"order_status": ["delivered"], "customer_state": ["SP", "other"],
-                                     "payment_type": ["boleto"]})
-    ts = "2023-09-01 10:00:00"
-    rows = _increment(spark, [("f1.csv", o, "delivered", "SP", "boleto", ts, "2023-09-03 10:00:00",
-                               "2023-09-10 00:00:00", 20.0, 2.0, 1, 100.0) for o in ["a", "b", "c"]])
-    assert incremental.incremental_load(spark, rows, first, state).first()["new_rows"] == 2
-    # a stop after the batch and index were written but before the inbox files were recorded
-    for b in dataset_batches(spark, first.dataset):
-        copy_table(spark, f"{first.dataset}/batch_id={b}", f"{second.dataset}/batch_id={b}")
-    copy_table(spark, first.index, second.index)
-    assert incremental.incremental_load(spark, rows, second, state).first()["new_rows"] == 2
-    assert dataset_scan(spark, second.dataset).count() == 3
-    assert incremental.incremental_load(spark, rows, second, state).first()["new_rows"] == 0
-
-
 STATE = TransactionState(medians={"price": 10.0, "freight_value": 1.0}, top_states=["SP"],
                          levels={"order_status": ["delivered"], "customer_state": ["SP", "other"], "payment_type": ["boleto"]})
 
@@ -204,6 +182,42 @@ def _lake_with_one_order(spark, root):
     return lake
 
 
+@pytest.mark.parametrize("after", range(6))
+def test_a_load_that_stopped_is_finished_before_new_files(spark, scratch, monkeypatch, after):
+    """Stop after each write (files started, quarantine, rows, index, files done), then let a file arrive."""
+    lake, writes = _lake_with_one_order(spark, scratch), []
+
+    def write(*args, append=partition_append):
+        if len(writes) == after:
+            raise InterruptedError
+        append(*args)
+        writes.append(args[1])
+
+    monkeypatch.setattr(incremental, "partition_append", write)
+    monkeypatch.setattr(assemble, "partition_append", write)
+    rows = [_order("f1.csv", o) for o in "abb"] + [_order("f1.csv", "x", "N/A")]
+    try:
+        incremental.incremental_load(spark, _increment(spark, rows), lake, STATE)
+    except InterruptedError:
+        assert after < 5
+    monkeypatch.undo()
+    rows += [_order("f2.csv", o) for o in "ac"]
+    incremental.incremental_load(spark, _increment(spark, rows), lake, STATE)
+    assert sorted(r["order_id"] for r in dataset_scan(spark, lake.dataset).collect()) == list("abbc")
+    assert sorted(r["order_id"] for r in incremental.key_index(spark, lake).collect()) == list("abc")
+    assert spark.read.parquet(lake.zone("quarantine")).count() == 1
+    assert incremental.incremental_load(spark, _increment(spark, rows), lake, STATE).first()["new_rows"] == 0
+
+
+def test_a_lake_reads_its_base_in_place(spark, scratch):
+    base = _lake_with_one_order(spark, f"{scratch}/base")
+    lake = Lake(f"{scratch}/own", base)
+    assert incremental.incremental_load(spark, _increment(spark, [_order("f", o) for o in "ab"]), lake, STATE).first()["new_rows"] == 1
+    scanned = dataset_scan(spark, *lake.layers("dataset"))
+    assert sorted((r["order_id"], r["review_id"], r["price"]) for r in scanned.collect()) == [("a", "r1", None), ("b", None, 20.0)]
+    assert dataset_scan(spark, base.dataset).count() == 1
+
+
 def test_inbox_of_many_files_without_the_archived_ones(spark, scratch):
     lake = _lake_with_one_order(spark, scratch)
     rows = _increment(spark, [_order(f"f{i}.csv", f"o{i}") for i in range(50)] + [_order("inbox/done/old.csv", "archived")])
