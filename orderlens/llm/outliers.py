@@ -57,14 +57,13 @@ def _repeated_words(block: Block, hashes: np.ndarray, width: int) -> np.ndarray:
 
 def _repeated_lines(block: Block, sums: np.ndarray) -> np.ndarray:
     """Lines of each text that hold a word and equal an earlier line."""
-    breaks = np.flatnonzero(block.data == 10)
-    starts = np.union1d(block.offsets[:-1], breaks + 1)
+    breaks = np.append(np.flatnonzero(block.data == 10), len(block.data))
+    starts = np.union1d(block.offsets[:-1], breaks[:-1] + 1)
     starts = starts[starts < len(block.data)]
-    stops = np.union1d(block.offsets[1:], breaks)
-    ends = stops[np.searchsorted(stops, starts)]
-    wordy = np.searchsorted(block.starts, ends) > np.searchsorted(block.starts, starts)
-    starts, ends = starts[wordy], ends[wordy]
     text = np.searchsorted(block.offsets, starts, "right") - 1
+    ends = np.minimum(breaks[np.searchsorted(breaks, starts)], block.offsets[text + 1])
+    wordy = np.searchsorted(block.starts, ends) > np.searchsorted(block.starts, starts)
+    starts, ends, text = starts[wordy], ends[wordy], text[wordy]
     keys = mix(block.span_hashes(sums, starts, ends) ^ mix(text.astype(np.uint64) + np.uint64(1)))
     _, kept = np.unique(keys, return_index=True)
     return np.bincount(text, minlength=block.rows) - np.bincount(text[kept], minlength=block.rows)

@@ -156,6 +156,19 @@ def test_text_statistics(spark):
     assert set(row[1]["s"].asDict().values()) == {0}
 
 
+def test_text_statistics_equal_a_direct_count(spark):
+    """Several hundred made-up texts in one batch, many of few words and with lines that return."""
+    pick = random.Random(9)
+    texts = ["".join(pick.choices(["a", "b c", "#", "é", "\n", "\n", " ", "\t", "x y z x y z x y "], k=pick.randint(0, 40))) for _ in range(400)]
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string").coalesce(1)
+    for r in frame.select("text", outliers.text_statistics(F.col("text")).alias("s")).collect():
+        w, lines = words(r["text"]), [line for line in r["text"].split("\n") if words(line)]
+        windows = Counter(tuple(w[i:i + 8]) for i in range(len(w) - 7))
+        repeated = {p for i in range(len(w) - 7) if windows[tuple(w[i:i + 8])] > 1 for p in range(i, i + 8)}
+        assert r["s"].asDict() == {"n_words": len(w), "word_chars": sum(map(len, w)), "n_symbols": r["text"].count("#"), "n_upper": 0,
+                                   "n_dup_lines": len(lines) - len(set(lines)), "n_repeat_words": len(repeated)}
+
+
 def test_outliers_are_rejected_and_prose_is_kept(spark, rows):
     prose = [t for _, t, *_ in rows[:60]] * 5
     odd = [" ".join(f"{w}$$$" for w in t.split()) for t in prose[:10]]
@@ -203,8 +216,9 @@ def test_languages_are_told_apart(spark):
 def test_toxic_words_are_learnt(spark, rows):
     """The toxic word is made up."""
     prose = [t for _, t, *_ in rows[:60]] * 4
-    labelled = [(t + (" snarfling" if i % 4 == 0 else ""), "en", int(i % 4 == 0)) for i, t in enumerate(prose)]
-    model = toxicity.fit_toxicity(spark.createDataFrame(labelled, "text string, lang string, toxic int"))
+    labelled = [(i, t + (" snarfling" if i % 4 == 0 else ""), "en", int(i % 4 == 0)) for i, t in enumerate(prose)]
+    frame = spark.createDataFrame(labelled, "doc_id long, text string, lang string, toxic int")
+    model = toxicity.fit_toxicity(frame.drop("toxic"), frame.select("doc_id", "toxic"))
     test = spark.createDataFrame([("quiet words here", 0), ("you Snarfling, you", 1), (None, 0), ("", 0)], "text string, toxic int")
     assert all((r["s"] >= toxicity.CUT) == bool(r["toxic"]) for r in test.select("toxic", toxicity.toxicity(F.col("text"), model).alias("s")).collect())
 
@@ -236,8 +250,8 @@ def test_toxicity_thresholds_come_from_all_labelled_texts(spark):
     syllables = {"x": ["ka", "to", "mi"], "y": ["strom", "gelb", "horn"]}
     labelled = [(" ".join("".join(pick.choices(syllables[lang], k=3)) for _ in range(20)) + (" snarfling" if toxic else ""), lang, toxic)
                 for lang, toxic, n in (("x", 1, 65), ("x", 0, 200), ("y", 1, 35), ("y", 0, 100)) for _ in range(n)]
-    frame = spark.createDataFrame(labelled, "text string, lang string, toxic int")
-    model = toxicity.fit_toxicity(frame, max_rows=40)
+    frame = spark.createDataFrame([(i, *row) for i, row in enumerate(labelled)], "doc_id long, text string, lang string, toxic int")
+    model = toxicity.fit_toxicity(frame.drop("toxic"), frame.select("doc_id", "toxic"), max_rows=40)
     assert set(model.shift) == {"und", "x", "y"}
     assert frame.where((toxicity.toxicity(F.col("text"), model) >= toxicity.CUT) != (F.col("toxic") == 1)).count() == 0
 
@@ -281,6 +295,6 @@ def test_empty_tables(spark, empty):
     assert outliers.typical_documents(empty).count() == 0
     assert private_data.find_private_data(empty).count() == 0
     assert perplexity.score_quality(empty, empty).count() == 0
-    model = toxicity.fit_toxicity(empty.withColumn("toxic", F.lit(1)))
+    model = toxicity.fit_toxicity(empty, empty.withColumn("toxic", F.lit(1)))
     assert empty.select(toxicity.toxicity(F.col("text"), model)).count() == 0
     assert empty.select(languages.identify(F.col("text"), languages.fit_languages(empty))).count() == 0
