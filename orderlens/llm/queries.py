@@ -86,8 +86,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, by a classifier of two thirds of the labelled ones."""
     docs = _table(spark, folder, "documents")
     held_out = F.coalesce(_remainder(3) == 1, F.lit(False))
-    labels = _table(spark, folder, "labels").select("doc_id", "toxic").where("toxic is not null").where(~held_out)
-    model = toxicity.fit_toxicity(docs.select("doc_id", "text", "lang").join(labels, "doc_id"))
+    model = toxicity.fit_toxicity(docs.where(~held_out), _table(spark, folder, "labels").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.CUT).cast("int"))
 

@@ -8,9 +8,9 @@ starts at the class log odds of each feature; training refines everything from t
 Scores are shifted by language so that ``CUT`` is the best threshold in each.  The language is
 inferred from the text itself.  Null and empty texts score as low as a text with no known word.
 
-The network is fitted on at most ``max_rows`` labelled texts of each class, chosen by a hash.  The
-languages and their thresholds come from all labelled texts: tasks score them and count the scores in
-steps of ``STEP``.
+The network is fitted on at most ``max_rows`` labelled texts of each class, chosen by a hash of their id.
+The languages come from all texts given, their thresholds from all labelled ones: tasks score the texts and
+count the scores in steps of ``STEP``.  Rows with the same id share its labels and count each time.
 """
 
 from __future__ import annotations
@@ -154,30 +154,35 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(logits - shift, -30, 30)) * (1 - CUT) / CUT)
 
 
-def _score_counts(labelled: DataFrame, model: ToxicityModel) -> dict[str, np.ndarray]:
-    """Clean and toxic texts of each language by step of their score."""
+def _score_counts(docs: DataFrame, labels: DataFrame, model: ToxicityModel) -> dict[str, np.ndarray]:
+    """Clean and toxic texts of each language by step of their score.  Texts are scored where they are;
+    only their steps meet the labels."""
     steps = round(2 * LIMIT / STEP)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            step = np.clip((model.raw_scores(batch.column(0)) + LIMIT) / STEP, 0, steps - 1).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(model.languages.predict(batch.column(0))[0], pa.string()), pa.array(step), batch.column(1)], names=["lang", "step", "toxic"])
+            step = np.clip((model.raw_scores(batch.column(1)) + LIMIT) / STEP, 0, steps - 1).astype(np.int64)
+            names = pa.array(model.languages.predict(batch.column(1))[0], pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column(0), names, pa.array(step)], names=["doc_id", "lang", "step"])
 
     counts: dict[str, np.ndarray] = {}
-    found = labelled.select("text", "toxic").mapInArrow(count, "lang string, step long, toxic boolean")
-    for row in found.groupBy("lang", "step", "toxic").agg(F.count(F.lit(1)).alias("n")).collect():
+    graded = docs.select("doc_id", "text").mapInArrow(grade, f"doc_id {dict(docs.dtypes)['doc_id']}, lang string, step long")
+    for row in graded.join(labels, "doc_id").groupBy("lang", "step", "toxic").agg(F.count(F.lit(1)).alias("n")).collect():
         counts.setdefault(row["lang"], np.zeros((2, steps), np.int64))[int(row["toxic"]), row["step"]] = row["n"]
     return counts
 
 
-def fit_toxicity(labelled: DataFrame, max_rows: int = 3000) -> ToxicityModel:
-    """Train on ``labelled`` (text, lang, toxic).  Without texts of both classes every score is low."""
-    order = F.xxhash64("text", F.lit("toxicity"))
-    known = labelled.where("text is not null and toxic is not null").select("text", "lang", (F.col("toxic") == 1).alias("toxic"))
-    drawn = known.where("toxic").orderBy(order).limit(max_rows).union(known.where("not toxic").orderBy(order).limit(max_rows)).toArrow()
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 3000) -> ToxicityModel:
+    """Train on the texts of ``docs`` (doc_id, text, lang) that ``labels`` (doc_id, toxic) knows.  Without texts
+    of both classes every score is low.  Rows without a text or label are left out."""
+    docs = docs.where("text is not null").select("doc_id", "text", "lang")
+    labels = labels.where("toxic is not null").select("doc_id", (F.col("toxic") == 1).alias("toxic"))
+    order = F.xxhash64("doc_id", F.lit("toxicity"))
+    chosen = labels.where("toxic").orderBy(order).limit(max_rows).union(labels.where("not toxic").orderBy(order).limit(max_rows))
+    drawn = docs.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id", "toxic"]).orderBy(order, "toxic").toArrow()
     texts, toxic = drawn["text"].combine_chunks(), drawn["toxic"].to_numpy()
     model = ToxicityModel()
-    model.languages = fit_languages(known)
+    model.languages = fit_languages(docs)
     if toxic.all() or not toxic.any():
         model.shift = {UNKNOWN: 10.0}
         return model
@@ -185,7 +190,7 @@ def fit_toxicity(labelled: DataFrame, max_rows: int = 3000) -> ToxicityModel:
     features = np.concatenate([p for p, _ in parts])
     bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(b) for _, b in parts]))])
     model.train(features, bounds, toxic)
-    model.calibrate(_score_counts(known, model))
+    model.calibrate(_score_counts(docs, labels, model))
     return model
 
 
