@@ -30,12 +30,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.batches import BLANKS, Block, blocks, mix
-from orderlens.llm.substrings import BUCKET_BYTES, LAST_ID, bucket_count
+from orderlens.llm.substrings import LAST_ID, bucket_count
 from orderlens.llm.suffixes import sort_suffixes
 
 LENGTH = 50
 GRAM = 20
-CONTEXTS_AT_ONCE = 1_000_000
+BUCKET_BYTES = 6 << 20
+CONTEXTS_AT_ONCE = 500_000
 SAMPLE_ROWS = 4000
 COMMON_ROWS = 20
 SLOT_BITS = 22
