@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pyspark.ml import PipelineModel
 
-from orderlens.ml import experiments as ex, metrics, models as md, prepare as pp, smote as sm
+from orderlens.ml import backtest, drift, early_warning, experiments as ex, metrics, models as md, prepare as pp, smote as sm
 from orderlens.operators import quality, relational as rel, sampling
-from orderlens.plans import assemble, commerce, daily, incremental as inc, reports as rp, reviews as rv, text_reports as tr
+from orderlens.plans import assemble, commerce, daily, history, incremental as inc, reports as rp, reviews as rv, text_reports as tr
 from orderlens.plans import transactions as tx
 from orderlens.session import shared_root, work_dir
-from orderlens.streaming import monitoring as mon, requests as rq
+from orderlens.streaming import monitoring as mon, requests as rq, serving
 from orderlens.sources import lake as lake_io
 from orderlens.sources.lake import Lake, write_with_preview
 from orderlens.sources.tables import Tables
@@ -334,10 +334,10 @@ def dataset_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- scoring stream and monitoring
 
-def decode_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
+def decode_requests(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     """Decode the request topic read as a stream from its first message; error rows also go
-    to the error output."""
-    out = work_dir(spark, "decode_requests")
+    to the error output.  With the ``out`` folder of an earlier run only new messages are read."""
+    out = out or work_dir(spark, "decode_requests")
     decoded = rq.decode_requests(rq.request_stream(spark, Tables(spark, sf_dir).path("score_requests")))
     q = (decoded.writeStream.format("parquet").option("path", f"{out}/decoded")
          .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
@@ -348,15 +348,30 @@ def decode_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     return result.select(*rq.DECODED_COLUMNS)
 
 
-def stream_score(spark: SparkSession, sf_dir: str) -> DataFrame:
-    out = work_dir(spark, "stream_score")
-    model = rq.demo_model()
-    model.save(spark, f"{out}/model")
+def stream_score(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
+    """Answer the request topic; with the ``out`` folder of an earlier run only new messages are answered."""
+    out = out or work_dir(spark, "stream_score")
+    rq.demo_model().save(spark, f"{out}/model")
     paths = rq.run_stream_score(spark, Tables(spark, sf_dir).path("score_requests"), out,
                                 rq.LinearModel.load(spark, f"{out}/model"))
     return rq.read_responses(spark, paths)
 
 
+def served_model_stream(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
+    """Serve the logistic run: publish the dataset's rows as feature requests and answer them as a stream.
+    With the ``out`` folder of an earlier run nothing is published or answered again."""
+    out = out or work_dir(spark, "served_model")
+    model, names = saved_run(spark, sf_dir, "logistic")
+    runs_root = ensure_initial_dataset(spark, sf_dir).zone("runs")
+    serving.ServedModel.of_run(ex.load_run_features(spark, runs_root, "logistic")[0], names, model).save(spark, f"{out}/model")
+    served = serving.ServedModel.load(spark, f"{out}/model")
+    if not lake_io.path_exists(spark, f"{out}/requests/_SUCCESS"):
+        sent = rq.encode_requests(served.feature_rows(dataset_rows(spark, sf_dir), ["order_id", "review_id"]))
+        sent.write.mode("overwrite").json(f"{out}/requests")
+    paths = rq.answer_stream(rq.message_files(spark, f"{out}/requests"), f"{out}/answers", served.linear())
+    return rq.read_responses(spark, paths).select("id", "prediction")
+
+
 def status_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     out = work_dir(spark, "status_counts")
     decoded = rq.decode_requests(rq.request_stream(spark, Tables(spark, sf_dir).path("score_requests")))
@@ -487,9 +502,7 @@ def saved_run(spark: SparkSession, sf_dir: str, model_name: str, retrain: bool =
     if retrain or model_name not in ex.recorded_runs(spark, runs_root):
         ts = _training_set(spark, sf_dir)
         ex.train_and_evaluate(spark, ts, model_name, model_name, dict(md.PRESETS[model_name]), runs_root)
-    model = ex.load_run_model(spark, runs_root, model_name)
-    names = [r[0] for r in spark.read.parquet(f"{runs_root}/artifacts/{model_name}/features").collect()]
-    return model, names
+    return ex.load_run_model(spark, runs_root, model_name), ex.load_run_features(spark, runs_root, model_name)[1]
 
 
 def _coefficients(spark: SparkSession, sf_dir: str, model_name: str, retrain: bool = True) -> DataFrame:
@@ -556,6 +569,35 @@ def feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ex.feature_importance(_coefficients(spark, sf_dir, "logistic", retrain=False))
 
 
+def tree_importance(spark: SparkSession, sf_dir: str, model_name: str = "random_forest") -> DataFrame:
+    """The features that a tree preset relies on most; its saved run is used if there is one."""
+    return spark.createDataFrame(ex.tree_importance(*saved_run(spark, sf_dir, model_name)), "rank int, feature string, importance double")
+
+
+def rolling_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return backtest.rolling_backtest(dataset_rows(spark, sf_dir), Tables(spark, sf_dir))
+
+
+def early_warning_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    t, lake = Tables(spark, sf_dir), ensure_initial_dataset(spark, sf_dir)
+    model = early_warning.fit_early_model(_training_set(spark, sf_dir))
+    rollup = assemble.order_rollup(spark.read.parquet(lake.zone("staging", "transactions")))
+    distance = rel.order_distance(t.order_items, t.shop_orders, t.shoppers, t.merchants, t.geo_points)
+    features = early_warning.order_features(rollup, distance, dataset_rows(spark, sf_dir))
+    return early_warning.early_warning_scores(model, early_warning.unscored_orders(t.shop_orders, t.order_reviews), features)
+
+
+def feature_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Compare the inbox with the initial transaction features, whose profile is saved beside them."""
+    lake = ensure_initial_dataset(spark, sf_dir)
+    path = lake.zone("state", "profile")
+    if not lake_io.path_exists(spark, f"{path}/_SUCCESS"):
+        numeric = [*tx.DAY_COLUMNS, "is_late_delivery", *tx.CALENDAR_COLUMNS, "price", "freight_value", "freight_ratio"]
+        drift.fit_profile(spark.read.parquet(lake.zone("staging", "transactions")), numeric, tx.LEVEL_COLUMNS).save(spark, path)
+    state = tx.TransactionState.load(spark, lake.zone("state", "transactions"))
+    return drift.feature_drift(drift.FeatureProfile.load(spark, path), inc.increment_routing(Tables(spark, sf_dir).increment_rows, state))
+
+
 def model_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit the logistic run, save it, reload it by path and by run id, and score the test
     split with the in-memory and both reloaded models."""
@@ -599,6 +641,18 @@ def daily_feature_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     return daily.daily_feature_build(spark, sf_dir, lake, Tables(spark, sf_dir).increment_rows)
 
 
+def seller_history_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return history.seller_history_features(Tables(spark, sf_dir))
+
+
+def freight_by_distance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return commerce.freight_by_distance(Tables(spark, sf_dir))
+
+
+def complaint_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return tr.complaint_terms(Tables(spark, sf_dir).order_reviews)
+
+
 def seller_scorecard(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rp.seller_scorecard(Tables(spark, sf_dir))
 

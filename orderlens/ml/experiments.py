@@ -82,11 +82,6 @@ def fit_run(ts: TrainingSet, model_name: str, params: dict) -> tuple[PipelineMod
     return md.fit_pipeline(train, ts.spec, names, model_name, params, weighted), names
 
 
-def evaluate(model: PipelineModel, rows: DataFrame) -> dict[str, float | None]:
-    """Accuracy, class-1 precision, recall, F1 and ROC AUC of a model on some rows."""
-    return evaluate_splits(model, rows.withColumn("split", F.lit("rows")))[0]["rows"]
-
-
 def evaluate_splits(model: PipelineModel, rows: DataFrame) -> tuple[dict[str, dict], DataFrame]:
     """Metrics per value of ``split`` (two aggregations for all splits together); also returns
     the scored rows, persisted, for further artifacts."""
@@ -111,6 +106,7 @@ def train_and_evaluate(spark: SparkSession, ts: TrainingSet, run_name: str, mode
     model.write().overwrite().save(f"{art}/model")
     spark.createDataFrame([(n,) for n in names], "feature string").coalesce(1).write.mode("overwrite").parquet(
         f"{art}/features")
+    ts.spec.save(spark, f"{art}/spec")
     scored_test = scored.where(F.col("split") == "test")
     mt.roc_curve(scored_test).write.mode("overwrite").parquet(f"{art}/roc_test")
     mt.confusion_matrix(scored_test).write.mode("overwrite").parquet(f"{art}/confusion_test")
@@ -135,6 +131,12 @@ def load_run_model(spark: SparkSession, runs_root: str, run_name: str) -> Pipeli
     return PipelineModel.load(f"{runs_root}/artifacts/{run_name}/model")
 
 
+def load_run_features(spark: SparkSession, runs_root: str, run_name: str) -> tuple[pp.FeatureSpec, list[str]]:
+    """A run's fitted feature spec and the features that its classifier takes, in order."""
+    art = f"{runs_root}/artifacts/{run_name}"
+    return pp.FeatureSpec.load(spark, f"{art}/spec"), [r[0] for r in spark.read.parquet(f"{art}/features").collect()]
+
+
 def recorded_runs(spark: SparkSession, runs_root: str) -> set[str]:
     from orderlens.sources.lake import path_exists
     if not path_exists(spark, f"{runs_root}/runs"):
@@ -200,6 +202,12 @@ def feature_importance(coef: DataFrame, k: int = 20) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "feature", "importance")
 
 
+def tree_importance(model: PipelineModel, names: list[str], top: int = 20) -> list[tuple[int, str, float]]:
+    """Rank, name and importance (share of the impurity decrease) of a tree model's strongest features."""
+    strongest = sorted(zip(names, map(float, model.stages[-1].featureImportances.toArray()), strict=True), key=lambda f: (-f[1], f[0]))
+    return [(rank, name, value) for rank, (name, value) in enumerate(strongest[:top], 1)]
+
+
 def validation_curve(spark: SparkSession, ts: TrainingSet, cs: tuple[float, ...] = (0.1, 1.0, 10.0),
                      folds: int = 3, parallelism: int = 4) -> DataFrame:
     """Mean train and held-out F1 of the balanced logistic model over stratified folds of

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from orderlens.functions.dates import delivery_columns, parse_ts
-from orderlens.operators.relational import ts_sql
+from orderlens.operators.quantiles import exact_medians
+from orderlens.operators.relational import SELLER_CUSTOMER_PAIRS_SQL, seller_customer_pairs, ts_sql
 from orderlens.sources.tables import Tables
 
+BAND_KM = 100
 STAGES = {"approval": ("order_purchase_timestamp", "order_approved_at"),
           "handling": ("order_approved_at", "order_delivered_carrier_date"),
           "transit": ("order_delivered_carrier_date", "order_delivered_customer_date")}
@@ -73,6 +75,22 @@ def delivery_stages(t: Tables) -> DataFrame:
         F.percentile("hours", F.lit(0.9)).alias("p90_hours"))
 
 
+def freight_by_distance(t: Tables) -> DataFrame:
+    """Freight of order lines by distance between seller and buyer, in bands of ``BAND_KM``.  Repeated lines
+    count once; lines without a distance, price or freight are left out."""
+    costs = t.order_items.select("order_id", "order_item_id", "price", "freight_value").dropDuplicates(["order_id", "order_item_id"])
+    items = t.order_items.dropDuplicates(["order_id", "order_item_id"])
+    pairs = seller_customer_pairs(items, t.shop_orders, t.shoppers, t.merchants, t.geo_points)
+    lines = (pairs.select("order_id", "order_item_id", "distance_km").join(costs, ["order_id", "order_item_id"])
+             .dropna(subset=["distance_km", "price", "freight_value"])
+             .select((F.floor(F.col("distance_km") / BAND_KM) * BAND_KM).cast("int").alias("band_from_km"), "price", "freight_value").persist())
+    medians = [(m["band_from_km"], m["value"]) for m in exact_medians(lines, ["freight_value"], by=["band_from_km"])]
+    table = t.spark.createDataFrame(medians, "band_from_km int, median_freight double")
+    summed = lines.groupBy("band_from_km").agg(F.count(F.lit(1)).alias("lines"), F.avg("freight_value").alias("mean_freight"),
+                                               _ratio(F.sum("freight_value"), F.sum("price")).alias("freight_to_price"))
+    return summed.join(table, "band_from_km").select("band_from_km", "lines", "mean_freight", "median_freight", "freight_to_price")
+
+
 MONTHLY_CATEGORY_SALES_SQL = f"""
 WITH l AS (SELECT order_id, order_item_id, any_value(product_id) AS product_id, any_value(price) AS price FROM order_items GROUP BY ALL),
 s AS (SELECT date_trunc('month', {ts_sql('order_purchase_timestamp')})::DATE AS month, coalesce(product_category_name, 'unknown') AS category,
@@ -95,3 +113,12 @@ g AS (SELECT date_trunc('month', f.bought)::DATE AS cohort_month, f.review AS fi
              date_diff('month', f.bought, o.bought)::INTEGER AS months_since, count(DISTINCT o.buyer) AS buyers, count(*) AS orders
       FROM o JOIN f ON f.buyer = o.buyer AND f.n = 1 GROUP BY 1, 2, 3)
 SELECT *, buyers / max(buyers) FILTER (months_since = 0) OVER (PARTITION BY cohort_month, first_review) AS retention FROM g"""
+
+
+FREIGHT_BY_DISTANCE_SQL = f"""
+WITH p AS (SELECT order_id, order_item_id, any_value(distance_km) AS distance_km FROM ({SELLER_CUSTOMER_PAIRS_SQL}) GROUP BY ALL),
+l AS (SELECT order_id, order_item_id, any_value(price) AS price, any_value(freight_value) AS freight_value FROM order_items GROUP BY ALL)
+SELECT (floor(distance_km / {BAND_KM}) * {BAND_KM})::INTEGER AS band_from_km, count(*) AS lines, avg(freight_value) AS mean_freight,
+       median(freight_value) AS median_freight, sum(freight_value) / nullif(sum(price), 0) AS freight_to_price
+FROM p JOIN l USING (order_id, order_item_id)
+WHERE distance_km IS NOT NULL AND price IS NOT NULL AND freight_value IS NOT NULL GROUP BY 1"""

@@ -8,8 +8,10 @@ tokenising, stop-word filtering and counting are JVM-side array expressions.
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from orderlens.functions.dates import hours_between, parse_ts
 from orderlens.functions.stopwords import PORTUGUESE_STOP_WORDS, TFIDF_STOP_WORDS
@@ -47,15 +49,6 @@ def base_review_features(reviews: DataFrame) -> DataFrame:
         "text")
 
 
-def document_terms(texts: DataFrame, stop_words: list[str] = TFIDF_STOP_WORDS) -> DataFrame:
-    """One row per (document, term occurrence group): doc key, term, raw count in the doc.
-
-    Documents are review rows; ``_doc`` is a unique per-row id (monotonic id is stable for
-    the lifetime of one DataFrame and only used within one plan)."""
-    return (texts.select("_doc", F.explode(word_terms("text", stop_words)).alias("term"))
-            .groupBy("_doc", "term").agg(F.count("*").alias("tf")))
-
-
 def fit_vocabulary(texts: DataFrame, min_df: int = MIN_DF, max_features: int = MAX_FEATURES,
                    stop_words: list[str] = TFIDF_STOP_WORDS) -> DataFrame:
     """Terms in at least ``min_df`` documents; of those the ``max_features`` with the largest
@@ -94,21 +87,34 @@ def review_features(t: Tables) -> tuple[DataFrame, list[str]]:
     return out.select(*REVIEW_FEATURE_COLUMNS), vocab
 
 
+def weighted_terms(text: str, vocab: DataFrame, n_docs: int, stop_words: list[str] = TFIDF_STOP_WORDS) -> Column:
+    """Array of (term, w) for the vocabulary terms of one text: w = count x (ln((1 + n) / (1 + df)) + 1).
+    Terms are counted inside the row, against the vocabulary (at most ``max_features`` terms)."""
+    rarity = {r["term"]: math.log((1 + n_docs) / (1 + r["doc_freq"])) + 1 for r in vocab.collect()}
+    if not rarity:
+        return F.array().cast("array<struct<term: string, w: double>>")
+    known = F.filter(word_terms(text, stop_words), lambda t: t.isin(list(rarity)))
+    values = F.create_map(*[F.lit(x) for pair in rarity.items() for x in pair])
+    return F.transform(F.array_distinct(known), lambda t: F.struct(
+        t.alias("term"), (F.size(F.filter(known, lambda other: other == t)) * F.element_at(values, t)).alias("w")))
+
+
+def length(weights: Column) -> Column:
+    """L2 norm of weighted terms."""
+    return F.sqrt(F.aggregate(weights, F.lit(0.0), lambda total, t: total + t["w"] * t["w"]))
+
+
 def tfidf_weights(reviews: DataFrame, min_df: int = MIN_DF, max_features: int = MAX_FEATURES) -> DataFrame:
     """Sparse L2-normalised TF-IDF weights as a long table (review_id, order_id, row_no,
     term, weight); repeated review rows are told apart by row_no."""
     w = Window.partitionBy("review_id", "order_id").orderBy("text")
-    texts = (review_texts(reviews)
-             .withColumn("row_no", (F.row_number().over(w) - 1).cast("int"))
-             .withColumn("_doc", F.struct("review_id", "order_id", "row_no")))
+    texts = review_texts(reviews).select("review_id", "order_id", "text")
     vocab = fit_vocabulary(texts, min_df, max_features)
-    n_docs = texts.count()
-    tf = document_terms(texts).join(F.broadcast(vocab.select("term", "doc_freq")), "term")
-    weighted = tf.select("_doc", "term", (F.col("tf") * (F.log((1.0 + n_docs) / (1.0 + F.col("doc_freq"))) + 1.0)).alias("w"))
-    norm = Window.partitionBy("_doc")
-    return weighted.select(
-        "_doc.review_id", "_doc.order_id", "_doc.row_no", "term",
-        (F.col("w") / F.sqrt(F.sum(F.col("w") * F.col("w")).over(norm))).alias("weight"))
+    numbered = texts.withColumn("row_no", (F.row_number().over(w) - 1).cast("int"))
+    terms = numbered.select("review_id", "order_id", "row_no", weighted_terms("text", vocab, texts.count()).alias("terms"))
+    return terms.select("*", length(F.col("terms")).alias("norm")).select(
+        "review_id", "order_id", "row_no", F.inline("terms"), "norm").select(
+        "review_id", "order_id", "row_no", "term", (F.col("w") / F.col("norm")).alias("weight"))
 
 
 # ---------------------------------------------------------------- DuckDB twins

@@ -12,8 +12,8 @@ from orderlens.functions.text import (WORD_RUN, WS_RUN, count_content_tokens, fo
                                       review_text, whitespace_tokens, word_terms)
 from orderlens.operators.quantiles import exact_quantiles
 from orderlens.plans.reviews import (MAX_FEATURES, MIN_DF, TEXT_SQL, VOCABULARY_SQL, _PT_SQL, _WS_SQL,
-                                     _present_sql, _terms_sql, _tokens_sql, base_review_features, fit_vocabulary,
-                                     review_texts, satisfied, tfidf_weights)
+                                     _present_sql, _terms_sql, _tokens_sql, base_review_features, fit_vocabulary, length,
+                                     review_texts, satisfied, tfidf_weights, weighted_terms)
 
 MIN_DF_SWEEP = [2, 5, 10, 20]
 SWEEP_CAP = 2048
@@ -96,19 +96,9 @@ def tfidf_norm_stats(reviews: DataFrame) -> DataFrame:
 def _raw_norms(reviews: DataFrame) -> DataFrame:
     """Per review row: label, norm (1.0 with any vocabulary term, else 0.0) and the L2 norm of
     the un-normalised TF-IDF weights."""
-    texts = review_texts(reviews).select(
-        F.monotonically_increasing_id().alias("_doc"), satisfied().alias("is_satisfied"), "text")
-    texts = texts.persist(StorageLevel.MEMORY_AND_DISK)
-    vocab = fit_vocabulary(texts)
-    n_docs = texts.count()
-    occ = (texts.select("_doc", F.explode(word_terms("text", TFIDF_STOP_WORDS)).alias("term"))
-           .join(F.broadcast(vocab.select("term", "doc_freq")), "term")
-           .groupBy("_doc", "term", "doc_freq").agg(F.count("*").alias("tf")))
-    sq = occ.select("_doc", F.pow(F.col("tf") * (F.log((1.0 + n_docs) / (1.0 + F.col("doc_freq"))) + 1.0), 2).alias("w2"))
-    per_doc = sq.groupBy("_doc").agg(F.sqrt(F.sum("w2")).alias("raw_norm"))
-    return (texts.join(per_doc, "_doc", "left")
-            .select("is_satisfied", F.coalesce("raw_norm", F.lit(0.0)).alias("raw_norm"))
-            .withColumn("norm", F.when(F.col("raw_norm") > 0, 1.0).otherwise(0.0)))
+    texts = review_texts(reviews).select(satisfied().alias("is_satisfied"), "text")
+    raw = length(weighted_terms("text", fit_vocabulary(texts), texts.count()))
+    return texts.select("is_satisfied", raw.alias("raw_norm")).withColumn("norm", F.when(F.col("raw_norm") > 0, 1.0).otherwise(0.0))
 
 
 TFIDF_NORM_STATS_SQL = f"""
@@ -146,6 +136,31 @@ FROM m LEFT JOIN df ON df.doc_freq >= m.min_df GROUP BY m.min_df
 """
 
 
+def complaint_terms(reviews: DataFrame, min_df: int = MIN_DF) -> DataFrame:
+    """For every term in ``min_df`` scored reviews: reviews of each class that have it, and by how much it is
+    likelier in a dissatisfied one (difference of the log odds, each with half a review added)."""
+    docs = review_texts(reviews).select((1 - satisfied()).alias("complaint"), F.array_distinct(word_terms("text", TFIDF_STOP_WORDS)).alias("terms")).where(
+        "complaint is not null")
+    n_bad, n_good = docs.agg(F.count_if(F.col("complaint") == 1), F.count_if(F.col("complaint") == 0)).first()
+    counts = docs.select("complaint", F.explode("terms").alias("term")).groupBy("term").agg(
+        F.count_if(F.col("complaint") == 1).alias("dissatisfied_reviews"), F.count_if(F.col("complaint") == 0).alias("satisfied_reviews"))
+
+    def odds(held: str, docs_of_class: int):
+        return F.log((F.col(held) + 0.5) / (docs_of_class - F.col(held) + 0.5))
+
+    return counts.where(F.col("dissatisfied_reviews") + F.col("satisfied_reviews") >= min_df).withColumn(
+        "log_odds", odds("dissatisfied_reviews", n_bad) - odds("satisfied_reviews", n_good))
+
+
+COMPLAINT_TERMS_SQL = f"""
+WITH docs AS (SELECT review_score < 4 AS bad, list_distinct({_terms_sql(TEXT_SQL)}) AS terms FROM order_reviews WHERE review_score IS NOT NULL),
+n AS (SELECT count(*) FILTER (bad) AS d, count(*) FILTER (NOT bad) AS s FROM docs),
+t AS (SELECT term, count(*) FILTER (bad) AS d, count(*) FILTER (NOT bad) AS s FROM (SELECT bad, unnest(terms) AS term FROM docs) GROUP BY 1 HAVING count(*) >= {MIN_DF})
+SELECT term, t.d AS dissatisfied_reviews, t.s AS satisfied_reviews,
+       ln((t.d + 0.5) / (n.d - t.d + 0.5)) - ln((t.s + 0.5) / (n.s - t.s + 0.5)) AS log_odds
+FROM t, n"""
+
+
 # ---------------------------------------------------------------- token frequency
 
 def _message_tokens(reviews: DataFrame) -> DataFrame:
