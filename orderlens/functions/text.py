@@ -54,16 +54,13 @@ def fold_text_udf(s: pd.Series) -> pd.Series:
     return s.map(fold_text)
 
 
-@F.pandas_udf(T.StringType())
-def strip_accents_udf(s: pd.Series) -> pd.Series:
-    return s.map(strip_accents)
-
-
 def review_text(title: str = "review_comment_title", message: str = "review_comment_message") -> Column:
     """Title and message joined by one space (NULL counts as empty), lower-cased and
     accent-free.  A review with neither gives a single space."""
     joined = F.concat(F.coalesce(F.col(title), F.lit("")), F.lit(" "), F.coalesce(F.col(message), F.lit("")))
-    return fold_text_udf(joined)
+    plain = joined.rlike(r"\A[\x00-\x7F]*\z")
+    # Only other texts are sent to Python.
+    return F.coalesce(F.when(plain, F.lower(joined)), fold_text_udf(F.when(~plain, joined)))
 
 
 def has_text(c: str) -> Column:

@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pyspark.ml import PipelineModel
 
-from orderlens.ml import backtest, drift, early_warning, experiments as ex, metrics, models as md, prepare as pp, smote as sm
+from orderlens.ml import backtest, drift, early_warning, experiments as ex, metrics, models as md, prepare as pp
 from orderlens.operators import quality, relational as rel, sampling
-from orderlens.plans import assemble, commerce, daily, history, incremental as inc, reports as rp, reviews as rv, text_reports as tr
+from orderlens.plans import assemble, commerce, daily, history, incremental as inc, reports as rp, text_reports as tr
 from orderlens.plans import transactions as tx
 from orderlens.session import shared_root, work_dir
 from orderlens.streaming import monitoring as mon, requests as rq, serving
 from orderlens.sources import lake as lake_io
-from orderlens.sources.lake import Lake, write_with_preview
+from orderlens.sources.lake import Lake
 from orderlens.sources.tables import Tables
 
 # Date stamped into the ids of the demo increment built by ``sample_rekey``.
@@ -27,23 +27,6 @@ DEMO_INCREMENT_DATE = "20231001"
 
 # ---------------------------------------------------------------- feature build
 
-def build_transaction_features(spark: SparkSession, sf_dir: str, lake: Lake) -> tuple[DataFrame, tx.TransactionState]:
-    """Fit and write the line-grain transaction staging table, its preview and state."""
-    feats, state = tx.transaction_features(Tables(spark, sf_dir))
-    written = write_with_preview(feats, lake, "staging", "transactions", ["order_id", "order_item_id"])
-    state.save(spark, lake.zone("state", "transactions"))
-    return written, state
-
-
-def build_review_features(spark: SparkSession, sf_dir: str, lake: Lake) -> tuple[DataFrame, list[str]]:
-    """Fit and write the review staging table and the vocabulary."""
-    feats, vocab = rv.review_features(Tables(spark, sf_dir))
-    written = write_with_preview(feats, lake, "staging", "reviews", ["order_id", "review_id"])
-    spark.createDataFrame([(t,) for t in vocab], "term string").write.mode("overwrite").parquet(
-        lake.zone("state", "vocabulary"))
-    return written, vocab
-
-
 def build_initial_dataset(spark: SparkSession, sf_dir: str, lake: Lake) -> tuple[DataFrame, dict]:
     """Both staging tables, the gate on them, then the initial batch.  A failed check stops the build."""
     return daily.build_dataset(spark, Tables(spark, sf_dir), lake)
@@ -96,11 +79,11 @@ def lake_over_initial(spark: SparkSession, sf_dir: str, name: str) -> Lake:
 
 
 def transaction_features(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return build_transaction_features(spark, sf_dir, Lake(work_dir(spark, "transaction_features")))[0]
+    return daily.stage_transactions(spark, Tables(spark, sf_dir), Lake(work_dir(spark, "transaction_features")))[0]
 
 
 def review_features(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return build_review_features(spark, sf_dir, Lake(work_dir(spark, "review_features")))[0]
+    return daily.stage_reviews(spark, Tables(spark, sf_dir), Lake(work_dir(spark, "review_features")))[0]
 
 
 def final_dataset(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -444,16 +427,16 @@ def _training_set(spark: SparkSession, sf_dir: str) -> ex.TrainingSet:
 
 
 def feature_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    ts = _training_set(spark, sf_dir)
-    ts.spec.save(spark, f"{work_dir(spark, 'feature_matrix')}/feature_spec")
-    feats = F.array(*[F.col(pp._q(n)) for n in ts.spec.names])
-    return ts.prepared.select("order_id", "review_id", "label", *pp.filled_features(ts.spec, ts.spec.names)).select(
-        "order_id", "review_id", "label", feats.alias("features"))
+    with _training_set(spark, sf_dir) as ts:
+        ts.spec.save(spark, f"{work_dir(spark, 'feature_matrix')}/feature_spec")
+        feats = F.array(*[F.col(pp._q(n)) for n in ts.spec.names])
+        return ts.prepared.select("order_id", "review_id", "label", *pp.filled_features(ts.spec, ts.spec.names)).select(
+            "order_id", "review_id", "label", feats.alias("features"))
 
 
 def drop_constant(spark: SparkSession, sf_dir: str) -> DataFrame:
-    ts = _training_set(spark, sf_dir)
-    return spark.createDataFrame(list(ts.spec.constants.items()), "feature string, value double")
+    with _training_set(spark, sf_dir) as ts:
+        return spark.createDataFrame(list(ts.spec.constants.items()), "feature string, value double")
 
 
 def stratified_split(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -461,38 +444,32 @@ def stratified_split(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def standard_scale(spark: SparkSession, sf_dir: str) -> DataFrame:
-    ts = _training_set(spark, sf_dir)
-    pp.scaled_rows(ts.prepared, ts.spec).write.mode("overwrite").partitionBy("split").parquet(
-        f"{work_dir(spark, 'standard_scale')}/scaled")
-    return spark.createDataFrame([(n, ts.spec.means[n], ts.spec.stds[n]) for n in ts.spec.kept],
-                                 "feature string, mean double, std double")
+    with _training_set(spark, sf_dir) as ts:
+        pp.scaled_rows(ts.prepared, ts.spec).write.mode("overwrite").partitionBy("split").parquet(
+            f"{work_dir(spark, 'standard_scale')}/scaled")
+        return spark.createDataFrame([(n, ts.spec.means[n], ts.spec.stds[n]) for n in ts.spec.kept],
+                                     "feature string, mean double, std double")
 
 
 def anova_select(spark: SparkSession, sf_dir: str, k: int = 30) -> DataFrame:
-    ts = _training_set(spark, sf_dir)
-    f = pp.anova_f(pp.scaled_rows(ts.prepared.where(F.col("split") == "train"), ts.spec), ts.spec.kept)
-    chosen = set(pp.select_top_k(f, ts.spec.kept, k))
-    return spark.createDataFrame([(n, f[n], n in chosen) for n in ts.spec.kept],
-                                 "feature string, f_score double, selected boolean")
+    with _training_set(spark, sf_dir) as ts:
+        f = pp.anova_f(pp.scaled_rows(ts.prepared.where(F.col("split") == "train"), ts.spec), ts.spec.kept)
+        chosen = set(pp.select_top_k(f, ts.spec.kept, k))
+        return spark.createDataFrame([(n, f[n], n in chosen) for n in ts.spec.kept],
+                                     "feature string, f_score double, selected boolean")
 
 
 def balanced_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
-    ts = _training_set(spark, sf_dir)
-    return spark.createDataFrame([(k, v[0], v[1]) for k, v in sorted(ts.weights.items())],
-                                 "label int, rows bigint, weight double")
-
-
-def smote(spark: SparkSession, sf_dir: str) -> DataFrame:
-    ts = _training_set(spark, sf_dir)
-    scaled = pp.scaled_rows(ts.prepared.where(F.col("split") == "train"), ts.spec)
-    return sm.smote(scaled, ts.spec.kept)
+    with _training_set(spark, sf_dir) as ts:
+        return spark.createDataFrame([(k, v[0], v[1]) for k, v in sorted(ts.weights.items())],
+                                     "label int, rows bigint, weight double")
 
 
 def _run(spark: SparkSession, sf_dir: str, model_name: str, params: dict | None = None, run_name: str | None = None) -> DataFrame:
     """Train a preset and record the run in the runs table of this input."""
     runs_root = ensure_initial_dataset(spark, sf_dir).zone("runs")
-    return ex.train_and_evaluate(spark, _training_set(spark, sf_dir), run_name or model_name, model_name,
-                                 dict(params or md.PRESETS[model_name]), runs_root)
+    with _training_set(spark, sf_dir) as ts:
+        return ex.train_and_evaluate(spark, ts, run_name or model_name, model_name, dict(params or md.PRESETS[model_name]), runs_root)
 
 
 def saved_run(spark: SparkSession, sf_dir: str, model_name: str, retrain: bool = False) -> tuple[PipelineModel, list[str]]:
@@ -500,8 +477,8 @@ def saved_run(spark: SparkSession, sf_dir: str, model_name: str, retrain: bool =
     and artifacts) when missing or when ``retrain``, otherwise reloaded from its artifact."""
     runs_root = ensure_initial_dataset(spark, sf_dir).zone("runs")
     if retrain or model_name not in ex.recorded_runs(spark, runs_root):
-        ts = _training_set(spark, sf_dir)
-        ex.train_and_evaluate(spark, ts, model_name, model_name, dict(md.PRESETS[model_name]), runs_root)
+        with _training_set(spark, sf_dir) as ts:
+            ex.train_and_evaluate(spark, ts, model_name, model_name, dict(md.PRESETS[model_name]), runs_root)
     return ex.load_run_model(spark, runs_root, model_name), ex.load_run_features(spark, runs_root, model_name)[1]
 
 
@@ -534,10 +511,6 @@ def balanced_forest_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _run(spark, sf_dir, "balanced_forest")
 
 
-def smote_forest_model(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _run(spark, sf_dir, "smote_forest")
-
-
 def train_and_evaluate(spark: SparkSession, sf_dir: str, model_name: str = "logistic",
                        params: dict | None = None, run_name: str = "logistic-trial") -> DataFrame:
     return _run(spark, sf_dir, model_name, params, run_name)
@@ -562,7 +535,8 @@ def leaderboard(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def validation_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return ex.validation_curve(spark, _training_set(spark, sf_dir))
+    with _training_set(spark, sf_dir) as ts:
+        return ex.validation_curve(spark, ts)
 
 
 def feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -580,7 +554,8 @@ def rolling_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def early_warning_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     t, lake = Tables(spark, sf_dir), ensure_initial_dataset(spark, sf_dir)
-    model = early_warning.fit_early_model(_training_set(spark, sf_dir))
+    with _training_set(spark, sf_dir) as ts:
+        model = early_warning.fit_early_model(ts)
     rollup = assemble.order_rollup(spark.read.parquet(lake.zone("staging", "transactions")))
     distance = rel.order_distance(t.order_items, t.shop_orders, t.shoppers, t.merchants, t.geo_points)
     features = early_warning.order_features(rollup, distance, dataset_rows(spark, sf_dir))
@@ -601,23 +576,23 @@ def feature_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
 def model_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit the logistic run, save it, reload it by path and by run id, and score the test
     split with the in-memory and both reloaded models."""
-    ts = _training_set(spark, sf_dir)
-    runs_root = work_dir(spark, "runs")
-    model, _ = ex.fit_run(ts, "logistic", dict(md.PRESETS["logistic"]))
-    path = f"{runs_root}/artifacts/roundtrip/model"
-    model.write().overwrite().save(path)
-    by_path = PipelineModel.load(path)
-    by_id = ex.load_run_model(spark, runs_root, "roundtrip")
-    test = ts.rows.where(F.col("split") == "test")
-    keys = ["order_id", "review_id", "class_rank"]
-    before = md.score(model, test, keys).select(*keys, F.col("score").alias("p_before"))
-    after = md.score(by_path, test, keys).select(*keys, F.col("score").alias("p_after"))
-    again = md.score(by_id, test, keys).select(*keys, F.col("score").alias("p_by_id"))
-    out = before.join(after, keys).join(again, keys)
-    mismatch = out.where((F.col("p_after") != F.col("p_before")) | (F.col("p_by_id") != F.col("p_before"))).count()
-    if mismatch:
-        raise AssertionError(f"{mismatch} rows score differently after reloading")
-    return out.select("order_id", "review_id", "p_before", "p_after")
+    with _training_set(spark, sf_dir) as ts:
+        runs_root = work_dir(spark, "runs")
+        model, _ = ex.fit_run(ts, "logistic", dict(md.PRESETS["logistic"]))
+        path = f"{runs_root}/artifacts/roundtrip/model"
+        model.write().overwrite().save(path)
+        by_path = PipelineModel.load(path)
+        by_id = ex.load_run_model(spark, runs_root, "roundtrip")
+        test = ts.rows.where(F.col("split") == "test")
+        keys = ["order_id", "review_id", "class_rank"]
+        before = md.score(model, test, keys).select(*keys, F.col("score").alias("p_before"))
+        after = md.score(by_path, test, keys).select(*keys, F.col("score").alias("p_after"))
+        again = md.score(by_id, test, keys).select(*keys, F.col("score").alias("p_by_id"))
+        out = before.join(after, keys).join(again, keys)
+        mismatch = out.where((F.col("p_after") != F.col("p_before")) | (F.col("p_by_id") != F.col("p_before"))).count()
+        if mismatch:
+            raise AssertionError(f"{mismatch} rows score differently after reloading")
+        return out.select("order_id", "review_id", "p_before", "p_after")
 
 
 def batch_score(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -11,18 +11,15 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from orderlens.ml import metrics as mt, models as md, prepare as pp
-from orderlens.ml.smote import smote
 
 RUN_METRICS = ["accuracy", "precision", "recall", "f1", "roc_auc"]
 RUN_COLUMNS = (["run_name", "model_name", "params"]
                + [f"{s}_{m}" for s in ("val", "test") for m in RUN_METRICS])
 
-# The 18 runs of the experiment grid: (run name, preset, parameters).
+# The runs of the experiment grid: (run name, preset, parameters).
 GRID: list[tuple[str, str, dict]] = (
     [(f"logistic_C{c}", "logistic", {"C": c, "class_weight": "balanced"}) for c in (0.1, 1.0, 10.0)]
     + [(f"random_forest_{n}_{d}", "random_forest", {"n_estimators": n, "max_depth": d, "min_samples_leaf": 5})
@@ -33,7 +30,6 @@ GRID: list[tuple[str, str, dict]] = (
         {**md.PRESETS["deep_boosted_trees"], "n_estimators": n, "learning_rate": r}) for n, r in ((200, 0.1), (300, 0.05))]
     + [(f"selected_logistic_k{k}", "selected_logistic", {"k": k, "C": 1.0}) for k in (20, 30, 50)]
     + [(f"balanced_forest_{n}", "balanced_forest", {"n_estimators": n, "max_depth": 15}) for n in (100, 200)]
-    + [(f"smote_forest_{n}", "smote_forest", {"n_estimators": n, "max_depth": 15}) for n in (100, 200)]
 )
 
 
@@ -44,6 +40,14 @@ class TrainingSet:
     rows: DataFrame          # dataset rows with label, split, train_rank, weight
     weights: dict
 
+    def __enter__(self) -> TrainingSet:
+        return self
+
+    def __exit__(self, *_) -> None:
+        """Let the caches go; rows that are still read come from the checkpoint again."""
+        self.prepared.unpersist()
+        self.rows.unpersist()
+
 
 def training_set(rows: DataFrame, map_keys: list[str] | None = None) -> TrainingSet:
     """Split, fit the feature spec on train and attach balanced weights.  The split rows are
@@ -69,15 +73,6 @@ def feature_names_for(ts: TrainingSet, model_name: str, params: dict) -> list[st
 def fit_run(ts: TrainingSet, model_name: str, params: dict) -> tuple[PipelineModel, list[str]]:
     names = feature_names_for(ts, model_name, params)
     train = ts.rows.where(F.col("split") == "train")
-    if model_name == "smote_forest":
-        scaled = pp.scaled_rows(ts.prepared.where(F.col("split") == "train"), ts.spec, names)
-        vec = F.array(*[F.col(md._q(n)) for n in names])
-        real = scaled.select("label", vec.alias("features"))
-        synth = smote(scaled, names).select("label", "features")
-        data = real.unionByName(synth).select("label", array_to_vector("features").alias("features_vec")).persist()
-        rf = md.classifier(model_name, params, 0, weighted=False).fit(data)
-        data.unpersist()
-        return md.assemble_fitted(ts.spec, names, rf), names
     weighted = model_name in ("logistic", "balanced_forest")
     return md.fit_pipeline(train, ts.spec, names, model_name, params, weighted), names
 
@@ -185,14 +180,6 @@ def leaderboard(runs: DataFrame, digits: int = 4) -> DataFrame:
                       *[F.bround(c, digits).alias(c) for c in metrics_cols])
 
 
-def logistic_coefficients(spark: SparkSession, ts: TrainingSet, params: dict | None = None,
-                          model_name: str = "logistic") -> tuple[DataFrame, PipelineModel, list[str]]:
-    params = params or dict(md.PRESETS[model_name])
-    model, names = fit_run(ts, model_name, params)
-    coef = spark.createDataFrame(md.coefficients(model, names), "feature string, coefficient double")
-    return coef, model, names
-
-
 def feature_importance(coef: DataFrame, k: int = 20) -> DataFrame:
     """The k features with the largest |coefficient| (intercept excluded; ties by name)."""
     from pyspark.sql import Window

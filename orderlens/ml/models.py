@@ -35,7 +35,6 @@ PRESETS: dict[str, dict] = {
     "deep_boosted_trees": {"n_estimators": 200, "max_depth": 10, "learning_rate": 0.1, "subsample": 0.8,
                            "colsample": 0.8},
     "balanced_forest": {"n_estimators": 100, "max_depth": 15},
-    "smote_forest": {"n_estimators": 100, "max_depth": 15},
 }
 
 
@@ -78,7 +77,7 @@ def classifier(model_name: str, params: dict, n_train: int, weighted: bool):
     depth = MAX_DEPTH if depth in (None, -1) else int(depth)
     if depth > MAX_DEPTH:
         raise ValueError(f"max_depth {depth} is over MLlib's limit of {MAX_DEPTH}")
-    if model_name in ("random_forest", "balanced_forest", "smote_forest"):
+    if model_name in ("random_forest", "balanced_forest"):
         kw = dict(featuresCol="features_vec", labelCol="label", numTrees=int(params["n_estimators"]), maxDepth=depth,
                   minInstancesPerNode=int(params.get("min_samples_leaf", 1)), featureSubsetStrategy="sqrt", seed=SEED,
                   cacheNodeIds=True, maxMemoryInMB=TREE_PASS_MEMORY_MB)
@@ -106,12 +105,6 @@ def fit_pipeline(train_rows: DataFrame, spec: FeatureSpec, names: list[str], mod
         data.unpersist()
 
 
-def assemble_fitted(spec: FeatureSpec, names: list[str], fitted_classifier) -> PipelineModel:
-    """A scoring pipeline around a classifier fitted elsewhere on scaled vectors."""
-    prep = preprocessing(spec, names)
-    return PipelineModel(stages=[prep[0], prep[1], fitted_classifier])
-
-
 def score(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:
     """Class-1 probability (double) and predicted class (p > 0.5) per row."""
     out = model.transform(rows)

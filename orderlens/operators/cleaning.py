@@ -7,13 +7,12 @@ saved and reused by increments and streams.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from orderlens.operators.quantiles import median_map
 
-MAX_LEVELS = 10_000
-
-
 def fit_medians(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
     """Exact median of each column over the table (see ``quantiles.exact_quantiles``)."""
     return median_map(df, columns)
@@ -41,16 +40,10 @@ def impute_constant(df: DataFrame, value: str, columns: list[str]) -> DataFrame:
 
 
 def fit_level_counts(df: DataFrame, columns: list[str]) -> dict[str, list[tuple[str, int]]]:
-    """Row count of every value of each categorical column, in one aggregation.
-
-    The result is bounded by the number of distinct levels; a column with more than
-    ``MAX_LEVELS`` levels is not categorical and is rejected."""
+    """Row count of every value of each categorical column, in one aggregation; the result has a row
+    for each distinct level."""
     pairs = F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("string").alias("value")) for c in columns])
-    counts = (df.select(F.inline(pairs)).where(F.col("value").isNotNull())
-              .groupBy("name", "value").count())
-    rows = counts.limit(MAX_LEVELS * len(columns) + 1).collect()
-    if len(rows) > MAX_LEVELS * len(columns):
-        raise ValueError(f"too many levels in {columns}")
+    rows = df.select(F.inline(pairs)).where(F.col("value").isNotNull()).groupBy("name", "value").count().collect()
     out: dict[str, list[tuple[str, int]]] = {c: [] for c in columns}
     for r in rows:
         out[r["name"]].append((r["value"], r["count"]))
@@ -96,16 +89,10 @@ def price_bin_flags(c: str = "price", prefix: str = "price_bin") -> dict[str, Co
 def level_flags(levels: dict[str, list[str]]) -> Column:
     """map<string,int> with key '<column>_<value>' for every saved level (sorted by key);
     1 for the row's own value, 0 otherwise — an unseen value sets its whole group to 0."""
-    entries = sorted((f"{c}_{v}", c, v) for c, vals in levels.items() for v in vals)
-    if not entries:
+    keys = sorted(f"{c}_{v}" for c, vals in levels.items() for v in vals)
+    if not keys:
         return F.create_map().cast("map<string,int>")
-    kv = []
-    for key, c, v in entries:
-        kv += [F.lit(key), F.coalesce((F.col(c) == F.lit(v)).cast("int"), F.lit(0))]
-    return F.create_map(*kv)
-
-
-def one_hot_columns(levels: dict[str, list[str]]) -> dict[str, Column]:
-    """Wide form of ``level_flags``: one 0/1 column per saved level."""
-    return {f"{c}_{v}": F.coalesce((F.col(c) == F.lit(v)).cast("int"), F.lit(0))
-            for c, vals in levels.items() for v in sorted(vals)}
+    # One constant array, so the expression is as small for many levels as for few.
+    known = F.from_json(F.lit(json.dumps(keys)), "array<string>")
+    own = F.array(*[F.concat(F.lit(f"{c}_"), F.coalesce(c, F.lit(""))) for c in levels])
+    return F.map_from_arrays(known, F.transform(known, lambda key: F.array_contains(own, key).cast("int")))

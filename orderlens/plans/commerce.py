@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from orderlens.functions.dates import delivery_columns, parse_ts
+from orderlens.operators.caching import cached, fetched
 from orderlens.operators.quantiles import exact_medians
 from orderlens.operators.relational import SELLER_CUSTOMER_PAIRS_SQL, seller_customer_pairs, ts_sql
 from orderlens.sources.tables import Tables
@@ -81,13 +82,14 @@ def freight_by_distance(t: Tables) -> DataFrame:
     costs = t.order_items.select("order_id", "order_item_id", "price", "freight_value").dropDuplicates(["order_id", "order_item_id"])
     items = t.order_items.dropDuplicates(["order_id", "order_item_id"])
     pairs = seller_customer_pairs(items, t.shop_orders, t.shoppers, t.merchants, t.geo_points)
-    lines = (pairs.select("order_id", "order_item_id", "distance_km").join(costs, ["order_id", "order_item_id"])
+    known = (pairs.select("order_id", "order_item_id", "distance_km").join(costs, ["order_id", "order_item_id"])
              .dropna(subset=["distance_km", "price", "freight_value"])
-             .select((F.floor(F.col("distance_km") / BAND_KM) * BAND_KM).cast("int").alias("band_from_km"), "price", "freight_value").persist())
-    medians = [(m["band_from_km"], m["value"]) for m in exact_medians(lines, ["freight_value"], by=["band_from_km"])]
+             .select((F.floor(F.col("distance_km") / BAND_KM) * BAND_KM).cast("int").alias("band_from_km"), "price", "freight_value"))
+    with cached(known) as lines:
+        medians = [(m["band_from_km"], m["value"]) for m in exact_medians(lines, ["freight_value"], by=["band_from_km"])]
+        summed = fetched(lines.groupBy("band_from_km").agg(F.count(F.lit(1)).alias("lines"), F.avg("freight_value").alias("mean_freight"),
+                                                           _ratio(F.sum("freight_value"), F.sum("price")).alias("freight_to_price")))
     table = t.spark.createDataFrame(medians, "band_from_km int, median_freight double")
-    summed = lines.groupBy("band_from_km").agg(F.count(F.lit(1)).alias("lines"), F.avg("freight_value").alias("mean_freight"),
-                                               _ratio(F.sum("freight_value"), F.sum("price")).alias("freight_to_price"))
     return summed.join(table, "band_from_km").select("band_from_km", "lines", "mean_freight", "median_freight", "freight_to_price")
 
 

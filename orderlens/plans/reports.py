@@ -6,11 +6,11 @@ distributed selection of ``operators.quantiles`` and are joined back as small ta
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from orderlens.functions.dates import delivery_columns, parse_ts
-from orderlens.operators.quantiles import approx_quantile_exprs, exact_quantiles
+from orderlens.operators.caching import cached, fetched
+from orderlens.operators.quantiles import exact_quantiles
 from orderlens.operators.relational import PAYMENT_ROLLUP_SQL, payment_rollup, ts_sql
 from orderlens.plans import assemble, reviews as rv, transactions as tx
 from orderlens.plans.reviews import satisfied
@@ -22,14 +22,6 @@ CORRELATION_FEATURES = ["delivery_days", "estimated_days", "delivery_delay_days"
 BOX_FEATURES = ["delivery_days", "avg_seller_distance_km"]
 
 
-def assembled_rows(t: Tables) -> DataFrame:
-    """The assembled order/review feature rows before the distance is filled (nothing is
-    written); persisted because reports make several passes over it."""
-    feats, _ = tx.transaction_features(t)
-    revs, _ = rv.review_features(t)
-    return assemble.join_labels(assemble.order_rollup(feats), revs).persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def _from_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
@@ -167,12 +159,11 @@ def payment_summary(payments: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per dominant payment type: reviewed orders, satisfaction rate, exact medians of the
     order's payment total and instalments; most orders first."""
     spark = payments.sparkSession
-    j = (payment_rollup(payments)
-         .join(reviews.where(F.col("review_score").isNotNull()).select("order_id", "review_score"), "order_id")
-         .persist(StorageLevel.MEMORY_AND_DISK))
-    agg = j.groupBy("payment_type").agg(F.count("*").alias("orders"),
-                                        F.avg((F.col("review_score") >= 4).cast("double")).alias("satisfaction_rate"))
-    med = exact_quantiles(j, ["total_payment_value", "max_installments"], [0.5], by=["payment_type"])
+    scored = reviews.where(F.col("review_score").isNotNull()).select("order_id", "review_score")
+    with cached(payment_rollup(payments).join(scored, "order_id")) as j:
+        agg = fetched(j.groupBy("payment_type").agg(F.count("*").alias("orders"),
+                                                    F.avg((F.col("review_score") >= 4).cast("double")).alias("satisfaction_rate")))
+        med = exact_quantiles(j, ["total_payment_value", "max_installments"], [0.5], by=["payment_type"])
     per: dict = {}
     for r in med:
         per.setdefault(r["payment_type"], {})[r["column"]] = r["value"]

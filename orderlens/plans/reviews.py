@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from orderlens.functions.dates import hours_between, parse_ts
 from orderlens.functions.stopwords import PORTUGUESE_STOP_WORDS, TFIDF_STOP_WORDS
 from orderlens.functions.text import WORD_RUN, WS_CLASS, WS_RUN, count_content_tokens, has_text, review_text, word_terms
+from orderlens.operators.caching import cached
 from orderlens.operators.relational import ORDER_DISTANCE_SQL, order_distance, ts_sql
 from orderlens.sources.tables import Tables
 
@@ -79,12 +79,17 @@ def tfidf_norm(text_col: str, vocab: list[str], stop_words: list[str] = TFIDF_ST
 
 def review_features(t: Tables) -> tuple[DataFrame, list[str]]:
     """The review feature table and its fitted vocabulary."""
-    base = base_review_features(t.order_reviews).persist(StorageLevel.MEMORY_AND_DISK)
-    vocab = vocabulary_terms(fit_vocabulary(base))
+    with cached(base_review_features(t.order_reviews)) as base:
+        vocab = vocabulary_terms(fit_vocabulary(base))
+    return transform_reviews(t, base, vocab), vocab
+
+
+def transform_reviews(t: Tables, base: DataFrame, vocab: list[str]) -> DataFrame:
+    """Review features from the base ones, a fitted vocabulary and the order's distance."""
     dist = order_distance(t.order_items, t.shop_orders, t.shoppers, t.merchants, t.geo_points)
     out = (base.withColumn("tfidf_norm", tfidf_norm("text", vocab)).drop("text")
            .join(dist, "order_id", "left"))
-    return out.select(*REVIEW_FEATURE_COLUMNS), vocab
+    return out.select(*REVIEW_FEATURE_COLUMNS)
 
 
 def weighted_terms(text: str, vocab: DataFrame, n_docs: int, stop_words: list[str] = TFIDF_STOP_WORDS) -> Column:

@@ -3,15 +3,14 @@ and weights, vocabulary sweeps, frequent tokens and per-class text summaries."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window, functions as F
 
-from orderlens.functions.dates import hours_between, parse_ts
 from orderlens.functions.stopwords import PORTUGUESE_STOP_WORDS, TFIDF_STOP_WORDS
-from orderlens.functions.text import (WORD_RUN, WS_RUN, count_content_tokens, fold_text_udf, has_text,
+from orderlens.functions.text import (count_content_tokens, fold_text_udf, has_text,
                                       review_text, whitespace_tokens, word_terms)
+from orderlens.operators.caching import cached, fetched
 from orderlens.operators.quantiles import exact_quantiles
-from orderlens.plans.reviews import (MAX_FEATURES, MIN_DF, TEXT_SQL, VOCABULARY_SQL, _PT_SQL, _WS_SQL,
+from orderlens.plans.reviews import (MAX_FEATURES, MIN_DF, TEXT_SQL, VOCABULARY_SQL, _PT_SQL,
                                      _present_sql, _terms_sql, _tokens_sql, base_review_features, fit_vocabulary, length,
                                      review_texts, satisfied, tfidf_weights, weighted_terms)
 
@@ -78,12 +77,10 @@ FROM w
 def tfidf_norm_stats(reviews: DataFrame) -> DataFrame:
     """Per class: reviews, share of zero norms, exact medians of the normalised and raw norms."""
     spark = reviews.sparkSession
-    raw = _raw_norms(reviews)
-    per_doc = raw.persist(StorageLevel.MEMORY_AND_DISK)
-    agg = per_doc.where(F.col("is_satisfied").isNotNull()).groupBy("is_satisfied").agg(
-        F.count("*").alias("reviews"), F.avg((F.col("norm") == 0).cast("double")).alias("zero_norm_share"))
-    med = exact_quantiles(per_doc.where(F.col("is_satisfied").isNotNull()), ["norm", "raw_norm"], [0.5],
-                          by=["is_satisfied"])
+    with cached(_raw_norms(reviews).where("is_satisfied is not null")) as per_doc:
+        agg = fetched(per_doc.groupBy("is_satisfied").agg(
+            F.count("*").alias("reviews"), F.avg((F.col("norm") == 0).cast("double")).alias("zero_norm_share")))
+        med = exact_quantiles(per_doc, ["norm", "raw_norm"], [0.5], by=["is_satisfied"])
     rows = {}
     for r in med:
         rows.setdefault(r["is_satisfied"], {})[r["column"]] = r["value"]
@@ -271,11 +268,10 @@ UNPIVOT g ON has_title, has_message, has_text INTO NAME feature VALUE share
 def text_summary(reviews: DataFrame) -> DataFrame:
     """Per class: reviews, title and message rates, exact medians of tokens and response hours."""
     spark = reviews.sparkSession
-    base = base_review_features(reviews.where(F.col("review_score").isNotNull())).drop("text")
-    base = base.persist(StorageLevel.MEMORY_AND_DISK)
-    agg = base.groupBy("is_satisfied").agg(
-        F.count("*").alias("reviews"), F.avg("has_title").alias("title_rate"), F.avg("has_message").alias("message_rate"))
-    med = exact_quantiles(base, ["review_text_length", "response_hours"], [0.5], by=["is_satisfied"])
+    with cached(base_review_features(reviews.where(F.col("review_score").isNotNull())).drop("text")) as base:
+        agg = fetched(base.groupBy("is_satisfied").agg(
+            F.count("*").alias("reviews"), F.avg("has_title").alias("title_rate"), F.avg("has_message").alias("message_rate")))
+        med = exact_quantiles(base, ["review_text_length", "response_hours"], [0.5], by=["is_satisfied"])
     rows = {}
     for r in med:
         rows.setdefault(r["is_satisfied"], {})[r["column"]] = r["value"]

@@ -11,10 +11,10 @@ from __future__ import annotations
 import json
 from dataclasses import asdict, dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from orderlens.functions.dates import calendar_columns, delivery_columns, parse_ts
+from orderlens.operators.caching import cached
 from orderlens.operators.cleaning import (cap_categories, fit_level_counts, fit_medians, impute_values,
                                           level_flags, price_bin_flags, top_values)
 from orderlens.operators.relational import PAYMENT_ROLLUP_SQL, payment_rollup, ts_sql
@@ -72,8 +72,8 @@ def order_lines(t: Tables) -> DataFrame:
     products = t.products.select("product_id", *PRODUCT_ATTRIBUTES)
     df = (orders.join(buyers, "customer_id", "left")
           .join(lines, "order_id", "left")
-          .join(products, "product_id", "left")
-          .join(payment_rollup(t.order_payments), "order_id", "left"))
+          .join(payment_rollup(t.order_payments), "order_id", "left")
+          .join(products, "product_id", "left"))
     derived = {**delivery_columns(), **calendar_columns()}
     return df.select(
         "order_id", "customer_id", "product_id", "order_item_id",
@@ -113,10 +113,9 @@ def transform_transactions(lines: DataFrame, state: TransactionState) -> DataFra
 
 
 def transaction_features(t: Tables) -> tuple[DataFrame, TransactionState]:
-    """Fit and apply the transaction feature pipeline; the pre-fill lines are persisted for
-    the fitting passes (medians, levels) and released by the caller's write."""
-    lines = order_lines(t).persist(StorageLevel.MEMORY_AND_DISK)
-    state = fit_transactions(lines)
+    """Fit and apply the transaction feature pipeline."""
+    with cached(order_lines(t)) as lines:
+        state = fit_transactions(lines)
     return transform_transactions(lines, state), state
 
 

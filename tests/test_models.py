@@ -1,5 +1,4 @@
-"""Model properties: the logistic fit solves the C-form objective, SMOTE reaches parity with
-points between minority pairs, trees beat the majority class on a planted signal, and a
+"""Model properties: the logistic fit solves the C-form objective, trees beat the majority class on a planted signal, and a
 reloaded pipeline scores identically."""
 
 import numpy as np
@@ -7,7 +6,6 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from orderlens.ml import experiments as ex, models as md, prepare as pp
-from orderlens.ml.smote import smote
 
 
 def _planted(spark, n=600, seed=3):
@@ -41,8 +39,8 @@ def _newton(X, y, s, C):
 
 def test_logistic_matches_newton_solution(spark):
     ts = ex.training_set(_planted(spark))
-    coef, model, names = ex.logistic_coefficients(spark, ts)
-    got = {r["feature"]: r["coefficient"] for r in coef.collect()}
+    model, names = ex.fit_run(ts, "logistic", dict(md.PRESETS["logistic"]))
+    got = dict(md.coefficients(model, names))
     train = pp.scaled_rows(ts.prepared.where(F.col("split") == "train"), ts.spec).toPandas()
     X = train[names].values
     y = train["label"].values
@@ -54,28 +52,6 @@ def test_logistic_matches_newton_solution(spark):
     assert abs(got["(intercept)"] - theta[-1]) < 1e-4
 
 
-def test_smote_parity_and_segments(spark):
-    ts = ex.training_set(_planted(spark))
-    scaled = pp.scaled_rows(ts.prepared.where(F.col("split") == "train"), ts.spec)
-    synth = smote(scaled, ts.spec.kept).collect()
-    counts = {k: v[0] for k, v in ts.weights.items()}
-    minority = min(counts, key=counts.get)
-    assert len(synth) == max(counts.values()) - min(counts.values())
-    pts = scaled.where(F.col("label") == minority).toPandas()
-    by_id = {r["order_id"]: np.array([r[n] for n in ts.spec.kept]) for _, r in pts.iterrows()}
-    others = np.array(list(by_id.values()))
-    for r in synth[:50]:
-        x = by_id[r["source_order_id"]]
-        f = np.array(r["features"])
-        # f lies on a segment from x to some minority row z: f - x is parallel to z - x
-        d = others - x
-        t = d @ (f - x) / np.maximum((d * d).sum(axis=1), 1e-12)
-        resid = np.linalg.norm(x + np.outer(t, np.ones(len(x))) * d - f, axis=1)
-        assert (((t >= -1e-9) & (t <= 1 + 1e-9) & (resid < 1e-6)) | (np.linalg.norm(f - x) < 1e-9)).any()
-    again = smote(scaled.repartition(3), ts.spec.kept).collect()
-    assert sorted(map(lambda r: tuple(r["features"]), synth)) == sorted(map(lambda r: tuple(r["features"]), again))
-
-
 def test_forest_beats_majority_and_reload_scores_identically(spark, scratch):
     ts = ex.training_set(_planted(spark))
     model, names = ex.fit_run(ts, "random_forest", {"n_estimators": 20, "max_depth": 5, "min_samples_leaf": 5})
