@@ -30,7 +30,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.batches import BLANKS, Block, blocks, mix
-from orderlens.llm.substrings import LAST_ID, bucket_count
+from orderlens.llm.storage import LAST_ID, id_or_hash
+from orderlens.llm.substrings import bucket_count
 from orderlens.llm.suffixes import sort_suffixes
 
 LENGTH = 50
@@ -333,9 +334,8 @@ def _remove(docs: pa.Table, marks: pa.Table) -> pa.Table:
 def remove_byte_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """For each row: ``doc_id``, ``n_bytes``, ``n_removed``, the ``removed`` stretches (end exclusive) and the
     ``kept`` bytes.  These are cut anywhere, also inside a letter of several bytes."""
-    own, words = F.col(doc_id).cast("long"), F.coalesce(F.col(text), F.lit(""))
-    last = F.lit(LAST_ID) - F.shiftrightunsigned(F.xxhash64(words), 2)
-    rows = docs.select(own.alias("doc_id"), F.coalesce(own, last).alias("order_id"), words.alias("text"))
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), id_or_hash(F.col(doc_id), F.col(text)).alias("order_id"),
+                       F.coalesce(F.col(text), F.lit("")).alias("text"))
     buckets = bucket_count(rows, "text", bucket_bytes)
     common = _common_grams(rows, docs.count())
     owned = rows.withColumn("bucket", F.pmod("order_id", F.lit(buckets)).cast("int")).groupBy("bucket")

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.batches import blocks
 from orderlens.llm.components import connected_components
-from orderlens.llm.storage import broadcast_if_small, fresh_name, stored
+from orderlens.llm.storage import broadcast_if_small, fresh_name, id_or_hash, stored
 
 SKETCH = 32
 PREFIX = 20
@@ -222,8 +222,22 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept")))
 
 
+def _with_row_key(docs: DataFrame, doc_id: str, text: str, key: str) -> DataFrame:
+    """Add a key of its own to every row: the id, or a hash where ids are missing or repeat.  Of rows with the same
+    id and text only one stays."""
+    own = F.col(doc_id).cast("long")
+    again = stored(docs.groupBy(own.alias(key)).agg(F.count(F.lit(1)).alias("rows")).where(F.col(key).isNull() | (F.col("rows") > 1)).select(key), "repeated-ids")
+    if again.isEmpty():
+        return docs.withColumn(key, own)
+    same = own.eqNullSafe(F.col(key))
+    unlike = docs.join(broadcast_if_small(again), same, "left_semi").withColumn(key, id_or_hash(F.lit(None), F.struct(own, F.col(text)))).dropDuplicates([key])
+    return docs.join(broadcast_if_small(again), same, "left_anti").withColumn(key, own).union(unlike)
+
+
 def distinct_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **settings) -> DataFrame:
-    """The rows of ``docs``, unchanged, without all but the first document of each component."""
-    gone = fresh_name(docs, "gone")
-    dropped = stored(near_duplicates(docs, doc_id, text, **settings).where("not kept").select(F.col("doc_id").alias(gone)).distinct(), "dropped")
-    return docs.join(broadcast_if_small(dropped), F.col(doc_id) == F.col(gone), "left_anti")
+    """The rows of ``docs``, unchanged, without all but the first document of each component.  Rows are told apart
+    by id and text, so a different text that shares its id with a copy stays."""
+    key, gone = fresh_name(docs, "row_key"), fresh_name(docs, "gone")
+    keyed = _with_row_key(docs, doc_id, text, key)
+    dropped = stored(near_duplicates(keyed, key, text, **settings).where("not kept").select(F.col("doc_id").alias(gone)), "dropped")
+    return keyed.join(broadcast_if_small(dropped), F.col(key) == F.col(gone), "left_anti").drop(key)

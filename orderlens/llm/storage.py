@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.session import work_dir
 
 BROADCAST_ROWS = 1_000_000
+LAST_ID = (1 << 63) - 1
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -24,6 +25,11 @@ def broadcast_if_small(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
 
 
+def id_or_hash(doc_id: Column, text: Column) -> Column:
+    """The id as a number; for a missing one a hash of the text, in the upper quarter of all numbers."""
+    return F.coalesce(doc_id.cast("long"), F.lit(LAST_ID) - F.shiftrightunsigned(F.xxhash64(text), 2))
+
+
 def fresh_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores before it until no column of ``df`` has it in any letter case."""
     taken = {c.lower() for c in df.columns}

@@ -9,8 +9,8 @@ A passage that very many documents share doesn't gather in one task: a task firs
 among its own texts and sends one copy of each window.  Two windows are taken as equal if their
 64-bit hashes agree within a hash range.
 
-Null or empty text: no words.  Null id: comes after all others.  Rows with the same id don't remove
-passages from one another.
+Null or empty text: no words.  Null id: comes after all others, in the order of a hash of the text.  Rows
+with the same id don't remove passages from one another, nor do equal texts without an id.
 """
 
 from __future__ import annotations
@@ -24,11 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.batches import Block, blocks, covered, mix
+from orderlens.llm.storage import id_or_hash
 
 WIDTH = 13
 BUCKET_BYTES = 16 << 20
 WINDOWS_AT_ONCE = 2_000_000
-LAST_ID = (1 << 63) - 1
 
 _PACKED = "bucket int, settled boolean, ids binary, counts binary, hashes binary"
 _PACKED_ARROW = pa.schema([("bucket", pa.int32()), ("settled", pa.bool_()), ("ids", pa.binary()),
@@ -93,7 +93,7 @@ def _fingerprint(width: int, buckets: int):
             yield _pack(ids[above] % buckets, True, ids[above], hashes[above])
 
         for batch in batches:
-            ids = batch.column(0).fill_null(LAST_ID).to_numpy(zero_copy_only=False)
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
             for block in blocks(batch.column(1)):
                 block.split_words()
                 first, hashes = block.windows(block.word_hashes(), width)
@@ -154,7 +154,7 @@ def _remove(width: int):
             owner, hashes = _unpack(marked)
             marks = np.sort(mix(hashes ^ mix(owner.astype(np.uint64))))
         ids = docs["doc_id"].combine_chunks()
-        known = ids.fill_null(LAST_ID).to_numpy(zero_copy_only=False)
+        known = docs["order_id"].to_numpy()
         found = [r for b in blocks(docs["text"]) for r in rows(b, known[b.first:b.first + b.rows], marks)]
         columns = zip(*found, strict=True) if found else [[]] * 4
         return pa.Table.from_arrays([ids, *(pa.array(list(c), f.type) for c, f in zip(columns, list(kinds)[1:], strict=True))], schema=kinds)
@@ -171,11 +171,11 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                    bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """For each row: ``doc_id``, ``n_words``, ``n_removed``, the ``removed`` intervals of words (end
     exclusive) and ``kept_text``, the other words joined by one space."""
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), id_or_hash(F.col(doc_id), F.col(text)).alias("order_id"), F.col(text).alias("text"))
     buckets = bucket_count(rows, "text", bucket_bytes)
-    marks = (rows.mapInArrow(_fingerprint(width, buckets), _PACKED)
+    marks = (rows.select("order_id", "text").mapInArrow(_fingerprint(width, buckets), _PACKED)
              .groupBy("bucket").applyInArrow(_compare(buckets), _PACKED))
-    owner = F.pmod(F.coalesce("doc_id", F.lit(LAST_ID)), F.lit(buckets)).cast("int")
+    owner = F.pmod("order_id", F.lit(buckets)).cast("int")
     return (rows.withColumn("bucket", owner).groupBy("bucket").cogroup(marks.groupBy("bucket"))
             .applyInArrow(_remove(width), "doc_id long, n_words long, n_removed long, "
                           "removed array<struct<start: long, end: long>>, kept_text string"))

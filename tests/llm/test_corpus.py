@@ -79,6 +79,23 @@ def test_near_duplicates_equal_all_pairs(docs, rows, width):
     assert found == {i: (len(s), root[i], root[i] == i) for i, s in sets.items()}
 
 
+def test_documents_with_shared_or_missing_ids_are_told_apart(spark):
+    """Made-up texts: an id that a copy shares with another text, copies without ids, and a repeated row."""
+    first, second, third, fourth = (" ".join(f"{c}{i}" for i in range(30)) for c in "abcd")
+    rows = [(1, first), (2, first), (2, second), (None, third), (None, third), (None, second + " end"), (7, fourth), (7, fourth)]
+    kept = near_duplicates.distinct_documents(spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, row_key string"))
+    assert kept.columns == ["doc_id", "text", "row_key"]
+    assert sorted(r["text"][0] for r in kept.collect()) == ["a", "b", "c", "d"]
+
+
+def test_passages_are_removed_from_rows_without_ids(spark):
+    passage = " ".join(f"w{i}" for i in range(20))
+    rows = [(1, f"{passage} one"), (None, f"two {passage}"), (None, f"three {passage}"), (None, " ".join(passage.split()[::-1])), (None, "x " + " ".join(passage.split()[::-1]))]
+    kept = [r["kept_text"] for r in substrings.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert {f"{passage} one", "two", "three"} <= set(kept)
+    assert sum(len(k.split()) for k in kept) == 21 + 1 + 1 + 21  # the reversed passage stays in one of the last two
+
+
 def test_long_lists_are_compared_in_blocks(spark, monkeypatch):
     """Many edited copies of one text, so that lists are longer than the pairwise limit."""
     monkeypatch.setattr(near_duplicates, "PAIRED_LIST", 3)
