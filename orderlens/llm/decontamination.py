@@ -2,8 +2,8 @@
 
 Of every ``GRAM`` consecutive words of a text a hash is taken, and of every sliding window of
 hashes the smallest is kept.  Two texts that share ``WINDOW`` words in a row keep a common hash
-there, so joining the kept hashes of documents and benchmark items misses no such pair.  Each
-pair found is then extended over both whole texts: all words in shared windows are hits.
+there, so joining the kept hashes of documents and benchmark items misses no such document.  Those
+found are then searched as a whole: all words in windows that the benchmark has are hits.
 
 Items shorter than a window count as one window; documents are searched for them at every word.
 
@@ -81,26 +81,14 @@ def fingerprints(text: Column, short: list[int]) -> Column:
         _smallest(_grams(h, GRAM), WINDOW - GRAM + 1), *(_grams(h, n) for n in short))))
 
 
-def _slide(values: Column, width: int | Column, use: Callable[[Column], Column], kind: str) -> Column:
-    """``use`` of every ``width`` consecutive elements."""
-    last = F.size(values) - width + 1
-    return F.when(last > 0, F.transform(F.sequence(F.lit(1), last), lambda i: use(F.slice(values, i, width)))).otherwise(
-        F.array().cast(f"array<{kind}>"))
+def _windows(w: Column, widths: list[int]) -> Column:
+    """Place (from 0), width and hash of all runs of as many words as ``widths`` says."""
+    def runs(width: int) -> Column:
+        last = F.size(w) - width
+        places = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+        return F.transform(places, lambda p: F.struct(p.alias("place"), F.lit(width).alias("width"), F.xxhash64(F.slice(w, p + 1, width)).alias("window")))
 
-
-def _runs(w: Column, width: Column) -> Column:
-    return _slide(w, width, lambda part: F.array_join(part, " "), "string")
-
-
-def _shared(document: Column, item: Column) -> Column:
-    """Places (from 0) where a window of ``item`` begins in ``document``; both are word arrays."""
-    width = F.least(F.size(item), F.lit(WINDOW))
-
-    def places(runs: Column) -> Column:
-        common = F.array_intersect(runs, _runs(item, width))
-        return _let(common, lambda c: F.filter(F.transform(runs, lambda r, i: F.when(F.array_contains(c, r), i)), lambda i: i.isNotNull()))
-
-    return _let(_runs(document, width), places)
+    return F.flatten(F.array(*[runs(width) for width in widths]))
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -114,23 +102,26 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     own = fingerprints(spaced, [])
     for length in short:
         own = F.when(n == length, F.slice(_grams(F.transform("item_words", lambda w: F.xxhash64(F.lower(w))), length), 1, 1)).otherwise(own)
-    prints = items.select("item_id", "item_words", F.explode(own).alias("print"))
+    prints = broadcast_if_small(stored(items.select(F.explode(own).alias("print")).distinct(), "item-prints"))
+    whole = F.least(n, F.lit(WINDOW))
+    held = F.explode(_windows(F.col("item_words"), [*short, WINDOW])).alias("held")
+    windows = stored(items.select("item_id", whole.alias("whole"), held).where("held.width = whole")
+                     .select("item_id", "held.width", "held.window").distinct(), "item-windows")
 
     keyed = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
-    found = (keyed.select("doc_id", "text_hash", F.explode(fingerprints(F.col("text"), short)).alias("print"))
-             .join(prints.select("print").distinct(), "print").distinct())
-    pairs = stored(found.join(prints, "print").select("doc_id", "text_hash", "item_id", "item_words").distinct(), "overlap-pairs")
+    wanted = broadcast_if_small(stored(keyed.select("doc_id", "text_hash", F.explode(fingerprints(F.col("text"), short)).alias("print"))
+                                       .join(prints, "print").select("doc_id", "text_hash").distinct(), "overlap-keys"))
     same = F.col("d.text_hash").eqNullSafe(F.col("p.text_hash")) & F.col("d.doc_id").eqNullSafe(F.col("p.doc_id"))
-    wanted = broadcast_if_small(stored(pairs.select("doc_id", "text_hash").distinct(), "overlap-keys"))
     texts = stored(keyed.alias("d").join(wanted.alias("p"), same, "left_semi").dropDuplicates(["doc_id", "text_hash"]), "overlap-texts")
-    places = (texts.alias("d").join(pairs.alias("p"), same)
-              .select("d.doc_id", "d.text_hash", "item_id", F.least(F.size("item_words"), F.lit(WINDOW)).alias("width"),
-                      _let(words(F.col("text")), lambda w: _shared(w, F.col("item_words"))).alias("places"))
-              .where("size(places) > 0"))
-    hit = F.flatten(F.transform("places", lambda p: F.sequence(p, p + F.col("width") - 1)))
-    return (places.select("doc_id", "text_hash", "item_id", F.array_distinct(hit).alias("hits"))
-            .groupBy("doc_id", "text_hash").agg(F.array_distinct(F.flatten(F.collect_list("hits"))).alias("hits"),
-                                                F.collect_set("item_id").alias("items")))
+    # Documents meet the distinct windows first; which items have them is looked up once for each document.
+    spread = texts.select("doc_id", "text_hash", words(F.col("text")).alias("w")).select("doc_id", "text_hash", F.inline(_windows(F.col("w"), [*short, WINDOW])))
+    distinct = broadcast_if_small(windows.select("width", "window").distinct())
+    shared = stored(spread.join(distinct, ["width", "window"]), "shared-windows")
+    document = ["doc_id", "text_hash"]
+    hits = shared.groupBy(*document).agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("place", F.col("place") + F.col("width") - 1)))).alias("hits"))
+    listed = shared.select(*document, "width", "window").distinct().join(windows, ["width", "window"]).groupBy(*document).agg(F.collect_set("item_id").alias("items"))
+    both = F.col("h.text_hash").eqNullSafe(F.col("i.text_hash")) & F.col("h.doc_id").eqNullSafe(F.col("i.doc_id"))
+    return hits.alias("h").join(listed.alias("i"), both).select("h.doc_id", "h.text_hash", "hits", "items")
 
 
 def measure_contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", **columns: str) -> DataFrame:
