@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 BLANKS = bytes([9, 10, 11, 12, 13, 32])
 _BASE = 0x9E3779B97F4A7C15 | 3
 
