@@ -95,9 +95,9 @@ def private_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts of the fixed formats, their digest, and all spans found."""
     found = private_data.find_private_data(_table(spark, folder, "documents"))
     kinds = F.transform("base", lambda s: s["kind_at"])
-    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, at))).cast("long").alias(f"n_{kind}") for at, kind in enumerate(private_data.KINDS)]
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, at))).cast("long").alias(f"n_{kind}") for at, kind in enumerate(private_data.FIXED)]
     return found.select("doc_id", *counts, F.sha2(private_data.listed(F.col("base")), 256).alias("base_sha256"),
-                        private_data.listed(F.col("spans")).alias("spans"))
+                        private_data.listed(F.col("spans")).alias("spans"), F.size("spans").cast("long").alias("n_spans"))
 
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:

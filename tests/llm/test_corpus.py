@@ -221,6 +221,24 @@ def test_loose_forms_of_personal_data_are_found(spark):
     assert all(len(found[i]) == 2 for i in texts if i not in loose)
 
 
+def test_credentials_are_found_by_their_looks(spark):
+    """Invented keys; in a third of the texts nothing names them."""
+    pick = random.Random(7)
+    rows, unnamed = [], {}
+    for i in range(300):
+        key = "".join(pick.choices("0123456789abcdef", k=40))
+        if i % 3:
+            rows.append((i, f'Here the token = "{key}" was set for run nightly-{pick.randint(2000, 2020)} today'))
+        else:
+            unnamed[i] = key
+            rows.append((i, f"Somebody left {key} in a long-file-name-{pick.randint(2000, 2020)} by mistake"))
+    texts = dict(rows)
+    found = {r["doc_id"]: [texts[r["doc_id"]][s["start"]:s["end"]] for s in r["spans"]]
+             for r in private_data.find_private_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert sum(found[i] == [key] for i, key in unnamed.items()) >= 95
+    assert sum(len(found[i]) == 1 for i in texts) >= 290
+
+
 def test_languages_are_told_apart(spark):
     pick = random.Random(1)
     syllables = {"x": ["ka", "to", "mi"], "y": ["strom", "gelb", "über"]}
