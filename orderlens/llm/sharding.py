@@ -65,7 +65,8 @@ def choose_splitters(keyed: DataFrame, ranges: int) -> list[int]:
         for row in held.where((F.col("bytes") > full) & (F.col("low") < F.col("high"))).collect():
             parts = int(row["bytes"] * ranges / total) + 1
             inside = keyed.where(F.col("key").between(row["low"], row["high"]))
-            more |= {k for k in cut(inside, [i / parts for i in range(1, parts)]) if k > row["low"]} or {row["high"]}
+            # Quantiles are rounded to doubles; one beside the range would not divide it.
+            more |= {k for k in cut(inside, [i / parts for i in range(1, parts)]) if row["low"] < k <= row["high"]} or {row["high"]}
         if not more:
             return splitters
         splitters = sorted({*splitters, *more})

@@ -166,6 +166,15 @@ def test_splitters_divide_a_full_range(spark):
     assert max(r["count"] for r in held) <= 600
 
 
+def test_large_keys_divide_a_full_range(spark):
+    """Keys that a double can't tell apart."""
+    top = 9_066_766_773_024_957_440
+    keyed = spark.createDataFrame([(top + i, 1000 if i < 3 else 1) for i in (1, 2, 2, 3, 9)] + [(i, 1) for i in range(50)], "key long, size long")
+    cuts = sharding.choose_splitters(keyed, 8)
+    held = keyed.where("size = 1000").select("key", sharding._range_of(F.col("key"), cuts).alias("r")).distinct().collect()
+    assert len({r["r"] for r in held}) == 2
+
+
 def test_text_statistics(spark):
     text = "a b # c\nsame line\nsame line\n\n" + "one two three four five six seven eight " * 2
     row = spark.createDataFrame([(text,), (None,)], "text string").select(outliers.text_statistics(F.col("text")).alias("s")).collect()
