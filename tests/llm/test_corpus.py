@@ -342,3 +342,21 @@ def test_empty_tables(spark, empty):
     model = toxicity.fit_toxicity(empty, empty.withColumn("toxic", F.lit(1)))
     assert empty.select(toxicity.toxicity(F.col("text"), model)).count() == 0
     assert empty.select(languages.identify(F.col("text"), languages.fit_languages(empty))).count() == 0
+
+
+def test_small_sets_at_the_least_similarity_are_linked(spark):
+    # made-up words: each pair of texts differs by as many words as 80 % allows
+    rows = []
+    for n in range(4, 33):
+        for again in range(3):
+            words = [f"w{n}x{again}x{i}" for i in range(n)]
+            rows += [(len(rows), " ".join(words)), (len(rows) + 1, " ".join([*words, *(f"{words[0]}more{i}" for i in range(n // 4))]))]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=1).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i, _ in rows}
+
+
+def test_documents_with_scattered_common_shingles_share_no_list(spark):
+    # every second hash is in all documents, no two neighbours are
+    sketches = [(doc, 400, [1000 * i + (0 if i % 2 else doc + 1) for i in range(32)]) for doc in range(40)]
+    frame = spark.createDataFrame(sketches, "doc_id long, n long, sketch array<long>")
+    assert near_duplicates._inverted_lists(frame, 80).isEmpty()
