@@ -5,7 +5,7 @@ import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from orderlens.ml import experiments as ex, models as md, prepare as pp
+from orderlens.ml import experiments as ex, logistic, models as md, prepare as pp
 
 
 def _planted(spark, n=600, seed=3):
@@ -52,6 +52,18 @@ def test_logistic_matches_newton_solution(spark):
     assert abs(got["(intercept)"] - theta[-1]) < 1e-4
 
 
+def test_logistic_takes_few_passes_over_nearly_dependent_features(spark):
+    rng = np.random.default_rng(5)
+    base = rng.normal(size=(500, 1))
+    X = np.hstack([base + 1e-4 * rng.normal(size=(500, 6)), rng.normal(size=(500, 2))])
+    y = (X[:, 0] + X[:, 6] + rng.normal(size=500) > 0).astype(int)
+    rows = spark.createDataFrame([(*map(float, x), int(v), 1.0) for x, v in zip(X, y)], [*(f"f_{i}" for i in range(8)), "label", "weight"])
+    w, b = logistic.fit_logistic(rows, c=1.0, max_steps=12)
+    assert np.abs(np.append(w, b) - _newton(X, y, np.ones(500), 1.0)).max() < 1e-8
+    model = logistic.as_model(spark, w, b, featuresCol="features_vec", labelCol="label")
+    assert (model.coefficients.toArray() == w).all() and model.intercept == b
+
+
 def test_forest_beats_majority_and_reload_scores_identically(spark, scratch):
     ts = ex.training_set(_planted(spark))
     model, names = ex.fit_run(ts, "random_forest", {"n_estimators": 20, "max_depth": 5, "min_samples_leaf": 5})
