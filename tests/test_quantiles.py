@@ -3,9 +3,10 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from orderlens.operators.quantiles import exact_quantiles
+from orderlens.operators.quantiles import PART_BITS, _cut, exact_quantiles
 
 
 def _frame(spark):
@@ -42,3 +43,15 @@ def test_constant_and_empty_columns(spark):
     df = spark.createDataFrame([(1.0, None), (1.0, None), (1.0, None)], "a double, b double")
     got = {r["column"]: r["value"] for r in exact_quantiles(df, ["a", "b"], [0.5])}
     assert got == {"a": 1.0}
+
+
+def test_tasks_pass_on_counts_and_not_values():
+    values = np.random.default_rng(1).normal(size=200_000)
+    batch = pa.RecordBatch.from_arrays([pa.array(np.zeros(len(values), np.int32)), pa.array(values)], names=["group", "value_0"])
+    found = pa.Table.from_batches(_cut([(0, 0, -math.inf, math.inf)])(iter([batch])))
+    assert found.num_rows <= 2 ** PART_BITS and sum(found["n"].to_pylist()) == len(values)
+
+
+def test_groups_without_a_key_have_quantiles_too(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 3.0), ("a", -0.0), ("a", -5.0), ("a", float("nan"))], "g string, x double")
+    assert {r["g"]: r["value"] for r in exact_quantiles(df, ["x"], [0.5], by=["g"], interpolation="nearest")} == {None: 1.0, "a": -5.0}
