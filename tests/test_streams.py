@@ -52,3 +52,13 @@ def test_malformed_requests_are_named(spark):
     found = {r["msg_offset"]: (r["id"], r["reason"]) for r in decode_requests(rows, width=2).collect()}
     assert found == {0: ("a", None), 1: ("a", "bad_width"), 2: ("a", "bad_width"), 3: ("unknown", "bad_json"), 4: ("unknown", "no_features"),
                      5: ("7", None), 6: ("unknown", "bad_json"), 7: ("unknown", "null_value"), 8: ("unknown", "no_features")}
+
+
+def test_messages_of_one_file_are_parsed_by_several_tasks(spark, scratch):
+    # made-up request messages for the test
+    spark.range(400).selectExpr("id AS msg_offset", "'t' AS topic", "0 AS topic_partition", "timestamp'2024-01-01' AS msg_timestamp",
+                                "'k' AS msg_key", "'{}' AS msg_value").coalesce(1).write.parquet(f"{scratch}/messages")
+    (rq.request_stream(spark, f"{scratch}/messages").writeStream.format("parquet").option("path", f"{scratch}/out")
+     .option("checkpointLocation", f"{scratch}/_checkpoint").trigger(availableNow=True).start().awaitTermination())
+    read = spark.read.parquet(f"{scratch}/out")
+    assert read.count() == 400 and read.select("_metadata.file_name").distinct().count() >= spark.sparkContext.defaultParallelism
