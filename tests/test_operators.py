@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.ml import metrics as mt, prepare as pp
-from orderlens.operators import quality, sampling
+from orderlens.operators import cleaning, quality, sampling
 from orderlens.plans import assemble, incremental
 from orderlens.plans.transactions import TransactionState
 from orderlens.sources.lake import Lake, dataset_scan, partition_append
@@ -152,6 +152,14 @@ def test_routing_uses_saved_state(spark):
                                 "payment_type_boleto": 0}
 
 
+def test_flag_maps_travel_as_bytes_and_come_back(spark):
+    rows = spark.createDataFrame([("a", {"state_RJ": 0, "state_SP": 1}), ("b", {"state_RJ": 1, "state_SP": 0})], "order_id string, level_flags map<string,int>")
+    bare = rows.withColumn("level_flags", cleaning.without_keys())
+    assert dict(bare.dtypes)["level_flags"] == "array<tinyint>"
+    back = bare.withColumn("level_flags", cleaning.with_keys(cleaning.flag_keys(rows)))
+    assert back.dtypes == rows.dtypes and sorted(back.collect()) == sorted(rows.collect())
+
+
 def test_staging_gate_stops_on_failed_checks(spark):
     tx = spark.createDataFrame([("a", -1, 10.0), ("b", 2, None), ("c", None, 5.0)],
                                "order_id string, delivery_days long, price double")
