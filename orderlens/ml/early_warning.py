@@ -18,7 +18,7 @@ REVIEW_FEATURES = ["has_title", "has_message", "review_text_length", "response_h
 def fit_early_model(ts: TrainingSet) -> PipelineModel:
     """The logistic preset without features of the review itself."""
     names = [n for n in ts.spec.kept if n not in REVIEW_FEATURES]
-    return md.fit_pipeline(ts.rows.where("split = 'train'"), ts.spec, names, "logistic", dict(md.PRESETS["logistic"]), weighted=True)
+    return md.fit_pipeline(ts.weighted("train"), ts.spec, names, "logistic", dict(md.PRESETS["logistic"]), weighted=True, columns=True)
 
 
 def unscored_orders(orders: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -74,3 +74,16 @@ def test_forest_beats_majority_and_reload_scores_identically(spark, scratch):
     model.write().overwrite().save(f"{scratch}/m")
     again = md.score(PipelineModel.load(f"{scratch}/m"), test, ["order_id", "label"]).toPandas()
     assert (scored.sort_values("order_id").score.values == again.sort_values("order_id").score.values).all()
+
+
+def test_training_rows_are_kept_without_maps_and_models_still_take_them(spark):
+    flags = F.create_map(F.lit("state_SP"), (F.col("a") > 0).cast("int"), F.lit("state_RJ"), (F.col("a") <= 0).cast("int"))
+    rows = _planted(spark).withColumn("level_flags", flags)
+    ts = ex.training_set(rows)
+    assert not [c for c, t in ts.prepared.dtypes if t.startswith("map")]
+    model, names = ex.fit_run(ts, "logistic", dict(md.PRESETS["logistic"]))
+    assert {"state_SP", "state_RJ"} < set(names)
+    raw = {r["order_id"]: r["score"] for r in md.score(model, rows, ["order_id"]).collect()}
+    from_columns = md.score(md.over_columns(model, ts.spec, names), ts.prepared, ["order_id"]).collect()
+    assert raw == {r["order_id"]: r["score"] for r in md.score(model, ts.rows, ["order_id"]).collect()}
+    assert raw == {r["order_id"]: r["score"] for r in from_columns}
