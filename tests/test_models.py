@@ -1,6 +1,8 @@
 """Model properties: the logistic fit solves the C-form objective, trees beat the majority class on a planted signal, and a
 reloaded pipeline scores identically."""
 
+from dataclasses import replace
+
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -87,3 +89,22 @@ def test_training_rows_are_kept_without_maps_and_models_still_take_them(spark):
     from_columns = md.score(md.over_columns(model, ts.spec, names), ts.prepared, ["order_id"]).collect()
     assert raw == {r["order_id"]: r["score"] for r in md.score(model, ts.rows, ["order_id"]).collect()}
     assert raw == {r["order_id"]: r["score"] for r in from_columns}
+
+
+def test_validation_curve_packs_each_fold_once_and_scores_like_single_fits(spark, monkeypatch):
+    packs, packed = [], logistic.packed
+    monkeypatch.setattr(logistic, "packed", lambda rows: packs.append(1) or packed(rows))
+    ts = ex.training_set(_planted(spark))
+    found = {r["param_value"]: r for r in ex.validation_curve(spark, ts, (0.1, 1.0)).collect()}
+    assert len(packs) == 3
+    train = pp.scaled_rows(ts.prepared.where(F.col("split") == "train"), replace(ts.spec, means=dict.fromkeys("abc", 0.0), stds=dict.fromkeys("abc", 1.0))).toPandas()
+    X, y, fold = train[["a", "b", "c"]].values, train["label"].values, train["train_rank"].values % 3
+    for c in (0.1, 1.0):
+        scores = []
+        for f in range(3):
+            fit = fold != f
+            Z = (X - X[fit].mean(0)) / X[fit].std(0)
+            theta = _newton(Z[fit], y[fit], np.where(y[fit] == 1, fit.sum() / 2 / (y[fit] == 1).sum(), fit.sum() / 2 / (y[fit] == 0).sum()), c)
+            guess = Z @ theta[:3] + theta[3] > 0
+            scores.append([2 * (guess & (y == 1) & part).sum() / (guess[part].sum() + y[part].sum()) for part in (fit, ~fit)])
+        assert np.allclose(np.mean(scores, 0), [found[c]["mean_train_f1"], found[c]["mean_test_f1"]])
