@@ -75,6 +75,13 @@ def test_training_rows_are_answered_before_their_quarter(spark, sf001, monkeypat
         assert max(map(str, latest)) < begins
 
 
+def test_backtest_reads_flags_as_columns(spark, sf001):
+    rows = backtest.feature_columns(backtest.dated_rows(jobs.dataset_rows(spark, sf001), Tables(spark, sf001)))
+    types = dict(rows.dtypes)
+    assert not [c for c, t in types.items() if t.startswith("map")]
+    assert {types[c] for c in types if c.startswith("state_")} == {"double"}
+
+
 def test_early_warnings_cover_orders_without_a_score(spark, sf001):
     t = Tables(spark, sf001)
     found = {r["order_id"]: r["risk"] for r in jobs.early_warning_scores(spark, sf001).collect()}
