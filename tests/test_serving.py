@@ -79,7 +79,13 @@ def test_backtest_reads_flags_as_columns(spark, sf001):
     rows = backtest.feature_columns(backtest.dated_rows(jobs.dataset_rows(spark, sf001), Tables(spark, sf001)))
     types = dict(rows.dtypes)
     assert not [c for c, t in types.items() if t.startswith("map")]
-    assert {types[c] for c in types if c.startswith("state_")} == {"double"}
+    assert {types[c] for c in types if c.startswith("customer_state_")} == {"double"}
+
+
+def test_roundtrip_scores_are_read_not_scored_again(spark, sf001):
+    out = jobs.model_roundtrip(spark, sf001)
+    assert out.inputFiles() and all("/scores/" in f for f in out.inputFiles())
+    assert out.count() == out.where("p_before = p_after").count() > 0
 
 
 def test_early_warnings_cover_orders_without_a_score(spark, sf001):
